@@ -1,10 +1,10 @@
 """Output-side growth: quarter-on-quarter, start-to-end and Q1-to-Q1 horizons.
 
 Every per-line computation is a window or an aggregate partitioned by ``line_id``. The
-level merge hash-partitions its candidates once by ``line_id``; the keyed merge, the metric
-pivot and the ordered window here all reuse that one exchange (their keys all start with
-``line_id``). Lines are short (tens of quarters), so each window partition stays small and
-the work spreads over as many tasks as there are lines.
+merged levels (one row per line, period and metric, so no line is hot) are hash-partitioned
+once by ``line_id``; the metric pivot and the ordered window both reuse that exchange. Lines
+are short (tens of quarters), so each window partition stays small and the work spreads over
+as many tasks as there are lines.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ META = ["industry_name", "indent_level", "is_private"]
 
 def _pivot_levels(levels: DataFrame, key: list[str]) -> DataFrame:
     """(key..., q, p) from long level rows; one value per key and metric after the merge."""
-    return levels.groupBy(*key).agg(
+    return levels.repartition("line_id").groupBy(*key).agg(
         F.max(F.when(F.col("metric") == "quantity_index", F.col("value"))).alias("q"),
         F.max(F.when(F.col("metric") == "price_index", F.col("value"))).alias("p"),
     )

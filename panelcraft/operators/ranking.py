@@ -154,8 +154,18 @@ def _order_statistic(vals: DataFrame, n: int, rank: int, window: int = 200_000)
     if hi_p == 1.0:
         hi = float("inf")
     below = vals.where(F.col("v") < lo).count()
-    inside = [r[0] for r in vals.where((F.col("v") >= lo) & (F.col("v") <= hi)).orderBy("v").collect()]
-    return float(inside[rank - below])
+    # Distinct values with their counts: ties (many exact zeros, say) arrive as one row each,
+    # so what reaches the driver is bounded by the bracket's distinct values, not its rows.
+    inside = (
+        vals.where((F.col("v") >= lo) & (F.col("v") <= hi))
+        .groupBy("v").count().orderBy("v").collect()
+    )
+    seen = below
+    for value, count in inside:
+        seen += count
+        if rank < seen:
+            return float(value)
+    raise RuntimeError("order statistic outside its bracket")
 
 
 def iqr_outliers(view: DataFrame, column: str = "price_growth", k: float = 1.5,

@@ -9,6 +9,7 @@ holds more than two blocks of points.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -73,27 +74,40 @@ def cluster_count(n: int) -> int:
 
 
 def cluster_industries(scaled: DataFrame, seed: int = 42, restarts: int = 10,
-                       max_iter: int = 50) -> DataFrame:
+                       max_iter: int = 50, points_per_partition: int = 50_000) -> DataFrame:
     """K-means on the standardized features: best of ``restarts`` seeded MLlib fits.
 
-    Cluster ids are renumbered 0..k-1 in order of each cluster's smallest line_id.
+    The restarts are independent fits over one cached copy of the points, so they are
+    submitted concurrently and Spark runs their jobs side by side. The points are spread over
+    one partition per ``points_per_partition`` so a small panel is not split into many tiny
+    tasks per iteration while a large one still uses the whole cluster. The lowest training
+    cost wins, ties to the earlier seed. Cluster ids are renumbered 0..k-1 in order of each
+    cluster's smallest line_id.
     """
     n = scaled.count()
     k = cluster_count(n)
     if n < 2 or k < 2:
         return scaled.select(*KEY, F.lit(0).alias("cluster_id"))
-    vec = VectorAssembler(inputCols=Z_FEATURES, outputCol="features").transform(scaled).select(*KEY, "features")
-    vec = vec.persist()
-    best = None
-    for i in range(restarts):
+    parts = max(1, math.ceil(n / points_per_partition))
+    vec = (
+        VectorAssembler(inputCols=Z_FEATURES, outputCol="features").transform(scaled)
+        .select(*KEY, "features").repartition(parts).persist()
+    )
+    vec.count()
+
+    def fit(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features",
                        predictionCol="raw_cluster").fit(vec)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0] - 1e-12:
-            best = (cost, model)
-    assigned = best[1].transform(vec).select(*KEY, "raw_cluster")
+        return model.summary.trainingCost, i, model
+
+    with ThreadPoolExecutor(max_workers=min(restarts, 8)) as pool:
+        fits = list(pool.map(fit, range(restarts)))
+    best = min(fits, key=lambda x: (x[0], x[1]))[2]
+    assigned = best.transform(vec).select(*KEY, "raw_cluster")
+    out = renumber_clusters(assigned, "raw_cluster").persist()
+    out.count()
     vec.unpersist()
-    return renumber_clusters(assigned, "raw_cluster")
+    return out
 
 
 def renumber_clusters(assigned: DataFrame, raw_col: str) -> DataFrame:

@@ -27,9 +27,9 @@ def merge_index_levels(history: DataFrame, landed: DataFrame) -> DataFrame:
     Per (line_id, period, metric) the candidate with the latest time wins, then the larger
     value. Keys only in the history keep their stored value.
 
-    Candidates are clustered by ``line_id`` (a line holds tens of quarters and a few vintages,
-    so no key is hot); the growth derivation downstream groups and windows by ``line_id`` and
-    reuses this exchange instead of shuffling again.
+    The aggregate combines map-side before its shuffle on the full key, so a line re-landed
+    by many fetches collapses in the map tasks instead of piling every vintage into the one
+    reducer of its ``line_id``. After the merge a line holds one row per period and metric.
     """
     htime = "loaded_at" if "loaded_at" in history.columns else "updated_at"
     cands = history.select(*INDEX_KEY, "value", F.col(htime).alias("t")).unionByName(
@@ -38,7 +38,6 @@ def merge_index_levels(history: DataFrame, landed: DataFrame) -> DataFrame:
     best = F.max(F.struct(F.col("t"), F.col("value"))).alias("w")
     return (
         cands.where(F.col("value").isNotNull())
-        .repartition("line_id")
         .groupBy(*INDEX_KEY)
         .agg(best)
         .select(*INDEX_KEY, F.col("w.value").alias("value"), F.col("w.t").alias("updated_at"))

@@ -57,6 +57,22 @@ def merge_series_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{path}/points")
 
 
+def quarantined_index_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed index responses that are error envelopes, with their error code and description."""
+    return responses.index_response_errors(read_table(spark, folder, "index_responses"))
+
+
+def quarantined_series_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed series responses whose status is not a success, with their messages."""
+    return responses.series_response_errors(read_table(spark, folder, "series_responses"))
+
+
+def unmatched_index_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Industry names in landed index records that match no registry line, with record counts."""
+    p = Panels(spark, folder)
+    return responses.unmatched_index_names(p.table("index_responses"), p.registry)
+
+
 def load_quarterly_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.load_quarterly_sheets(read_table(spark, folder, "sheet_files"))
 
@@ -85,6 +101,12 @@ def rebuild_crosswalk(spark: SparkSession, folder: str, aliases: dict[str, str]
     return spark.read.parquet(f"{root}/line_codes")
 
 
+def unmatched_crosswalk_labels(spark: SparkSession, folder: str, aliases: dict[str, str] | None = None) -> DataFrame:
+    """Label keys of the mapping documents that match no registry line, with their codes."""
+    pairs = extract_code_mappings(spark, folder)
+    return dimensions.unmatched_labels(pairs, read_table(spark, folder, "industry_lines"), aliases)
+
+
 def expand_series_ids(spark: SparkSession, folder: str) -> DataFrame:
     return Panels(spark, folder).series_ids
 
@@ -193,6 +215,12 @@ def build_labor_panel(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(panel.schema).parquet(f"{root}/quarterly")
 
 
+def labor_industries(spark: SparkSession, folder: str) -> DataFrame:
+    """Labor-side industry dimension: registry rows of the lines that have labor data."""
+    p = Panels(spark, folder)
+    return labor.labor_lines(p.rollup, p.registry)
+
+
 def monthly_view(spark: SparkSession, folder: str) -> DataFrame:
     p = Panels(spark, folder)
     return labor.monthly_view(p.rollup, p.registry)
@@ -367,11 +395,11 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_industries(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.cluster_industries(segments.standardize_features(Panels(spark, folder).features()))
+    return segments.cluster_industries(segments.standardize_features(Panels(spark, folder).stored_features()))
 
 
 def _regime_points(p: Panels) -> DataFrame:
-    feats = p.features()
+    feats = p.stored_features()
     z = segments.standardize_features(feats)
     return z.join(segments.growth_regime(feats).select(*segments.KEY, "growth_regime"), segments.KEY)
 
@@ -390,7 +418,7 @@ def silhouette_sampled(spark: SparkSession, folder: str, cap: int = 10_000, seed
 
 def cluster_legend(spark: SparkSession, folder: str) -> DataFrame:
     """Legend of the grouping by growth regime (cluster = rank of the regime among regimes)."""
-    feats = Panels(spark, folder).features()
+    feats = Panels(spark, folder).stored_features()
     reg = segments.growth_regime(feats)
     names = sorted(r[0] for r in reg.select("growth_regime").distinct().collect())
     ids = F.array_position(F.array(*[F.lit(x) for x in names]), F.col("growth_regime")) - 1
@@ -403,7 +431,7 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _forest(p: Panels, profile: str = "excl_trust_funds"):
-    feats = p.features(profile)
+    feats = p.stored_features(profile)
     z = segments.standardize_features(feats)
     split = segments.stratified_split(segments.growth_regime(feats))
     return segments.classify_regimes(z, split)
@@ -417,7 +445,7 @@ def classify_regimes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _standin_predictions(p: Panels) -> DataFrame:
-    feats = p.features()
+    feats = p.stored_features()
     return feats.select(
         *segments.KEY,
         segments.regime_expr(0.005, 0.005).alias("actual"),
@@ -431,12 +459,12 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     p = Panels(spark, folder)
-    labels = segments.growth_regime(p.features()).select("growth_regime")
+    labels = segments.growth_regime(p.stored_features()).select("growth_regime")
     return segments.confusion_matrix(_standin_predictions(p), labels)
 
 
 def _profile_model(p: Panels, profile: str):
-    feats = p.features(profile)
+    feats = p.stored_features(profile)
     rows, clusters, k = segments.labelled_lines(feats)
     return feats, rows, clusters, k
 
@@ -459,7 +487,7 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
             F.col("cluster_id").cast("string").alias("label"), F.col("count").alias("n"))
         summary = base.unionByName(regimes).unionByName(cl)
         _write_model_report(spark, p, profile, feats, rows, summary)
-        parts.append(summary)
+        parts.append(spark.read.schema(summary.schema).parquet(f"{work_root(spark)}/models/{profile}/summary"))
         rows.unpersist()
     out = parts[0]
     for x in parts[1:]:
@@ -657,13 +685,20 @@ def export_panels(spark: SparkSession, p: Panels, root: str, start: str = START,
     return manifest
 
 
+def _staged(spark: SparkSession, folder: str) -> Panels:
+    from panelcraft.plans.refresh import stage_panels
+
+    return stage_panels(spark, Panels(spark, folder), fresh_location(spark, "staged"))
+
+
 def export_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    m = export_panels(spark, Panels(spark, folder), snapshot_root(spark))
+    """Snapshots per profile and dataset from panels staged once; returns the rows written."""
+    m = export_panels(spark, _staged(spark, folder), snapshot_root(spark))
     return m.select("profile", "dataset", "rows")
 
 
 def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return export_panels(spark, Panels(spark, folder), snapshot_root(spark))
+    return export_panels(spark, _staged(spark, folder), snapshot_root(spark))
 
 
 def read_snapshot(spark: SparkSession, folder: str, profile: str = "excl_trust_funds",

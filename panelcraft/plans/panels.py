@@ -26,6 +26,7 @@ class Panels:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._tables: dict[str, DataFrame] = {}
+        self._stored: dict[tuple[str, str, str], DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -78,6 +79,21 @@ class Panels:
                  end: str = DEFAULT_WINDOW[1]) -> DataFrame:
         return segments.industry_features(self.profile(profile, start, end))
 
+    def stored_features(self, profile: str = "excl_trust_funds", start: str = DEFAULT_WINDOW[0],
+                        end: str = DEFAULT_WINDOW[1]) -> DataFrame:
+        """:meth:`features` written once to the shared work folder and read back.
+
+        The model stages (scaling, k-means restarts, silhouette, forest, reports) read the
+        features many times; a written table keeps each of them from re-deriving the panel
+        from the raw inputs and cuts the lineage, so a lost executor re-reads small files.
+        """
+        key = (profile, start, end)
+        if key not in self._stored:
+            self._stored[key] = store.write_and_read(
+                self.spark, self.features(profile, start, end), f"features/{profile}"
+            )
+        return self._stored[key]
+
     def yearly_history(self, start: str = DEFAULT_WINDOW[0], end: str = DEFAULT_WINDOW[1],
                        profile: str = "excl_trust_funds") -> DataFrame:
         """Q1-to-Q1 rows inside the window keyed by their end quarter (the forecast history)."""

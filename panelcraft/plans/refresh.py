@@ -21,12 +21,13 @@ def _stage(spark: SparkSession, df: DataFrame, path: str, sort_within: list[str]
     return spark.read.schema(df.schema).parquet(path)
 
 
-def refresh(spark: SparkSession, folder: str, root: str, start: str, end: str,
-            profiles: tuple[str, ...] = ("full", "excl_trust_funds")) -> DataFrame:
-    """Run the refresh into ``root`` and return the manifest of the snapshots it wrote."""
-    from panelcraft.plans.jobs import export_panels
+def stage_panels(spark: SparkSession, p: Panels, root: str) -> Panels:
+    """Write the merged stores and the panels every export reads, and point ``p`` at them.
 
-    p = Panels(spark, folder)
+    Merged levels, merged series, output observations, monthly labor observations and the
+    quarterly labor panel are each written once under ``root``; every later dataset of the
+    run reads those files instead of re-deriving them from the raw inputs.
+    """
     store.write_table(responses.index_response_errors(p.table("index_responses")), f"{root}/quarantine/index")
     store.write_table(responses.series_response_errors(p.table("series_responses")), f"{root}/quarantine/series")
 
@@ -44,10 +45,19 @@ def refresh(spark: SparkSession, folder: str, root: str, start: str, end: str,
     p.__dict__["rollup"] = monthly
     p.__dict__["labor"] = _stage(spark, labor.quarterly_labor_panel(monthly), f"{root}/labor_quarterly",
                                  ["line_id", "period"])
+    return p
+
+
+def refresh(spark: SparkSession, folder: str, root: str, start: str, end: str,
+            profiles: tuple[str, ...] = ("full", "excl_trust_funds")) -> DataFrame:
+    """Run the refresh into ``root`` and return the manifest of the snapshots it wrote."""
+    from panelcraft.plans.jobs import export_panels
+
+    p = stage_panels(spark, Panels(spark, folder), root)
 
     parts = []
     for profile in profiles:
-        rows, _, _ = segments.labelled_lines(p.features(profile, start, end))
+        rows, _, _ = segments.labelled_lines(p.stored_features(profile, start, end))
         parts.append(rows.select(
             F.lit("BEA").alias("source"), F.lit(profile).alias("profile"), "line_id",
             "growth_regime", "cluster_id", "cluster_label",

@@ -210,3 +210,15 @@ def test_code_normalisation(spark):
 
     df = spark.createDataFrame([(" 1234* ",), ("123456789",), ("00001234",)], "c string")
     assert [r[0] for r in df.select(normalized_code(F.col("c"))).collect()] == ["00001234", "123456789", "00001234"]
+
+
+def test_exact_quantiles_beyond_the_direct_limit_with_heavy_ties(spark):
+    vals = [0.0] * 400 + [float(i) for i in range(1, 301)] + [-5.0, 1000.0]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    direct = ranking.exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.75, 0.99])
+    staged = ranking.exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.75, 0.99], direct_limit=10)
+    import numpy as np
+
+    expected = list(np.quantile(np.array(vals), [0.1, 0.25, 0.5, 0.75, 0.99]))
+    assert direct == pytest.approx(expected)
+    assert staged == pytest.approx(expected)

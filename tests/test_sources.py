@@ -224,3 +224,14 @@ def test_rebuild_crosswalk(spark, request, which):
     expected = pd.DataFrame(rows, columns=["bea_line_id", "bea_industry_name", "ces_industry_code", "plot_level",
                                            "aggregation", "notes"])
     assert_same_rows(jobs.rebuild_crosswalk(spark, folder).toPandas(), expected)
+
+
+def test_unmatched_crosswalk_labels(spark, odd):
+    reg = pd.read_parquet(f"{odd}/industry_lines.parquet")
+    keys = {re.sub(r"[^a-z0-9]", "", n.lower()) for n in reg["industry_name"] if n is not None}
+    codes: dict[str, set] = {}
+    for (key, code), _ in _pairs(odd).items():
+        if key not in keys:
+            codes.setdefault(key, set()).add(code)
+    got = {r["label_key"]: list(r["codes"]) for r in jobs.unmatched_crosswalk_labels(spark, odd).collect()}
+    assert got == {k: sorted(v) for k, v in codes.items()}
