@@ -266,15 +266,26 @@ def _model_chain(order, seasonal, frequency):
 
 
 def sarima_forecast(train: DataFrame, futures: DataFrame, order=(1, 0, 1), seasonal=(0, 0, 0, 0),
-                    frequency: str = "annual", min_obs: int = 6) -> DataFrame:
+                    frequency: str = "annual", min_obs: int = 6, series_per_task: int = 64) -> DataFrame:
     """Seasonal ARIMA mean and 80% band per series and step, trying fallbacks in turn.
 
     Series shorter than ``min_obs``, with no future step, or where every model fails give no
     rows. ``model`` names the order that was used.
+
+    Each series is a few rows but its fit costs tens of milliseconds of Python, so the rows
+    are hash-partitioned by series into one partition per ``series_per_task`` series (a fixed
+    count the adaptive planner leaves alone) and the grouped fit reuses that partitioning:
+    the fits spread over all cores instead of landing in one coalesced task.
     """
     chain = _model_chain(order, seasonal, frequency)
     steps = futures.groupBy("industry_name").agg(F.max("step").alias("n_steps"))
-    rows = train.join(steps, "industry_name").select("industry_name", "period", "value", "n_steps")
+    n_series = steps.count()
+    parts = max(1, math.ceil(n_series / series_per_task))
+    rows = (
+        train.join(steps, "industry_name")
+        .select("industry_name", "period", "value", "n_steps")
+        .repartition(parts, "industry_name")
+    )
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period")

@@ -170,17 +170,19 @@ def latest_period(view: DataFrame) -> DataFrame:
 
 
 def horizon_panel(view: DataFrame, levels: DataFrame, registry: DataFrame, profile: str,
-                  start: str, end: str, horizon: str) -> DataFrame:
+                  start: str, end: str, horizon: str, latest: str | None = None) -> DataFrame:
     """The output panel for a profile, window and horizon, the window end clamped to the data.
 
     The effective end is the lesser of ``end`` and the latest period of the whole view. The
     endpoint horizon needs that end as a literal quarter, so its one-row value is read first
-    (a single scalar, not data).
+    (a single scalar, not data); a caller that already knows the view's latest period passes
+    it as ``latest``.
     """
     from panelcraft.operators.filters import profile_line_exclusions
 
     excluded = profile_line_exclusions(profile)
-    latest = view.agg(F.max("period")).first()[0]
+    if latest is None:
+        latest = view.agg(F.max("period")).first()[0]
     eff_end = end if latest is None else min(end, latest)
     if horizon == "quarterly":
         p = view.where((F.col("period") >= start) & (F.col("period") <= eff_end)).select(

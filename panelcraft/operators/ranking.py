@@ -207,11 +207,11 @@ def zscore_outliers(view: DataFrame, column: str = "price_growth", k: float = 1.
 def scatter_distance(points: DataFrame, x: str, y: str) -> DataFrame:
     """Adds ``distance`` from the median point, each axis scaled by its sample sd (0 or undefined -> 1).
 
-    Points with a NULL or non-finite coordinate are dropped first.
+    Points with a NULL or non-finite coordinate are dropped first. Points are industries (one
+    per line), so both exact medians and both deviations come from one aggregate pass.
     """
     kept = points.where(finite(x) & finite(y))
-    mx, my = exact_quantiles(kept, x, [0.5])[0], exact_quantiles(kept, y, [0.5])[0]
-    sx, sy = kept.agg(F.stddev_samp(x), F.stddev_samp(y)).first()
+    mx, my, sx, sy = kept.agg(F.median(x), F.median(y), F.stddev_samp(x), F.stddev_samp(y)).first()
 
     def scale(s):
         return 1.0 if s is None or s == 0 or math.isnan(s) else float(s)

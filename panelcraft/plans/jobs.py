@@ -9,6 +9,7 @@ work folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -291,6 +292,7 @@ def sector_scatter_points(spark: SparkSession, folder: str, n: int = 3) -> DataF
         F.avg("quantity_growth").alias("avg_quantity_growth"),
         F.avg("price_growth").alias("avg_price_growth"),
     )
+    pts = store.write_and_read(spark, pts, "scatter/sector_points")
     d = ranking.scatter_distance(pts, "avg_quantity_growth", "avg_price_growth")
     return ranking.flag_top_distances(d, n).select(
         "line_id", "industry_name", "avg_quantity_growth", "avg_price_growth", "distance", "is_outlier"
@@ -372,7 +374,8 @@ def zscore_outliers(spark: SparkSession, folder: str, column: str = "price_growt
 
 
 def scatter_outliers(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
-    return ranking.scatter_outliers(Panels(spark, folder).endpoint(), n)
+    points = store.write_and_read(spark, Panels(spark, folder).endpoint(), "scatter/endpoint_points")
+    return ranking.scatter_outliers(points, n)
 
 
 def clip_extremes(spark: SparkSession, folder: str, column: str = "qp_ratio", bound: float = 5.0) -> DataFrame:
@@ -548,8 +551,13 @@ def ar1_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.ar1_forecast(train, forecast.future_periods(train, THROUGH))
 
 
+def _stored_window(spark: SparkSession, train: DataFrame) -> DataFrame:
+    """The training window written once: the per-series fits and their step table both read it."""
+    return store.write_and_read(spark, train, "forecast/training_window")
+
+
 def sarima_forecast(spark: SparkSession, folder: str, order=(1, 0, 1), seasonal=(0, 0, 0, 0)) -> DataFrame:
-    train = training_window(spark, folder)
+    train = _stored_window(spark, training_window(spark, folder))
     return forecast.sarima_forecast(train, forecast.future_periods(train, THROUGH), order, seasonal)
 
 
@@ -569,7 +577,7 @@ def forecast_panel(spark: SparkSession, folder: str, value_col: str = "price_gro
         hist = _labor_history(p, value_col)
     if names is not None:
         hist = hist.where(F.col("industry_name").isin(*names))
-    train = forecast.training_window(hist, value_col, TRAIN_END)
+    train = _stored_window(spark, forecast.training_window(hist, value_col, TRAIN_END))
     futures = forecast.future_periods(train, THROUGH)
     fc = forecast.sarima_forecast(train, futures, order)
     return forecast.forecast_panel(train, fc, futures)
@@ -638,7 +646,8 @@ def validate_index_growth(spark: SparkSession, folder: str, start: str = "2019-Q
 # ---- snapshots and exports -------------------------------------------------------------
 
 
-def _snapshot_datasets(p: Panels, profile: str, start: str, end: str) -> dict[str, DataFrame]:
+def _snapshot_datasets(p: Panels, profile: str, start: str, end: str) -> dict[str, Callable[[], DataFrame]]:
+    """Dataset name -> a function building it; only the datasets asked for are planned."""
     excluded = filters.profile_line_exclusions(profile)
 
     def f(df):
@@ -646,23 +655,26 @@ def _snapshot_datasets(p: Panels, profile: str, start: str, end: str) -> dict[st
 
     in_window = (F.col("period") >= start) & (F.col("period") <= end)
     span = (F.col("period_start") >= start) & (F.col("period_end") <= end)
-    view = f(p.view.where(in_window))
-    lab = f(p.labor.where(in_window))
+
+    def view():
+        return f(p.view.where(in_window))
+
+    def lab():
+        return f(p.labor.where(in_window)).join(p.registry.select("line_id", "industry_name"), "line_id", "left")
+
     return {
-        "bea_observations": f(p.observations.where(in_window)),
+        "bea_observations": lambda: f(p.observations.where(in_window)),
         "bea_growth_quarterly": view,
-        "bea_growth_endpoint": f(p.endpoint(start, end)),
-        "bea_growth_yearly": f(p.yearly.where(span)),
-        "bls_quarterly": lab,
-        "bls_growth_endpoint": f(p.labor_endpoint(start, end)),
-        "bls_growth_yearly": f(p.labor_yearly.where(span)),
-        "bea_pivot_price_growth": snapshots.period_pivot(view, "price_growth"),
-        "bea_pivot_quantity_growth": snapshots.period_pivot(view, "quantity_growth"),
-        "bea_pivot_qp_ratio": snapshots.period_pivot(view, "qp_ratio"),
-        "bls_pivot_employment_growth": snapshots.period_pivot(
-            lab.join(p.registry.select("line_id", "industry_name"), "line_id", "left"), "employment_thousands_growth"),
-        "bls_pivot_wage_growth": snapshots.period_pivot(
-            lab.join(p.registry.select("line_id", "industry_name"), "line_id", "left"), "avg_hourly_earnings_growth"),
+        "bea_growth_endpoint": lambda: f(p.endpoint(start, end)),
+        "bea_growth_yearly": lambda: f(p.yearly.where(span)),
+        "bls_quarterly": lambda: f(p.labor.where(in_window)),
+        "bls_growth_endpoint": lambda: f(p.labor_endpoint(start, end)),
+        "bls_growth_yearly": lambda: f(p.labor_yearly.where(span)),
+        "bea_pivot_price_growth": lambda: snapshots.period_pivot(view(), "price_growth"),
+        "bea_pivot_quantity_growth": lambda: snapshots.period_pivot(view(), "quantity_growth"),
+        "bea_pivot_qp_ratio": lambda: snapshots.period_pivot(view(), "qp_ratio"),
+        "bls_pivot_employment_growth": lambda: snapshots.period_pivot(lab(), "employment_thousands_growth"),
+        "bls_pivot_wage_growth": lambda: snapshots.period_pivot(lab(), "avg_hourly_earnings_growth"),
     }
 
 
@@ -677,8 +689,8 @@ def export_panels(spark: SparkSession, p: Panels, root: str, start: str = START,
     exported_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = []
     for profile in profiles:
-        for name, df in _snapshot_datasets(p, profile, start, end).items():
-            n = snapshots.write_snapshot(df, root, profile, name)
+        for name, build in _snapshot_datasets(p, profile, start, end).items():
+            n = snapshots.write_snapshot(build(), root, profile, name)
             rows.append((profile, name, n, start, end, filters.profile_line_exclusions(profile), exported_at))
     manifest = spark.createDataFrame(rows, MANIFEST)
     manifest.coalesce(1).write.mode("overwrite").json(f"{root}/_manifest")
@@ -706,7 +718,7 @@ def read_snapshot(spark: SparkSession, folder: str, profile: str = "excl_trust_f
     """Typed read-back of one snapshot dataset after exporting it."""
     p = Panels(spark, folder)
     root = fresh_location(spark, "snapshots")
-    df = _snapshot_datasets(p, profile, START, END)[dataset]
+    df = _snapshot_datasets(p, profile, START, END)[dataset]()
     snapshots.write_snapshot(df, root, profile, dataset)
     return snapshots.read_snapshot(spark, root, profile, dataset, ENDPOINT_PANEL if dataset == "bea_growth_endpoint" else df.schema)
 

@@ -73,7 +73,13 @@ class Panels:
 
     def horizon(self, profile: str = "excl_trust_funds", start: str = DEFAULT_WINDOW[0],
                 end: str = DEFAULT_WINDOW[1], horizon: str = "quarterly") -> DataFrame:
-        return growth.horizon_panel(self.view, self.levels, self.registry, profile, start, end, horizon)
+        return growth.horizon_panel(self.view, self.levels, self.registry, profile, start, end, horizon,
+                                    latest=self.latest_period)
+
+    @cached_property
+    def latest_period(self) -> str | None:
+        """Latest quarter of the whole output panel (one scalar, read once)."""
+        return self.view.agg(F.max("period")).first()[0]
 
     def features(self, profile: str = "excl_trust_funds", start: str = DEFAULT_WINDOW[0],
                  end: str = DEFAULT_WINDOW[1]) -> DataFrame:
