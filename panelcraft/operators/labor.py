@@ -114,7 +114,10 @@ def quarterly_labor_panel(rollup: DataFrame) -> DataFrame:
     the last earlier non-NULL level of the line as the base (100, NULL, 110 gives NULL, 0,
     0.1); the first period is NULL; a zero base gives NULL.
     """
-    q = rollup.withColumn("period", quarter_from_month("period_month")).groupBy("line_id", "period").agg(
+    # One exchange on line_id serves both the quarter means and the ordered growth window;
+    # a line holds at most a few hundred month-metric rows, so no partition grows hot.
+    q = rollup.repartition("line_id").withColumn("period", quarter_from_month("period_month")).groupBy(
+        "line_id", "period").agg(
         *[F.avg(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in LABOR_LEVELS],
         F.count_distinct("period_month").cast("int").alias("n_months"),
     )
