@@ -83,9 +83,10 @@ def agreement_report(a: DataFrame, b: DataFrame, key: list[str], metrics: list[s
     return r.unionByName(overall).orderBy("ord").drop("ord")
 
 
-def first_per_key(df: DataFrame, key: list[str], value: str = "value", order: str = "path") -> DataFrame:
-    """One value per key: the row first in ``order`` (then the smaller value)."""
-    return df.groupBy(*key).agg(F.min_by(F.col(value), F.struct(F.col(order), F.col(value))).alias(value))
+def first_per_key(df: DataFrame, key: list[str], value: str = "value",
+                  order: tuple[str, ...] = ("path", "row_no", "col")) -> DataFrame:
+    """One value per key: the value of the row first in ``order`` (file, then row, then column)."""
+    return df.groupBy(*key).agg(F.min_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias(value))
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:

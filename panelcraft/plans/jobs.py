@@ -610,7 +610,7 @@ def reconcile_labor(spark: SparkSession, folder: str, years: tuple[int, int] = (
     """Labor growth from the series against growth from the legacy monthly exports."""
     p = Panels(spark, folder)
     metrics = ["employment_thousands_growth", "avg_hourly_earnings_growth"]
-    sheet = audit.first_per_key(sheets.load_monthly_sheets(p.table("sheet_files")),
+    sheet = audit.first_per_key(sheets.load_monthly_sheets(p.table("sheet_files"), with_position=True),
                                 ["line_id", "period_month", "metric"])
     side_b = labor.quarterly_labor_panel(sheet)
     lo, hi = years
@@ -629,7 +629,7 @@ def validate_index_growth(spark: SparkSession, folder: str, start: str = "2019-Q
                           tol: float = 1e-4) -> DataFrame:
     """Stored output growth against growth recomputed from the wide quarterly exports."""
     p = Panels(spark, folder)
-    levels_b = audit.first_per_key(sheets.load_quarterly_sheets(p.table("sheet_files")),
+    levels_b = audit.first_per_key(sheets.load_quarterly_sheets(p.table("sheet_files"), with_position=True),
                                    ["line_id", "period", "metric"])
     side_b = growth.index_growth_observations(levels_b)
 

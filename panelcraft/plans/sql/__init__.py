@@ -57,3 +57,12 @@ def reference_sql() -> dict[str, str]:
     """Report name -> SQL text, for every ``.sql`` file beside this module."""
     texts = _texts()
     return {name: _compose(name, texts) for name in texts}
+
+
+def statement(name: str) -> str:
+    """The SQL of one report alone: the reports it builds on are read as tables of those names.
+
+    This lets a caller run a report's statement over other inputs than the usual chain, for
+    instance the same growth derivation over levels that came from a second source.
+    """
+    return _body(_texts()[name])
