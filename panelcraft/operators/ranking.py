@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcraft.operators.positions import positions
+
 INF = float("inf")
 
 
@@ -84,25 +86,36 @@ def most_volatile(view: DataFrame, value_col: str = "qp_ratio", n: int = 5) -> D
     )
 
 
-def rank_by_metric(compared: DataFrame, names: list[str],
+def rank_by_metric(compared: DataFrame, names: list[str] | DataFrame,
                    metrics: tuple[str, ...] = ("price_growth", "avg_hourly_earnings_growth"),
                    order: str = "value") -> DataFrame:
-    """Listed lines complete in the chosen metrics, positioned by value or by list order."""
+    """Listed lines complete in the chosen metrics, positioned by value or by list order.
+
+    ``names`` is a list, or a table of names (an ``industry_name`` column) matched by a semi
+    join, so a long list never becomes a literal in the plan.
+    """
     if not 1 <= len(metrics) <= 2:
         raise ValueError("one or two metrics")
-    rows = compared.where(F.col("industry_name").isin(*names))
+    if isinstance(names, DataFrame):
+        if order == "list":
+            raise ValueError("list order needs the names as a list")
+        rows = compared.join(names.select("industry_name").distinct(), "industry_name", "left_semi")
+    else:
+        rows = compared.where(F.col("industry_name").isin(*names))
     for m in metrics:
         rows = rows.where(F.col(m).isNotNull())
     v1 = F.col(metrics[0])
     v2 = F.col(metrics[1]) if len(metrics) == 2 else F.lit(None).cast("double")
     rows = rows.select("line_id", "industry_name", v1.alias("value_1"), v2.alias("value_2"))
     if order == "value":
-        pos = F.row_number().over(Window.orderBy("value_1", "line_id"))
+        rows = positions(rows, ["value_1", "line_id"])
     elif order == "list":
-        pos = F.array_position(F.array(*[F.lit(x) for x in names]), F.col("industry_name"))
+        rows = rows.withColumn("position", F.array_position(F.array(*[F.lit(x) for x in names]),
+                                                             F.col("industry_name")))
     else:
         raise ValueError(f"unknown order {order!r}")
-    return rows.select(pos.cast("int").alias("position"), "line_id", "industry_name", "value_1", "value_2")
+    return rows.select(F.col("position").cast("int").alias("position"), "line_id", "industry_name",
+                       "value_1", "value_2")
 
 
 def series_peaks(view: DataFrame, column: str = "price_growth", n: int = 2) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from panelcraft.functions import sign_case
+from panelcraft.operators.positions import positions
 
 FEATURES = ["avg_price_growth", "avg_quantity_growth", "vol_price_growth", "vol_quantity_growth", "avg_qp_ratio"]
 Z_FEATURES = ["z_" + f for f in FEATURES]
@@ -244,12 +245,18 @@ def stratified_split(labelled: DataFrame, label: str = "growth_regime", test_sha
         for c in order[:rest]:
             base[c] += 1
         quota = F.create_map(*[x for c, q in base.items() for x in (F.lit(c), F.lit(q))])
-        rank = F.row_number().over(Window.partitionBy(label).orderBy(h, "line_id"))
-        is_test = rank <= F.element_at(quota, F.col(label))
+        groups = [label]
+        limit = F.element_at(quota, F.col(label))
     else:
-        rank = F.row_number().over(Window.orderBy(h, "line_id"))
-        is_test = rank <= F.lit(total)
-    return labelled.select(*KEY, label, F.when(is_test, "test").otherwise("train").alias("split"))
+        groups = []
+        limit = F.lit(total)
+    # Rank by the hash without sorting a whole class in one task: the top six bits of the
+    # hash are an order-preserving bucket, numbered bucket by bucket.
+    keyed = labelled.withColumn("_h", h)
+    ranked = positions(keyed, ["_h", "line_id"], groups=groups, bucket=F.shiftright(F.col("_h"), 58),
+                       name="_rank")
+    is_test = F.col("_rank") <= limit
+    return ranked.select(*KEY, label, F.when(is_test, "test").otherwise("train").alias("split"))
 
 
 def classify_regimes(scaled: DataFrame, split: DataFrame, trees: int = 200, seed: int = 42):

@@ -352,9 +352,9 @@ def rank_by_metric(spark: SparkSession, folder: str, names: list[str] | None = N
                    order: str = "value") -> DataFrame:
     """Listed industries ordered by a metric pair; without names, every registry name."""
     p = Panels(spark, folder)
-    if names is None:
-        names = [r[0] for r in p.registry.select("industry_name").distinct().orderBy("industry_name").collect()]
-    return ranking.rank_by_metric(compare_endpoint(spark, folder), names, metrics, order)
+    listed = p.registry.select("industry_name") if names is None else names
+    compared = store.write_and_read(spark, compare_endpoint(spark, folder), "rank_by_metric/compared")
+    return ranking.rank_by_metric(compared, listed, metrics, order)
 
 
 def series_peaks(spark: SparkSession, folder: str, column: str = "price_growth", n: int = 2) -> DataFrame:

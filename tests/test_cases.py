@@ -222,3 +222,22 @@ def test_exact_quantiles_beyond_the_direct_limit_with_heavy_ties(spark):
     expected = list(np.quantile(np.array(vals), [0.1, 0.25, 0.5, 0.75, 0.99]))
     assert direct == pytest.approx(expected)
     assert staged == pytest.approx(expected)
+
+
+def test_positions_match_a_full_sort_with_ties_and_groups(spark):
+    import random
+
+    from panelcraft.operators.positions import positions
+
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice(["a", "b", "c"]), float(rnd.randint(0, 30))) for i in range(500)]
+    df = spark.createDataFrame(rows, "line_id bigint, g string, v double").repartition(7)
+    got = {r["line_id"]: r["position"] for r in positions(df, ["v", "line_id"]).collect()}
+    want = {lid: i + 1 for i, (lid, _, _) in enumerate(sorted(rows, key=lambda r: (r[2], r[0])))}
+    assert got == want
+    got = {r["line_id"]: r["position"] for r in positions(df, ["v", "line_id"], groups=["g"]).collect()}
+    want = {}
+    for g in "abc":
+        part = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
+        want.update({r[0]: i + 1 for i, r in enumerate(part)})
+    assert got == want
