@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcraft.operators import filters, growth, labor, segments, store
 from panelcraft.operators.filters import DEFAULT_WINDOW
 from panelcraft.sources import responses
-from panelcraft.sources.tables import read_table
+from panelcraft.sources.tables import read_table, spread_scan
 
 
 class Panels:
@@ -50,7 +50,7 @@ class Panels:
     @cached_property
     def levels(self) -> DataFrame:
         """Merged level store: stored history upserted with every landed response."""
-        return store.merge_index_levels(self.table("index_history"), self.landed_levels)
+        return store.merge_index_levels(spread_scan(self.table("index_history")), self.landed_levels)
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -116,7 +116,7 @@ class Panels:
     @cached_property
     def series(self) -> DataFrame:
         """Merged raw series cache: stored points upserted with every landed response."""
-        return store.merge_series_points(self.table("series_history"), self.landed_series)
+        return store.merge_series_points(spread_scan(self.table("series_history")), self.landed_series)
 
     @cached_property
     def series_ids(self) -> DataFrame:

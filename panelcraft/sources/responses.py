@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from panelcraft.functions import clean_name, month_label, plain_number
+from panelcraft.sources.tables import spread_scan
 
 # Index service: the varying part stays text until its shape is known.
 _INDEX_ENVELOPE = StructType([
@@ -59,22 +60,8 @@ QUARTER_SPELLINGS = {
 }
 
 
-def spread_bodies(responses: DataFrame) -> DataFrame:
-    """Responses spread over at least as many partitions as the session has cores.
-
-    A landing holds few but large bodies (hundreds of kilobytes of JSON each); a scan of one
-    small file yields one partition, which would parse every body in one task. Spreading the
-    raw rows first lets the parse run on all cores. Scans that already yield enough
-    partitions (many landed files) are left as they are, with no extra shuffle.
-    """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= cores:
-        return responses
-    return responses.repartition(cores)
-
-
 def _parsed_index(responses: DataFrame) -> DataFrame:
-    responses = spread_bodies(responses)
+    responses = spread_scan(responses)
     raw = F.from_json("body", _INDEX_ENVELOPE).getField("BEAAPI").getField("Results")
     text = F.trim(F.col("_results"))
     result = (
@@ -148,7 +135,7 @@ def unmatched_index_names(responses: DataFrame, registry: DataFrame) -> DataFram
 
 
 def _parsed_series(responses: DataFrame) -> DataFrame:
-    return spread_bodies(responses).withColumn("_b", F.from_json("body", _SERIES_BODY))
+    return spread_scan(responses).withColumn("_b", F.from_json("body", _SERIES_BODY))
 
 
 def series_response_errors(responses: DataFrame) -> DataFrame:

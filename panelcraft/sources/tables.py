@@ -23,6 +23,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """A scan spread over at least as many partitions as the session has cores.
+
+    A fact table landed as one file with one row group scans as a single split, so every
+    per-row step before the first shuffle (parsing, filters, the map side of an aggregate)
+    would run in one task. Spreading the rows round-robin first lets that work use every
+    core. Scans that already have enough splits (many files, as on a cluster) are returned
+    unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's ``spark.checkpoint.dir``.
 
