@@ -9,6 +9,7 @@ work folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 import uuid
 
@@ -475,8 +476,8 @@ def _profile_model(p: Panels, profile: str):
 def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per profile; the full evaluation report is written per profile beside it."""
     p = Panels(spark, folder)
-    parts = []
-    for profile in PROFILES:
+
+    def one(profile: str) -> DataFrame:
         feats, rows, clusters, k = _profile_model(p, profile)
         rows = rows.persist()
         n = feats.count()
@@ -490,8 +491,14 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
             F.col("cluster_id").cast("string").alias("label"), F.col("count").alias("n"))
         summary = base.unionByName(regimes).unionByName(cl)
         _write_model_report(spark, p, profile, feats, rows, summary)
-        parts.append(spark.read.schema(summary.schema).parquet(f"{work_root(spark)}/models/{profile}/summary"))
         rows.unpersist()
+        return spark.read.schema(summary.schema).parquet(f"{work_root(spark)}/models/{profile}/summary")
+
+    for profile in PROFILES:
+        p.stored_features(profile)
+    # The two profiles' model runs are independent and run side by side.
+    with ThreadPoolExecutor(max_workers=len(PROFILES)) as pool:
+        parts = list(pool.map(one, PROFILES))
     out = parts[0]
     for x in parts[1:]:
         out = out.unionByName(x)
@@ -521,13 +528,18 @@ def _write_model_report(spark: SparkSession, p: Panels, profile: str, feats: Dat
 def industry_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Labels per profile and line; fully replaces the stored label table."""
     p = Panels(spark, folder)
-    parts = []
-    for profile in PROFILES:
+
+    def one(profile: str) -> DataFrame:
         _, rows, _, _ = _profile_model(p, profile)
-        parts.append(rows.select(
+        return rows.select(
             F.lit("BEA").alias("source"), F.lit(profile).alias("profile"), "line_id",
             "growth_regime", "cluster_id", "cluster_label",
-        ))
+        )
+
+    for profile in PROFILES:
+        p.stored_features(profile)
+    with ThreadPoolExecutor(max_workers=len(PROFILES)) as pool:
+        parts = list(pool.map(one, PROFILES))
     labels = parts[0].unionByName(parts[1])
     path = f"{work_root(spark)}/dimensions/industry_labels"
     store.write_table(labels, path)
@@ -687,11 +699,21 @@ def export_panels(spark: SparkSession, p: Panels, root: str, start: str = START,
     """Write every snapshot dataset per profile under ``root`` and return the manifest rows."""
     profiles = PROFILES if profiles is None else profiles
     exported_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = []
-    for profile in profiles:
-        for name, build in _snapshot_datasets(p, profile, start, end).items():
-            n = snapshots.write_snapshot(build(), root, profile, name)
-            rows.append((profile, name, n, start, end, filters.profile_line_exclusions(profile), exported_at))
+    # The lazy panels are planned once here, so the writers below only read them.
+    for panel in (p.view, p.observations, p.labor, p.yearly, p.labor_yearly):
+        panel.columns
+    tasks = [(profile, name, build) for profile in profiles
+             for name, build in _snapshot_datasets(p, profile, start, end).items()]
+
+    def write(task):
+        profile, name, build = task
+        n = snapshots.write_snapshot(build(), root, profile, name)
+        return (profile, name, n, start, end, filters.profile_line_exclusions(profile), exported_at)
+
+    # The datasets are independent reads of the same staged panels: their jobs are submitted
+    # together and Spark runs them side by side instead of one small job after another.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        rows = list(pool.map(write, tasks))
     manifest = spark.createDataFrame(rows, MANIFEST)
     manifest.coalesce(1).write.mode("overwrite").json(f"{root}/_manifest")
     return manifest

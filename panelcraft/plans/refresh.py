@@ -8,6 +8,8 @@ derived from the merged level history, never from the newly landed years alone.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,25 +28,36 @@ def stage_panels(spark: SparkSession, p: Panels, root: str) -> Panels:
 
     Merged levels, merged series, output observations, monthly labor observations and the
     quarterly labor panel are each written once under ``root``; every later dataset of the
-    run reads those files instead of re-deriving them from the raw inputs.
+    run reads those files instead of re-deriving them from the raw inputs. The output side
+    and the labor side are independent, so their stages are submitted together and Spark
+    runs both chains side by side.
     """
-    store.write_table(responses.index_response_errors(p.table("index_responses")), f"{root}/quarantine/index")
-    store.write_table(responses.series_response_errors(p.table("series_responses")), f"{root}/quarantine/series")
-
-    levels = _stage(spark, p.levels, f"{root}/index_levels", ["line_id", "period", "metric"])
-    series = _stage(spark, p.series, f"{root}/series_cache", ["series_id", "period_month"])
-    # Derived tables read the merged stores just written.
-    p.__dict__["levels"] = levels
-    p.__dict__["series"] = series
-
-    obs = _stage(spark, growth.index_growth_observations(levels), f"{root}/output_observations",
-                 ["line_id", "period", "metric"])
-    p.__dict__["observations"] = obs
-    monthly = _stage(spark, labor.labor_monthly_rollup(series, p.crosswalk), f"{root}/labor_monthly",
-                     ["line_id", "period_month"])
-    p.__dict__["rollup"] = monthly
-    p.__dict__["labor"] = _stage(spark, labor.quarterly_labor_panel(monthly), f"{root}/labor_quarterly",
-                                 ["line_id", "period"])
+
+    def quarantine():
+        store.write_table(responses.index_response_errors(p.table("index_responses")), f"{root}/quarantine/index")
+        store.write_table(responses.series_response_errors(p.table("series_responses")),
+                          f"{root}/quarantine/series")
+
+    def output_side():
+        levels = _stage(spark, p.levels, f"{root}/index_levels", ["line_id", "period", "metric"])
+        obs = _stage(spark, growth.index_growth_observations(levels), f"{root}/output_observations",
+                     ["line_id", "period", "metric"])
+        return {"levels": levels, "observations": obs}
+
+    def labor_side():
+        series = _stage(spark, p.series, f"{root}/series_cache", ["series_id", "period_month"])
+        monthly = _stage(spark, labor.labor_monthly_rollup(series, p.crosswalk), f"{root}/labor_monthly",
+                         ["line_id", "period_month"])
+        quarterly = _stage(spark, labor.quarterly_labor_panel(monthly), f"{root}/labor_quarterly",
+                           ["line_id", "period"])
+        return {"series": series, "rollup": monthly, "labor": quarterly}
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        parts = [pool.submit(quarantine), pool.submit(output_side), pool.submit(labor_side)]
+        results = [f.result() for f in parts]
+    # Derived panels of ``p`` now read the stores just written.
+    for staged in results[1:]:
+        p.__dict__.update(staged)
     return p
 
 
@@ -55,13 +68,16 @@ def refresh(spark: SparkSession, folder: str, root: str, start: str, end: str,
 
     p = stage_panels(spark, Panels(spark, folder), root)
 
-    parts = []
-    for profile in profiles:
+    def label(profile: str) -> DataFrame:
         rows, _, _ = segments.labelled_lines(p.stored_features(profile, start, end))
-        parts.append(rows.select(
+        return rows.select(
             F.lit("BEA").alias("source"), F.lit(profile).alias("profile"), "line_id",
             "growth_regime", "cluster_id", "cluster_label",
-        ))
+        )
+
+    # Profiles are labelled independently; their model fits run side by side.
+    with ThreadPoolExecutor(max_workers=len(profiles)) as pool:
+        parts = list(pool.map(label, profiles))
     labels = parts[0]
     for x in parts[1:]:
         labels = labels.unionByName(x)
