@@ -87,15 +87,26 @@ def sector_split(panel: DataFrame, sectors: DataFrame | list[str],
     )
 
 
-def industry_slice(view: DataFrame, names: list[str], line_ids: list[int] | None = None,
+def industry_slice(view: DataFrame, names: list[str] | DataFrame, line_ids: list[int] | None = None,
                    start: str = DEFAULT_WINDOW[0], end: str = DEFAULT_WINDOW[1],
                    limit: int | None = None) -> DataFrame:
-    """Exact-name slice within a window; rows without a name are chosen by line id."""
+    """Exact-name slice within a window; rows without a name are chosen by line id.
+
+    ``names`` is a list, or a table with an ``industry_name`` column matched by a semi join.
+    """
     line_ids = line_ids or []
-    chosen = F.col("industry_name").isin(*names) if names else F.lit(False)
-    if line_ids:
-        chosen = chosen | (F.col("industry_name").isNull() & F.col("line_id").isin(*line_ids))
-    s = view.where((F.col("period") >= start) & (F.col("period") <= end) & F.coalesce(chosen, F.lit(False)))
+    window = (F.col("period") >= start) & (F.col("period") <= end)
+    if isinstance(names, DataFrame):
+        keys = names.select("industry_name").where(F.col("industry_name").isNotNull()).distinct()
+        by_name = view.where(window).join(keys, "industry_name", "left_semi")
+        s = by_name
+        if line_ids:
+            s = s.unionByName(view.where(window & F.col("industry_name").isNull() & F.col("line_id").isin(*line_ids)))
+    else:
+        chosen = F.col("industry_name").isin(*names) if names else F.lit(False)
+        if line_ids:
+            chosen = chosen | (F.col("industry_name").isNull() & F.col("line_id").isin(*line_ids))
+        s = view.where(window & F.coalesce(chosen, F.lit(False)))
     s = s.select("line_id", "industry_name", "period", "quantity_growth", "price_growth", "qp_ratio")
     if limit is not None:
         s = s.orderBy("line_id", "period").limit(limit)

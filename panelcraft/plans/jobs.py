@@ -186,7 +186,7 @@ def industry_slice(spark: SparkSession, folder: str, names: list[str] | None = N
     """Slice to named industries; without names, the sector-indent industries of the registry."""
     p = Panels(spark, folder)
     if names is None:
-        names = [r[0] for r in p.registry.where(F.col("indent_level") == 4).select("industry_name").distinct().collect()]
+        names = p.registry.where(F.col("indent_level") == 4).select("industry_name")
     return filters.industry_slice(p.view, names, line_ids, start, end, limit)
 
 

@@ -241,3 +241,20 @@ def test_positions_match_a_full_sort_with_ties_and_groups(spark):
         part = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
         want.update({r[0]: i + 1 for i, r in enumerate(part)})
     assert got == want
+
+
+def test_industry_slice_names_line_ids_and_preview(spark):
+    from panelcraft.operators import filters
+
+    view = spark.createDataFrame(
+        [(1, "Mining", "2020-Q1", 0.1, 0.2, 0.5), (1, "Mining", "2020-Q2", 0.1, 0.2, 0.5),
+         (2, None, "2020-Q1", 0.3, 0.1, 3.0), (3, "mining", "2020-Q1", 0.0, 0.0, None),
+         (1, "Mining", "2018-Q4", 0.1, 0.2, 0.5)],
+        "line_id bigint, industry_name string, period string, quantity_growth double, price_growth double, "
+        "qp_ratio double",
+    )
+    got = filters.industry_slice(view, ["Mining"], [2], "2019-Q1", "2026-Q1")
+    assert sorted((r["line_id"], r["period"]) for r in got.collect()) == [(1, "2020-Q1"), (1, "2020-Q2"), (2, "2020-Q1")]
+    names = spark.createDataFrame([("Mining",), (None,)], "industry_name string")
+    got = filters.industry_slice(view, names, [2], "2019-Q1", "2026-Q1", limit=2).collect()
+    assert [(r["line_id"], r["period"]) for r in got] == [(1, "2020-Q1"), (1, "2020-Q2")]
