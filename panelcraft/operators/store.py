@@ -77,16 +77,18 @@ def merge_series_points(history: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None) -> None:
-    """Write a table as Parquet, fully replacing what was at ``path``.
-
-    Paths come from :func:`fresh_location` or are folders the job owns, so a job never
-    overwrites its own input. A rerun after a stop rewrites the same folder with the same
-    rows; Spark's commit protocol leaves no partial output behind a committed folder.
+                sort_within: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write a table as Parquet to a new folder.
+
+    Paths come from :func:`fresh_location` (a new version folder per write), so a job never
+    overwrites its own input or anything an earlier run wrote; the write fails rather than
+    replace an existing folder. Only a stream re-running one of its own micro-batches passes
+    ``mode="overwrite"`` for that batch's folder. Spark's commit protocol leaves no partial
+    output behind a committed folder (it carries ``_SUCCESS``).
     """
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    w = df.write.mode("overwrite")
+    w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -114,6 +116,9 @@ def conform_dimension(df: DataFrame, schema=INDUSTRIES) -> DataFrame:
 
 
 def replace_dimension(spark: SparkSession, df: DataFrame, path: str, schema=INDUSTRIES) -> DataFrame:
-    """Full overwrite of a stored dimension conformed to its schema; returns the table read back."""
+    """A new full version of a stored dimension conformed to its schema; returns it read back.
+
+    ``path`` is a new version folder; the newest version replaces every earlier one for readers.
+    """
     write_table(conform_dimension(df, schema), path)
     return spark.read.schema(schema).parquet(path)

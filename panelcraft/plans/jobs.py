@@ -97,7 +97,7 @@ def rebuild_crosswalk(spark: SparkSession, folder: str, aliases: dict[str, str]
     pairs = extract_code_mappings(spark, folder)
     registry = read_table(spark, folder, "industry_lines")
     xw = dimensions.rebuild_crosswalk(pairs, registry, aliases)
-    root = f"{work_root(spark)}/crosswalk"
+    root = fresh_location(spark, "crosswalk")
     store.write_table(xw, f"{root}/line_codes")
     store.write_table(dimensions.unmatched_labels(pairs, registry, aliases), f"{root}/unmatched_labels")
     return spark.read.parquet(f"{root}/line_codes")
@@ -128,7 +128,7 @@ def industries_by_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Registry conformed to the stored dimension schema, fully overwriting the stored table."""
-    path = f"{work_root(spark)}/dimensions/industries"
+    path = fresh_location(spark, "dimensions/industries")
     return store.replace_dimension(spark, read_table(spark, folder, "industry_lines"), path, INDUSTRIES)
 
 
@@ -444,7 +444,7 @@ def _forest(p: Panels, profile: str = "excl_trust_funds"):
 def classify_regimes(spark: SparkSession, folder: str) -> DataFrame:
     """Forest predictions for the held-out industries; importances written beside the report."""
     pred, imp = _forest(Panels(spark, folder))
-    store.write_table(imp, f"{work_root(spark)}/models/excl_trust_funds/importances")
+    store.write_table(imp, fresh_location(spark, "models/excl_trust_funds/importances"))
     return pred
 
 
@@ -478,6 +478,7 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     p = Panels(spark, folder)
 
     def one(profile: str) -> DataFrame:
+        root = fresh_location(spark, f"models/{profile}")
         feats, rows, clusters, k = _profile_model(p, profile)
         rows = rows.persist()
         n = feats.count()
@@ -490,9 +491,9 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(profile).alias("profile"), F.lit("cluster").alias("kind"),
             F.col("cluster_id").cast("string").alias("label"), F.col("count").alias("n"))
         summary = base.unionByName(regimes).unionByName(cl)
-        _write_model_report(spark, p, profile, feats, rows, summary)
+        _write_model_report(root, feats, rows, summary)
         rows.unpersist()
-        return spark.read.schema(summary.schema).parquet(f"{work_root(spark)}/models/{profile}/summary")
+        return spark.read.schema(summary.schema).parquet(f"{root}/summary")
 
     for profile in PROFILES:
         p.stored_features(profile)
@@ -505,10 +506,8 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _write_model_report(spark: SparkSession, p: Panels, profile: str, feats: DataFrame,
-                        rows: DataFrame, summary: DataFrame) -> None:
-    """One report folder per profile: summary, silhouette, forest evaluation and importances."""
-    root = f"{work_root(spark)}/models/{profile}"
+def _write_model_report(root: str, feats: DataFrame, rows: DataFrame, summary: DataFrame) -> None:
+    """One report folder per profile and run: summary, silhouette, forest evaluation, importances."""
     z = segments.standardize_features(feats)
     pts = z.join(rows.select(*segments.KEY, "cluster_id"), segments.KEY)
     sil = segments.silhouette(pts, "cluster_id", segments.Z_FEATURES, sample_cap=10_000)
@@ -541,7 +540,7 @@ def industry_labels(spark: SparkSession, folder: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=len(PROFILES)) as pool:
         parts = list(pool.map(one, PROFILES))
     labels = parts[0].unionByName(parts[1])
-    path = f"{work_root(spark)}/dimensions/industry_labels"
+    path = fresh_location(spark, "dimensions/industry_labels")
     store.write_table(labels, path)
     return spark.read.parquet(path)
 
@@ -691,7 +690,8 @@ def _snapshot_datasets(p: Panels, profile: str, start: str, end: str) -> dict[st
 
 
 def snapshot_root(spark: SparkSession) -> str:
-    return f"{work_root(spark)}/snapshots"
+    """A new export version folder; the newest complete export is the current snapshot set."""
+    return fresh_location(spark, "snapshots")
 
 
 def export_panels(spark: SparkSession, p: Panels, root: str, start: str = START, end: str = END,
@@ -715,7 +715,7 @@ def export_panels(spark: SparkSession, p: Panels, root: str, start: str = START,
     with ThreadPoolExecutor(max_workers=8) as pool:
         rows = list(pool.map(write, tasks))
     manifest = spark.createDataFrame(rows, MANIFEST)
-    manifest.coalesce(1).write.mode("overwrite").json(f"{root}/_manifest")
+    manifest.coalesce(1).write.json(f"{root}/_manifest")
     return manifest
 
 
@@ -789,5 +789,5 @@ def refresh_panels(spark: SparkSession, folder: str, start: str = START, end: st
     """Whole refresh; see :mod:`panelcraft.plans.refresh`."""
     from panelcraft.plans.refresh import refresh
 
-    return refresh(spark, folder, f"{work_root(spark)}/refresh", start, end)
+    return refresh(spark, folder, fresh_location(spark, "refresh"), start, end)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -59,8 +60,31 @@ def work_root(spark: SparkSession) -> str:
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:
-    """A new, never used folder under the work root for one written table."""
-    return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
+    """A new, never used folder under the work root for one version of a written table.
+
+    Version folders are named by UTC write time, then a random suffix, so they sort in the
+    order they were made. A table is "replaced" by writing a new version; nothing earlier is
+    removed, and readers take the newest complete version (:func:`latest_location`).
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{work_root(spark)}/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def latest_location(spark: SparkSession, name: str) -> str | None:
+    """The newest complete version folder of a table under the work root, or None."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{work_root(spark)}/{name}")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    versions = sorted(
+        (s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()), reverse=True
+    )
+    for v in versions:
+        done = jvm.org.apache.hadoop.fs.Path(f"{work_root(spark)}/{name}/{v}/_SUCCESS")
+        if fs.exists(done):
+            return f"{work_root(spark)}/{name}/{v}"
+    return None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -32,8 +32,9 @@ def _run_landing(spark: SparkSession, source_dir: str, pattern: str, schema: Str
     stream = reader.parquet(source_dir)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        write_table(parse(batch), f"{root}/landed/batch_id={batch_id}")
-        write_table(quarantine(batch), f"{root}/quarantine/batch_id={batch_id}")
+        # A batch re-run after a failure rewrites its own folder; the checkpoint then marks it done.
+        write_table(parse(batch), f"{root}/landed/batch_id={batch_id}", mode="overwrite")
+        write_table(quarantine(batch), f"{root}/quarantine/batch_id={batch_id}", mode="overwrite")
 
     q = (
         stream.writeStream.foreachBatch(land)

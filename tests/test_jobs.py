@@ -152,12 +152,27 @@ def test_stream_landing_in_batches_and_after_a_restart_equals_the_batch_merge(sp
 def test_refresh_twice_changes_nothing(spark, small):
     from panelcraft.plans.refresh import refresh
 
-    root = tempfile.mkdtemp(prefix="refresh-")
-    a = refresh(spark, small, root, "2019-Q1", "2026-Q1").drop("exported_at").toPandas()
-    first = spark.read.parquet(f"{root}/snapshots/full/bea_growth_quarterly").toPandas()
-    b = refresh(spark, small, root, "2019-Q1", "2026-Q1").drop("exported_at").toPandas()
-    second = spark.read.parquet(f"{root}/snapshots/full/bea_growth_quarterly").toPandas()
+    base = tempfile.mkdtemp(prefix="refresh-")
+    a = refresh(spark, small, f"{base}/one", "2019-Q1", "2026-Q1").drop("exported_at").toPandas()
+    b = refresh(spark, small, f"{base}/two", "2019-Q1", "2026-Q1").drop("exported_at").toPandas()
     assert_same_rows(a, b)
-    assert_same_rows(first, second)
-    labels = spark.read.parquet(f"{root}/industry_labels")
+    for name in ("snapshots/full/bea_growth_quarterly", "index_levels", "labor_quarterly", "industry_labels"):
+        first = spark.read.parquet(f"{base}/one/{name}").toPandas()
+        second = spark.read.parquet(f"{base}/two/{name}").toPandas()
+        assert_same_rows(first, second)
+    labels = spark.read.parquet(f"{base}/one/industry_labels")
     assert labels.count() == labels.select("profile", "line_id").distinct().count()
+
+
+def test_replacing_a_table_writes_a_new_version_and_readers_take_the_newest(spark):
+    from panelcraft.operators import store
+    from panelcraft.sources.tables import fresh_location, latest_location
+
+    old = fresh_location(spark, "test_versions/table")
+    store.write_table(spark.createDataFrame([(1,)], "x int"), old)
+    new = fresh_location(spark, "test_versions/table")
+    store.write_table(spark.createDataFrame([(2,)], "x int"), new)
+    assert latest_location(spark, "test_versions/table") == new
+    assert [r[0] for r in spark.read.parquet(old).collect()] == [1]
+    with pytest.raises(Exception):
+        store.write_table(spark.createDataFrame([(3,)], "x int"), new)
