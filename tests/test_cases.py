@@ -258,3 +258,23 @@ def test_industry_slice_names_line_ids_and_preview(spark):
     names = spark.createDataFrame([("Mining",), (None,)], "industry_name string")
     got = filters.industry_slice(view, names, [2], "2019-Q1", "2026-Q1", limit=2).collect()
     assert [(r["line_id"], r["period"]) for r in got] == [(1, "2020-Q1"), (1, "2020-Q2")]
+
+
+def test_sampled_silhouette_is_repeatable_and_close_to_exact(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    centres = np.array([[0.0, 0.0], [3.0, 0.0], [0.0, 3.0]])
+    rows = []
+    for i in range(2400):
+        c = i % 3
+        x, y = centres[c] + rng.normal(0, 0.8, 2)
+        rows.append((i, str(c), float(x), float(y)))
+    pts = spark.createDataFrame(rows, "line_id bigint, c string, x double, y double")
+    exact = segments.silhouette(pts, "c", ["x", "y"]).first()["silhouette"]
+    a = segments.silhouette(pts, "c", ["x", "y"], sample_cap=400, seed=7).first()
+    b = segments.silhouette(pts.repartition(3), "c", ["x", "y"], sample_cap=400, seed=7).first()
+    assert a["n_points"] == 2400 and a["silhouette"] == pytest.approx(b["silhouette"], abs=1e-12)
+    assert abs(a["silhouette"] - exact) <= 0.02
+    at_cap = segments.silhouette(pts, "c", ["x", "y"], sample_cap=2400).first()["silhouette"]
+    assert at_cap == pytest.approx(exact)
