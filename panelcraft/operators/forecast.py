@@ -128,25 +128,31 @@ def _arma_polys(params, order, seasonal):
     ma = params[p:p + q]
     sar = params[p + q:p + q + sp]
     sma = params[p + q + sp:p + q + sp + sq]
+    if sp == 0 and sq == 0:
+        # No seasonal part: the polynomials are the plain coefficient lists.
+        return np.array([1.0, *(-np.asarray(ar, dtype=float))]), np.array([1.0, *np.asarray(ma, dtype=float)])
     phi = _poly_mul(_lag_poly(ar, 1, -1.0), _lag_poly(sar, s, -1.0))  # 1 - phi1 B - ...
     theta = _poly_mul(_lag_poly(ma, 1, 1.0), _lag_poly(sma, s, 1.0))  # 1 + theta1 B + ...
     return phi, theta
 
 
 def _residuals(w: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    n = len(w)
-    e = np.zeros(n)
-    pa, qa = len(phi) - 1, len(theta) - 1
+    """Conditional residuals of the ARMA recursion (plain floats: the series are short and the
+    recursion is sequential, so scalar Python beats per-element NumPy indexing)."""
+    wl, ph, th = w.tolist(), phi.tolist(), theta.tolist()
+    n = len(wl)
+    e = [0.0] * n
+    pa, qa = len(ph) - 1, len(th) - 1
     start = pa
     for t in range(start, n):
-        v = w[t]
+        v = wl[t]
         for i in range(1, pa + 1):
-            v += phi[i] * w[t - i]
+            v += ph[i] * wl[t - i]
         for j in range(1, qa + 1):
             if t - j >= start:
-                v -= theta[j] * e[t - j]
+                v -= th[j] * e[t - j]
         e[t] = v
-    return e[start:]
+    return np.array(e[start:])
 
 
 def _nelder_mead(f, x0: np.ndarray, iters: int = 400, tol: float = 1e-10) -> np.ndarray:
