@@ -129,8 +129,13 @@ def series_peaks(view: DataFrame, column: str = "price_growth", n: int = 2) -> D
     )
 
 
+# Up to this many values an exact percentile is one aggregate (its buffer holds the values);
+# beyond it order statistics are bracketed with a sketch and counted.
+DIRECT_LIMIT = 2_000_000
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: list[float],
-                    direct_limit: int = 2_000_000) -> list[float | None]:
+                    direct_limit: int = DIRECT_LIMIT) -> list[float | None]:
     """Exact quantiles with linear interpolation at position p(n - 1) over non-NULL values.
 
     Up to ``direct_limit`` values, Spark's exact ``percentile`` is used. Beyond it, order
@@ -220,11 +225,19 @@ def zscore_outliers(view: DataFrame, column: str = "price_growth", k: float = 1.
 def scatter_distance(points: DataFrame, x: str, y: str) -> DataFrame:
     """Adds ``distance`` from the median point, each axis scaled by its sample sd (0 or undefined -> 1).
 
-    Points with a NULL or non-finite coordinate are dropped first. Points are industries (one
-    per line), so both exact medians and both deviations come from one aggregate pass.
+    Points with a NULL or non-finite coordinate are dropped first. The count and both
+    deviations come from one aggregate pass; up to ``DIRECT_LIMIT`` points both exact medians
+    come from a second one, and beyond it each median is found by bracketing the order
+    statistic (:func:`exact_quantiles`), so no task gathers all points.
     """
     kept = points.where(finite(x) & finite(y))
-    mx, my, sx, sy = kept.agg(F.median(x), F.median(y), F.stddev_samp(x), F.stddev_samp(y)).first()
+    n, sx, sy = kept.agg(F.count(F.lit(1)), F.stddev_samp(x), F.stddev_samp(y)).first()
+    if n == 0:
+        mx = my = None
+    elif n <= DIRECT_LIMIT:
+        mx, my = kept.agg(F.median(x), F.median(y)).first()
+    else:
+        mx, my = exact_quantiles(kept, x, [0.5])[0], exact_quantiles(kept, y, [0.5])[0]
 
     def scale(s):
         return 1.0 if s is None or s == 0 or math.isnan(s) else float(s)

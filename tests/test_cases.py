@@ -278,3 +278,18 @@ def test_sampled_silhouette_is_repeatable_and_close_to_exact(spark):
     assert abs(a["silhouette"] - exact) <= 0.02
     at_cap = segments.silhouette(pts, "c", ["x", "y"], sample_cap=2400).first()["silhouette"]
     assert at_cap == pytest.approx(exact)
+
+
+def test_scatter_distance_beyond_the_direct_limit(spark, monkeypatch):
+    import numpy as np
+
+    pts = spark.createDataFrame([(i, float(i % 7), float((i * 3) % 11)) for i in range(40)],
+                                "line_id bigint, x double, y double")
+    direct = {r["line_id"]: r["distance"] for r in ranking.scatter_distance(pts, "x", "y").collect()}
+    monkeypatch.setattr(ranking, "DIRECT_LIMIT", 5)
+    staged = {r["line_id"]: r["distance"] for r in ranking.scatter_distance(pts, "x", "y").collect()}
+    xs = np.array([i % 7 for i in range(40)], float)
+    ys = np.array([(i * 3) % 11 for i in range(40)], float)
+    want = np.sqrt(((xs - np.median(xs)) / xs.std(ddof=1)) ** 2 + ((ys - np.median(ys)) / ys.std(ddof=1)) ** 2)
+    assert [direct[i] for i in range(40)] == pytest.approx(list(want))
+    assert [staged[i] for i in range(40)] == pytest.approx(list(want))
