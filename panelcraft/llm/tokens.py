@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 
 import numpy as np
 
@@ -27,32 +28,48 @@ class WordTokenizer:
     is left to the tokenizer. After ``limit`` words the memory of seen words starts afresh.
     """
 
-    def __init__(self, path: str, limit: int = 1_500_000) -> None:
+    def __init__(self, path: str, limit: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self._forget()
 
     def _forget(self) -> None:
-        self.codes, self.used = WordCodes(), 0
+        self.codes, self.pieces = WordCodes(), array("I", [0])
         self.start, self.length = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
-        self.pieces = np.zeros(4096, np.uint32)
 
     def _learn(self) -> None:
-        fresh, self.codes.fresh = self.codes.fresh, []
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        total = len(self.codes)
+        """Find the ids of the new words.
+
+        Capitals and a closing stop or comma make many words of one stem. This kind of tokenizer
+        lower-cases and takes a mark after a letter as a piece of its own, so only stems are
+        encoded; they are words of the table too.
+        """
+        fresh, codes = self.codes.fresh, self.codes
+        first, plain, derived = len(codes) - len(fresh), [], []
+        for at, word in enumerate(fresh):  # stems that are new join the end of the list
+            marked = len(word) > 1 and word[-1] in ".," and word[-2].isalpha()
+            stem = word[:-1] if marked else word
+            stem = stem.lower() if stem.isascii() else stem
+            if stem == word:
+                plain.append(at)
+            else:
+                derived.append((first + at, codes[stem], codes[word[-1]] if marked else None))
+        total = len(codes)
         if total > len(self.start):
-            self.start = np.resize(self.start, 2 * total)
-            self.length = np.resize(self.length, 2 * total)
-        end = self.used + int(lengths.sum())
-        if end > len(self.pieces):
-            self.pieces = np.resize(self.pieces, 2 * end)
-        self.length[total - len(fresh) : total] = lengths
-        self.start[total - len(fresh) : total] = self.used + np.cumsum(lengths) - lengths
-        self.pieces[self.used : end] = np.fromiter((i for ids in found for i in ids), np.uint32, end - self.used)
-        self.used = end
+            self.start, self.length = (np.concatenate([x, np.zeros(total, np.int64)]) for x in (self.start, self.length))
+        found = self.tokenizer.encode_batch_fast([fresh[i] for i in plain], add_special_tokens=False)
+        for at, encoding in zip(plain, found):
+            self.start[first + at], self.length[first + at] = len(self.pieces), len(encoding.ids)
+            self.pieces.extend(encoding.ids)
+        for code, stem, mark in derived:
+            start, length = int(self.start[stem]), int(self.length[stem])
+            if mark is not None:
+                both = self.pieces[start : start + length] + self.pieces[self.start[mark] : self.start[mark] + self.length[mark]]
+                start, length = len(self.pieces), len(both)
+                self.pieces.extend(both)
+            self.start[code], self.length[code] = start, length
+        codes.fresh = []
 
     def ids(self, text: str | None, end_id: int | None = END_ID) -> np.ndarray:
         """The ids of ``text`` (null: empty) as 32-bit integers, then ``end_id`` unless None."""
@@ -65,7 +82,7 @@ class WordTokenizer:
         ends = np.cumsum(lengths)
         n = int(ends[-1])
         out = np.empty(n + (end_id is not None), np.uint32)
-        out[:n] = self.pieces[np.repeat(self.start[codes] - ends + lengths, lengths) + np.arange(n)]
+        out[:n] = np.frombuffer(self.pieces, np.uint32)[np.repeat(self.start[codes] - ends + lengths, lengths) + np.arange(n)]
         if end_id is not None:
             out[n] = end_id
         return out
