@@ -16,8 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm.samples import held_out
-from panelcraft.llm.text_statistics import COUNTS, SHARES, with_text_statistics
+from panelcraft.llm.text_statistics import COUNTS, SHARES, labelled_sample, with_text_statistics
 from panelcraft.operators.store import write_and_read
 from panelcraft.sources.tables import read_table
 
@@ -140,19 +139,19 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, most_labelled: int = 5_000) -> DataFrame:
     """Text statistics of ``docs`` (doc_id, text and others), base_failed, rule and kept.
 
-    Rules are learned from ``labels`` (doc_id, quality: 0 is a document to reject) outside the
-    held-out fold. ``rule`` is the first learned rule that rejects the document, or null;
-    ``kept`` is true when neither it nor the base limits reject it. Null texts count as empty
-    and fail. Without labels only the base limits apply.
+    Rules are learned from at most about ``most_labelled`` documents per label of ``labels``
+    (doc_id, quality: 0 is a document to reject) outside the held-out fold, then applied to every
+    document in one pass without a shuffle. ``rule`` is the first learned rule that rejects the
+    document, or null; ``kept`` is true when neither it nor the base limits reject it. Null texts
+    count as empty and fail. Without labels only the base limits apply.
     """
-    stats = write_and_read(docs.sparkSession, with_text_statistics(docs), "text_statistics")
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-    learnable = stats.select("doc_id", *SHARES).where(~held_out()).join(known, "doc_id").withColumn("_reject", F.col("_quality") == 0)
-    rules = learn_rules(learnable, SHARES, "_reject")
-    judged = stats.withColumn("base_failed", base_failed()).withColumn("rule", first_match(rules))
+    sample = labelled_sample(docs, labels, "quality", most_labelled)
+    sample = write_and_read(docs.sparkSession, sample.select(*SHARES, (F.col("quality") == 0).alias("reject")), "labelled_statistics")
+    rules = learn_rules(sample, SHARES, "reject")
+    judged = with_text_statistics(docs).withColumn("base_failed", base_failed()).withColumn("rule", first_match(rules))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 

@@ -45,11 +45,15 @@ class Shingles:
         return np.unique((hashes >> np.uint64(32)).astype(np.uint32))
 
 
+def row_key() -> Column:
+    """A hash that tells rows apart by doc_id and text."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), "text")
+
+
 def describe_texts(docs: DataFrame, width: int) -> DataFrame:
     """Key, size and sketch of each text's set; nothing for texts without words.
 
-    The key is a 64-bit hash of the set, so texts of equal sets share it. ``row_key`` tells rows
-    of one doc_id apart.
+    The key is a 64-bit hash of the set, so texts of equal sets share it.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +66,7 @@ def describe_texts(docs: DataFrame, width: int) -> DataFrame:
                 pa.array([s[:SKETCH].view(np.int32) for s in sets], pa.list_(pa.int32())),
             ], ["doc_id", "row_key", "text_key", "sketch"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("row_key"), "text")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("row_key"), "text")
     return rows.mapInArrow(describe, "doc_id bigint, row_key bigint, text_key bigint, sketch array<int>")
 
 
@@ -101,24 +105,29 @@ def buckets(texts: DataFrame, threshold: float, runs: int, most: int, depth: int
     return found.unionByName(cut.select(F.xxhash64("path", "part").alias("bucket"), "text_key"))
 
 
-def shared_tokens(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """How many tokens each two sets share."""
+def shared_tokens(sets: Sequence[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many tokens each two sets share, adding up ``width`` tokens at a time."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, token, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    column = np.cumsum(count > 1) - 1  # tokens of one set only match nothing
-    both = count[token] > 1
-    held = np.zeros((len(sets), int(column[-1]) + 1), np.float32)
-    held[owner[both], column[token[both]]] = 1
-    return held @ held.T
+    both = count[token] > 1  # tokens of one set only match nothing
+    owner, token = owner[both], (np.cumsum(count > 1) - 1)[token[both]]
+    order = np.argsort(token, kind="stable")
+    owner, token = owner[order], token[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(token[-1]) + 1 if len(token) else 0, width):
+        start, end = np.searchsorted(token, (low, low + width))
+        held = np.zeros((len(sets), min(width, int(token[-1]) + 1 - low)), np.float32)
+        held[owner[start:end], token[start:end] - low] = 1
+        total += held @ held.T
+    return total
 
 
 def alike(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
     """Which two sets have at least the similarity ``threshold``; none is like itself here."""
-    size = np.array([len(s) for s in sets], np.float64)
-    both = shared_tokens(sets)
-    both = both >= threshold * (size[:, None] + size[None] - both) - 1e-6
-    np.fill_diagonal(both, False)
-    return both
+    size, both = np.array([len(s) for s in sets], np.float32), shared_tokens(sets)
+    linked = both * np.float32(1 + threshold) >= np.float32(threshold) * (size[:, None] + size[None]) - np.float32(1e-3)
+    np.fill_diagonal(linked, False)
+    return linked
 
 
 def roots(linked: np.ndarray) -> np.ndarray:
@@ -176,8 +185,8 @@ def candidate_links(members: DataFrame) -> DataFrame:
 def exact_links(docs: DataFrame, groups: DataFrame, threshold: float, width: int, most: int) -> DataFrame:
     """Compare the texts of each group exactly, from the documents' own words.
 
-    ``groups`` has component, text_key, copies and the doc_id and row_key of one document with
-    that text. Returns for each text and tile its links (documents above the threshold) and a
+    ``groups`` has component, text_key, copies and the row_key of one document with that
+    text. Returns for each text and tile its links (documents above the threshold) and a
     text that links lead to. Groups of more than ``most`` texts are compared tile by tile, so a
     task holds at most two blocks; counting links takes time with the square of the group.
     """
@@ -202,9 +211,7 @@ def exact_links(docs: DataFrame, groups: DataFrame, threshold: float, width: int
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / most).cast("int").alias("blocks"))
     placed = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks").cast("int"))
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("row_key"), "text")
-    found = texts.join(placed.withColumnRenamed("doc_id", "first_id").withColumnRenamed("row_key", "first_row"),
-                       (F.col("row_key") == F.col("first_row")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+    found = docs.select(row_key().alias("row_key"), "text").join(placed, "row_key")
     sets = found.select("component", "text_key", "copies", "blocks", "block", "text").mapInArrow(
         cut, "component bigint, text_key bigint, copies bigint, blocks int, block int, tokens binary")
     pair = lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))
@@ -215,7 +222,7 @@ def exact_links(docs: DataFrame, groups: DataFrame, threshold: float, width: int
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.9999,
-                      most: int = 1000, depth: int = 6) -> DataFrame:
+                      most: int = 3000, tile: int = 1000, depth: int = 6) -> DataFrame:
     """Classes of documents joined by links of at least ``threshold`` between their texts.
 
     ``docs`` has doc_id and text. Returns one row per document: doc_id, row_key, class_id (the
@@ -223,7 +230,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5, r
     and ``first``, true for the one row that can stand for the class. Texts of fewer than
     ``width`` words equal only copies. Texts without words, null ones too, have no links and form
     classes of their own. ``recall`` is that of one pair exactly at the threshold whose bucket
-    needs no split; it sets the number of runs.
+    needs no split; it sets the number of runs. A task compares the sketches of at most about
+    ``most`` texts, or the whole sets of two times ``tile``, at once.
     """
     spark = docs.sparkSession
     runs = math.ceil(-math.log(1 - recall))  # a run misses such a pair with chance 1/e
@@ -234,7 +242,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, width: int = 5, r
     members = buckets(texts.select("text_key", "sketch"), threshold, runs, most, depth)
     links = candidate_links(members.join(texts.select("text_key", "sketch"), "text_key"))
     groups = connected_components(links).withColumnRenamed("node", "text_key").join(texts, "text_key")
-    exact = write_and_read(spark, exact_links(docs, groups.select("component", "text_key", "copies", "doc.*"), threshold, width, most), "text_links")
+    exact = write_and_read(spark, exact_links(docs, groups.select("component", "text_key", "copies", "doc.row_key"), threshold, width, tile), "text_links")
     classes = connected_components(exact.where("a != b")).withColumnRenamed("node", "text_key")
     linked = exact.groupBy(F.col("a").alias("text_key")).agg(F.sum("links").alias("links"))
     texts = texts.drop("sketch").join(linked, "text_key", "left").join(classes, "text_key", "left").withColumn(
@@ -255,10 +263,9 @@ def without_near_copies(docs: DataFrame, **options) -> DataFrame:
     Rows equal in doc_id and text are copies, and one of them stays.
     """
     found = similar_documents(docs, **options)
-    stay = found.where("first").groupBy("doc_id", "row_key").count().select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_row"))
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    kept = keyed.join(stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_row")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_key"]).select(*docs.columns)
+    stay = found.where("first").select(F.col("row_key").alias("_key")).distinct()
+    keyed = docs.withColumn("_key", row_key())
+    return keyed.join(stay, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -147,7 +147,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: flo
     drawn = spark.range(shards).mapInPandas(deal, "stream int, turn int, block bigint")
     keys = [c for c in placed.columns if c not in ("offset", "inside", "begin")]
     return (
-        parts.join(drawn, ["stream", "block"], "left")
+        parts.join(drawn.hint("merge"), ["stream", "block"], "left")
         .groupBy(*keys)
         .agg(F.coalesce(F.sum(F.when(F.col("turn").isNotNull(), F.col("high") - F.col("low"))), F.lit(0)).alias("taken"),
              F.sort_array(F.collect_list(F.when(F.col("turn").isNotNull(), F.struct("turn", "low", "high")))).alias("takes"))
@@ -162,15 +162,11 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     Rows equal in doc_id, source and text count as one document as often as they occur. Documents
     without words are in no pass and drop out.
     """
-    key = F.xxhash64("text")
-    mix = mix_sources(docs.select("doc_id", "source", word_count().alias("size"), key.alias("text_key")), **options)
-    takes = mix.where("taken > 0").groupBy("doc_id", "source", "text_key").agg(F.flatten(F.collect_list("takes")).alias("_takes"))
-    takes = takes.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_key").alias("_key"), "_takes")
-    whole = docs.withColumn("_text_key", key)
-    rest = [F.first(c).alias(c) for c in docs.columns if c not in ("doc_id", "source")]
-    whole = whole.groupBy("doc_id", "source", "_text_key").agg(*rest)
-    joined = whole.join(takes, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-                        & (F.col("_text_key") == F.col("_key")))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
+    mix = mix_sources(keyed.select("doc_id", "source", word_count().alias("size"), "_key"), **options)
+    takes = mix.where("taken > 0").groupBy("_key").agg(F.flatten(F.collect_list("takes")).alias("_takes"))
+    whole = keyed.groupBy("_key").agg(*[F.first(c).alias(c) for c in docs.columns])
+    joined = whole.join(takes, "_key")
 
     @F.pandas_udf("array<string>")
     def cut(texts: pd.Series, all_takes: pd.Series) -> pd.Series:

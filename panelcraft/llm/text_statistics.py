@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcraft.llm.samples import held_out, sample_per_class
+
 #: Words per window when looking for repeated passages inside a text.
 WINDOW = 8
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -70,3 +72,15 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
         share("_marks", "n_words").alias("marks_per_word"),
         F.log1p(F.col("n_words")).alias("log_words"),
     )
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """Statistics and ``label`` of at most about ``most`` documents per label value.
+
+    The sample is drawn from the labels outside the held-out fold, so only its few documents are
+    described; a document with several labels has the least. ``docs`` needs doc_id and text.
+    """
+    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).alias(label))
+    chosen = sample_per_class(known.where(~held_out()), label, most)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumnRenamed(label, "_label")), "doc_id")
+    return with_text_statistics(texts).withColumnRenamed("_label", label)
