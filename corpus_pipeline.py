@@ -14,6 +14,7 @@ from panelcraft.llm.quality_rules import judge_documents
 from panelcraft.llm.sequence_packing import pack_documents
 from panelcraft.llm.similarity_join import without_near_copies
 from panelcraft.llm.source_mixing import mixed_texts
+from panelcraft.llm.text_statistics import where_judged
 from panelcraft.operators.store import write_and_read
 from panelcraft.sources.tables import read_table
 
@@ -21,13 +22,15 @@ from panelcraft.sources.tables import read_table
 def rank_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality ranking scores too low."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    return score_documents(rows, read_table(spark, sf_dir, "labels")).where("predicted = 1").select("document.*")
+    scored = score_documents(rows, read_table(spark, sf_dir, "labels"))
+    return where_judged(scored, F.col("predicted") == 1).select("document.*")
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the base limits or the learned rules reject."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    return judge_documents(rows, read_table(spark, sf_dir, "labels")).where("kept").select("document.*")
+    judged = judge_documents(rows, read_table(spark, sf_dir, "labels"))
+    return where_judged(judged, F.col("kept")).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -74,6 +74,15 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
+def where_judged(docs: DataFrame, verdict: Column) -> DataFrame:
+    """Rows of ``docs`` that meet ``verdict``, a condition on columns built from text statistics.
+
+    Spark would copy the whole expression behind each column into the filter, once per use, which
+    multiplies with every step. It moves no filter below a column that depends on the partition.
+    """
+    return docs.withColumn("_part", F.spark_partition_id()).where((F.col("_part") >= 0) & verdict).drop("_part")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """Statistics and ``label`` of at most about ``most`` documents per label value.
 

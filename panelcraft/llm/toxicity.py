@@ -154,7 +154,7 @@ def predict_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
                 hits = table(list(set(split_words(text))))
                 for s in hits[hits > 0]:
                     x[i, sets[s]] += 1
-            p = chain.probabilities(strength(x))
+            p = chain.probabilities(strength(x)).astype(np.float64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(p[:, -1]), pa.array(p[:, -1] >= LIKELY),
                  pa.array([list(zip(chain.categories, row)) for row in p.tolist()], pa.map_(pa.string(), pa.float64()))],
