@@ -39,12 +39,14 @@ def series_coverage(ids: DataFrame, raw: DataFrame, start_year: int = 2014, end_
 
 def agreement_report(a: DataFrame, b: DataFrame, key: list[str], metrics: list[str], tol: float,
                      all_within: bool, min_share: float | None = None,
-                     abs_limit: float | None = None, extra_pass: F.Column | None = None) -> DataFrame:
+                     abs_limit: float | None = None, extra_pass: F.Column | None = None,
+                     total_pairs: bool = False) -> DataFrame:
     """Per metric: pairs, count and share within ``tol``, mean and max absolute difference, pass.
 
     ``a`` and ``b`` are long (key..., metric, value). A metric passes with at least one pair
     and either every pair within tolerance (``all_within``) or a share of at least
-    ``min_share``. A final ``overall`` row passes when every metric does (and ``extra_pass``).
+    ``min_share``. A final ``overall`` row passes when every metric does (and ``extra_pass``);
+    it has the sum of all pairs only with ``total_pairs``.
     """
     spark = a.sparkSession
     j = a.select(*key, "metric", F.col("value").alias("va")).join(
@@ -75,7 +77,7 @@ def agreement_report(a: DataFrame, b: DataFrame, key: list[str], metrics: list[s
         overall_pass = overall_pass & extra_pass
     overall = r.agg(
         F.lit("overall").alias("metric"), F.lit(len(metrics)).alias("ord"),
-        F.sum("pairs").cast("long").alias("pairs"),
+        (F.sum("pairs") if total_pairs else F.lit(None)).cast("long").alias("pairs"),
         F.lit(None).cast("long").alias("within_tol"), F.lit(None).cast("double").alias("share"),
         F.lit(None).cast("double").alias("mean_abs_diff"), F.lit(None).cast("double").alias("max_abs_diff"),
         overall_pass.alias("passed"),

@@ -196,7 +196,8 @@ def iqr_outliers(view: DataFrame, column: str = "price_growth", k: float = 1.5,
     if approx_error is None:
         q1, q3 = exact_quantiles(view, column, [0.25, 0.75])
     else:
-        q1, q3 = view.where(F.col(column).isNotNull()).approxQuantile(column, [0.25, 0.75], approx_error)
+        q1, q3 = view.where(F.col(column).isNotNull()).approxQuantile(
+            column, [0.25, 0.75], approx_error) or (None, None)
     v = F.col(column)
     if q1 is None:
         flag = F.lit(False)

@@ -633,7 +633,7 @@ def reconcile_labor(spark: SparkSession, folder: str, years: tuple[int, int] = (
     miss = audit.missing_series(p.series_ids, p.series).select("missing").first()[0]
     return audit.agreement_report(long(p.labor), long(side_b), ["line_id", "period"], metrics, tol,
                                   all_within=False, min_share=0.85, abs_limit=10.0,
-                                  extra_pass=F.lit(miss == 0))
+                                  total_pairs=True, extra_pass=F.lit(miss == 0))
 
 
 def validate_index_growth(spark: SparkSession, folder: str, start: str = "2019-Q2", end: str = "2025-Q4",
@@ -766,23 +766,32 @@ def spreadsheet_export(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streaming and the whole refresh ---------------------------------------------------
 
 
-def stream_index_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream index responses onto the level store; returns the store after all responses."""
-    root = f"{work_root(spark)}/streams/index_{uuid.uuid4().hex}"
+def stream_index_landing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream index responses onto the level store; returns the store after all responses.
+
+    ``root`` keeps the stream's progress and landed batches: a call with the root of an earlier
+    one reads only the responses that came since. Without it the stream starts afresh.
+    """
+    root = root or fresh_location(spark, "streams/index")
     registry = read_table(spark, folder, "industry_lines")
-    landing.land_index_responses(spark, folder, "index_responses.parquet", registry, root)
+    landing.land_index_responses(spark, folder, "index_responses.parque[t]", registry, root)
     merged = landing.index_store(spark, read_table(spark, folder, "index_history"), root)
-    store.write_table(merged, f"{root}/store")
-    return spark.read.parquet(f"{root}/store")
+    version = f"{root}/store/{uuid.uuid4().hex}"
+    store.write_table(merged, version)
+    return spark.read.parquet(version)
+
 
+def stream_series_landing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream series responses onto the raw series cache; returns the cache after all responses.
 
-def stream_series_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream series responses onto the raw series cache; returns the cache after all responses."""
-    root = f"{work_root(spark)}/streams/series_{uuid.uuid4().hex}"
-    landing.land_series_responses(spark, folder, "series_responses.parquet", root)
+    ``root`` works as in :func:`stream_index_landing`.
+    """
+    root = root or fresh_location(spark, "streams/series")
+    landing.land_series_responses(spark, folder, "series_responses.parque[t]", root)
     merged = landing.series_store(spark, read_table(spark, folder, "series_history"), root)
-    store.write_table(merged, f"{root}/store")
-    return spark.read.parquet(f"{root}/store")
+    version = f"{root}/store/{uuid.uuid4().hex}"
+    store.write_table(merged, version)
+    return spark.read.parquet(version)
 
 
 def refresh_panels(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:

@@ -30,19 +30,24 @@ SKIP_PREFIXES = ["ces codes and sectors", "question:"]
 SKIP_CONTAINS = ["can't split", "cant split"]
 
 
-def docx_paragraphs(content: bytes) -> list[str]:
-    """Texts of the body paragraphs of one .docx, runs joined with nothing between, trimmed."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        root = ElementTree.fromstring(z.read("word/document.xml"))
-    body = root.find(f"{_W}body")
-    if body is None:
-        return []
-    out = []
-    for p in body.findall(f"{_W}p"):
-        text = "".join(t.text or "" for t in p.iter(f"{_W}t")).strip()
-        if text:
-            out.append(text)
-    return out
+def body_blocks(content: bytes) -> Iterator[tuple[str, str]]:
+    """Tag and text of each block that stands directly in the body, as the parser closes it.
+
+    A block's XML is dropped once it is read, so memory follows the longest block.
+    """
+    above, runs = [], []
+    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open("word/document.xml") as xml:
+        for event, node in ElementTree.iterparse(xml, events=("start", "end")):
+            if event == "start":
+                above.append(node.tag)
+                continue
+            above.pop()
+            if node.tag == f"{_W}t":
+                runs.append(node.text or "")
+            elif above[-1:] == [f"{_W}body"]:
+                yield node.tag, "".join(runs).strip()
+                runs.clear()
+                node.clear()
 
 
 def _paragraph_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -50,7 +55,7 @@ def _paragraph_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         rows = []
         for doc_id, path, content in zip(b["doc_id"], b["path"], b["content"]):
             try:
-                paras = docx_paragraphs(bytes(content))
+                paras = [text for tag, text in body_blocks(bytes(content)) if tag == f"{_W}p" and text]
             except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
                 paras = []
             rows.extend((int(doc_id), path, i, t) for i, t in enumerate(paras, start=1))

@@ -26,10 +26,11 @@ from panelcraft.sources.tables import path_exists
 def _run_landing(spark: SparkSession, source_dir: str, pattern: str, schema: StructType, root: str,
                  parse: Callable[[DataFrame], DataFrame], quarantine: Callable[[DataFrame], DataFrame],
                  files_per_trigger: int | None) -> None:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(source_dir)
+    # a pattern in the path, unlike a filter on file names, also finds the part files of a folder
+    stream = reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # A batch re-run after a failure rewrites its own folder; the checkpoint then marks it done.
@@ -47,7 +48,7 @@ def _run_landing(spark: SparkSession, source_dir: str, pattern: str, schema: Str
 
 def land_index_responses(spark: SparkSession, source_dir: str, pattern: str, registry: DataFrame, root: str,
                          files_per_trigger: int | None = None) -> None:
-    """Stream the response files matching ``pattern`` in ``source_dir`` into per-batch level folders."""
+    """Stream the response files, or folders of them, matching ``pattern`` in ``source_dir`` into per-batch level folders."""
     _run_landing(
         spark, source_dir, pattern, INDEX_RESPONSES, root,
         lambda b: responses.load_index_responses(b, registry),
@@ -63,7 +64,7 @@ def index_store(spark: SparkSession, history: DataFrame, root: str) -> DataFrame
 
 def land_series_responses(spark: SparkSession, source_dir: str, pattern: str, root: str,
                           files_per_trigger: int | None = None) -> None:
-    """Stream the response files matching ``pattern`` in ``source_dir`` into per-batch point folders."""
+    """Stream the response files, or folders of them, matching ``pattern`` in ``source_dir`` into per-batch point folders."""
     _run_landing(
         spark, source_dir, pattern, SERIES_RESPONSES, root,
         responses.load_series_responses, responses.series_response_errors, files_per_trigger,

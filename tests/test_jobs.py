@@ -149,6 +149,25 @@ def test_stream_landing_in_batches_and_after_a_restart_equals_the_batch_merge(sp
     assert_same_rows(got, jobs.merge_index_history(spark, small).toPandas())
 
 
+@pytest.mark.parametrize("table, stream, merge", [
+    ("index_responses", jobs.stream_index_landing, jobs.merge_index_history),
+    ("series_responses", jobs.stream_series_landing, jobs.merge_series_history),
+])
+def test_stream_of_a_folder_of_part_files_resumes_and_equals_the_batch_merge(spark, small, tmp_path, table, stream, merge):
+    for name in ("industry_lines", "index_history", "series_history"):
+        os.symlink(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
+    rows, parts = pd.read_parquet(f"{small}/{table}.parquet"), tmp_path / f"{table}.parquet"
+    parts.mkdir()
+    root = str(tmp_path / "progress")
+    rows[::2].to_parquet(parts / "part-0.parquet")
+    stream(spark, str(tmp_path), root)
+    rows[1::2].to_parquet(parts / "part-1.parquet")
+    got = stream(spark, str(tmp_path), root)
+    assert_same_rows(got.toPandas(), merge(spark, small).toPandas())
+    landed = spark.read.parquet(f"{root}/landed")
+    assert landed.select("batch_id").distinct().count() == 2
+
+
 def test_refresh_twice_changes_nothing(spark, small):
     from panelcraft.plans.refresh import refresh
 

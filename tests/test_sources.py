@@ -1,237 +1,103 @@
-"""Wide exports and mapping documents against plain-Python readings of the same files."""
+"""Wide exports and mapping documents: small hand-written files and the rows they hold."""
 
 from __future__ import annotations
 
-import csv
 import io
-import re
 import zipfile
-from xml.dom import minidom
+from xml.sax.saxutils import escape
 
 import pandas as pd
 import pytest
 
 from panelcraft.plans import jobs
-from tests.conftest import assert_same_rows
-
-PLAIN = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
-MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
-
-
-def _clean(name: str) -> str:
-    return re.sub(r"\s+", " ", name.replace(" ", " ")).strip(" ")
-
-
-def _number(cell: str):
-    t = cell.strip().replace(",", "")
-    return float(t) if PLAIN.fullmatch(t) else None
-
-
-def _read_sheet(content: str, blocks: list[str], monthly: bool):
-    """(line_id, period, metric, value, row_no, raw name) of one wide export, read cell by cell."""
-    text = content[1:] if content.startswith("﻿") else content
-    rows = [next(csv.reader([ln])) if ln else [] for ln in re.split(r"\r?\n", text)]
-    r0 = rows[0] if rows else []
-    r1 = rows[1] if len(rows) > 1 else []
-    starts = [i for i, c in enumerate(r0) if c.strip() == "Line"]
-    columns = {}
-    for b, start in enumerate(starts):
-        end = starts[b + 1] if b + 1 < len(starts) else len(r0)
-        metric = blocks[b] if b < len(blocks) else f"block_{b}"
-        year = None
-        for col in range(start, max(end, len(r1)) if b + 1 == len(starts) else end):
-            c0 = r0[col].strip() if col < len(r0) else ""
-            if c0.isdigit() and c0.isascii():
-                year = c0
-            if col < start + 2 or year is None or col >= len(r1):
-                continue
-            c1 = r1[col].strip()
-            if monthly:
-                t = c1.upper().replace("(P)", "").strip()
-                if t[:3] in MONTHS:
-                    columns[col] = (metric, f"{year}-{MONTHS.index(t[:3]) + 1:02d}")
-            elif c1.startswith("Q") and len(c1) > 1 and c1[1].isdigit():
-                columns[col] = (metric, f"{year}-Q{c1[1]}")
-    out = []
-    for no, row in enumerate(rows):
-        if no < 2 or not row:
-            continue
-        first = row[0].strip()
-        name = row[1] if len(row) > 1 else ""
-        if monthly and (first == "Line" or "change in" in _clean(name).lower()):
-            break
-        if not (first.isdigit() and first.isascii()) or _clean(name) == "":
-            continue
-        for col, cell in enumerate(row):
-            if col in columns:
-                v = _number(cell)
-                if v is not None:
-                    out.append((int(first), columns[col][1], columns[col][0], v, no, name))
-    return out
-
-
-def _sheets(folder: str, prefix: str, blocks, monthly):
-    files = pd.read_parquet(f"{folder}/sheet_files.parquet")
-    out = []
-    for path, content in zip(files["path"], files["content"]):
-        if path.startswith(prefix):
-            out += [r + (path,) for r in _read_sheet(content, blocks, monthly)]
-    return out
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_quarterly_sheets(spark, request, which):
-    folder = request.getfixturevalue(which)
-    rows = _sheets(folder, "exports/quarterly/", ["quantity_index", "price_index"], False)
-    expected = pd.DataFrame([(a, b, c, d, p) for a, b, c, d, _, _, p in rows],
-                            columns=["line_id", "period", "metric", "value", "path"])
-    assert_same_rows(jobs.load_quarterly_sheets(spark, folder).toPandas(), expected)
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_monthly_sheets(spark, request, which):
-    folder = request.getfixturevalue(which)
-    rows = _sheets(folder, "exports/monthly/",
-                   ["employment_thousands", "avg_hourly_earnings", "avg_weekly_earnings"], True)
-    expected = pd.DataFrame([(a, b, c, d, p) for a, b, c, d, _, _, p in rows],
-                            columns=["line_id", "period_month", "metric", "value", "path"])
-    assert_same_rows(jobs.load_monthly_sheets(spark, folder).toPandas(), expected)
-
-
-def _dimension_rows(folder: str):
-    files = pd.read_parquet(f"{folder}/sheet_files.parquet").sort_values("path")
-    best = {}
-    for path, content in zip(files["path"], files["content"]):
-        for source, prefix, blocks, monthly in (("BEA", "exports/quarterly/", ["a", "b"], False),
-                                                ("BLS", "exports/monthly/", ["a", "b", "c"], True)):
-            if not path.startswith(prefix):
-                continue
-            text = content[1:] if content.startswith("﻿") else content
-            lines = re.split(r"\r?\n", text)
-            for no, ln in enumerate(lines):
-                row = next(csv.reader([ln])) if ln else []
-                if no < 2 or not row:
-                    continue
-                first, name = row[0].strip(), (row[1] if len(row) > 1 else "")
-                if monthly and (first == "Line" or "change in" in _clean(name).lower()):
-                    break
-                if first.isdigit() and first.isascii() and _clean(name):
-                    indent = len(name) - len(name.lstrip("  "))
-                    best[(source, int(first))] = (_clean(name), indent)
-    return pd.DataFrame(
-        [(s, i, n, d, "government" not in n.lower()) for (s, i), (n, d) in best.items()],
-        columns=["source", "line_id", "industry_name", "indent_level", "is_private"],
-    )
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_industry_dimension(spark, request, which):
-    folder = request.getfixturevalue(which)
-    assert_same_rows(jobs.industry_dimension(spark, folder).toPandas(), _dimension_rows(folder))
-
-
-def test_industries_by_source(spark, small):
-    dim = _dimension_rows(small)
-    reg = pd.read_parquet(f"{small}/industry_lines.parquet").set_index("line_id")
-    rows = []
-    for s, i, n, d, p in dim.itertuples(index=False):
-        if i in reg.index:
-            r = reg.loc[i]
-            rows.append((s, i, r["industry_name"], r["indent_level"], r["is_private"], r["plot_level"]))
-        else:
-            rows.append((s, i, n, d, p, None))
-    expected = pd.DataFrame(rows, columns=["source", "line_id", "industry_name", "indent_level", "is_private",
-                                           "plot_level"])
-    assert_same_rows(jobs.industries_by_source(spark, small).toPandas(), expected)
-
-
-W = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"
-
-
-def _paragraphs(content: bytes) -> list[str]:
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        dom = minidom.parseString(z.read("word/document.xml"))
-    body = dom.getElementsByTagNameNS(W, "body")[0]
-    out = []
-    for p in body.childNodes:
-        if p.nodeType == p.ELEMENT_NODE and p.namespaceURI == W and p.localName == "p":
-            text = "".join(t.firstChild.data if t.firstChild else "" for t in p.getElementsByTagNameNS(W, "t"))
-            if text.strip():
-                out.append(text.strip())
-    return out
-
-
-def _docs(folder: str):
-    d = pd.read_parquet(f"{folder}/mapping_docs.parquet")
-    return [(int(i), p, bytes(c)) for i, p, c in zip(d["doc_id"], d["path"], d["content"])]
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_mapping_paragraphs(spark, request, which):
-    folder = request.getfixturevalue(which)
-    rows = [(i, p, n, t) for i, p, c in _docs(folder) for n, t in enumerate(_paragraphs(c), start=1)]
-    expected = pd.DataFrame(rows, columns=["doc_id", "path", "para_no", "text"])
-    assert_same_rows(jobs.extract_mapping_paragraphs(spark, folder).toPandas(), expected)
-
-
-def _pairs(folder: str) -> dict[tuple[str, str], bool]:
-    pairs: dict[tuple[str, str], bool] = {}
-    for _, _, content in _docs(folder):
-        for text in _paragraphs(content):
-            low = text.strip().lower()
-            if low in ("main industries", "subsectors", "subsectors with multiple ids"):
-                break
-            if low.startswith(("ces codes and sectors", "question:")) or "can't split" in low or "cant split" in low:
-                continue
-            codes = list(re.finditer(r"\b([0-9]{8})(\*?)", text))
-            if not codes:
-                continue
-            label = re.sub(r"[\s\-–—]+$", "", text[:codes[0].start()].strip()).strip()
-            if not label:
-                continue
-            key = re.sub(r"[^a-z0-9]", "", label.lower())
-            for m in codes:
-                pairs[(key, m.group(1))] = pairs.get((key, m.group(1)), False) or m.group(2) == "*"
-    return pairs
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_code_mappings(spark, request, which):
-    folder = request.getfixturevalue(which)
-    expected = pd.DataFrame([(k, c, f) for (k, c), f in _pairs(folder).items()],
-                            columns=["label_key", "code", "flagged"])
-    assert_same_rows(jobs.extract_code_mappings(spark, folder).toPandas(), expected)
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_rebuild_crosswalk(spark, request, which):
-    folder = request.getfixturevalue(which)
-    reg = pd.read_parquet(f"{folder}/industry_lines.parquet")
-    by_key: dict[str, list] = {}
-    for r in reg.itertuples(index=False):
-        if r.industry_name is not None:
-            by_key.setdefault(re.sub(r"[^a-z0-9]", "", r.industry_name.lower()), []).append(r)
-    pairs: dict[tuple[int, str], tuple] = {}
-    for (key, code), flagged in _pairs(folder).items():
-        for r in by_key.get(key, []):
-            old = pairs.get((r.line_id, code))
-            pairs[(r.line_id, code)] = (r, flagged or (old is not None and old[1]))
-    n_codes: dict[int, int] = {}
-    for line, _ in pairs:
-        n_codes[line] = n_codes.get(line, 0) + 1
-    rows = [(line, r.industry_name, code, r.plot_level, "multi" if n_codes[line] > 1 else "direct",
-             "docx_flagged_split" if f else None) for (line, code), (r, f) in pairs.items()]
-    expected = pd.DataFrame(rows, columns=["bea_line_id", "bea_industry_name", "ces_industry_code", "plot_level",
-                                           "aggregation", "notes"])
-    assert_same_rows(jobs.rebuild_crosswalk(spark, folder).toPandas(), expected)
-
-
-def test_unmatched_crosswalk_labels(spark, odd):
-    reg = pd.read_parquet(f"{odd}/industry_lines.parquet")
-    keys = {re.sub(r"[^a-z0-9]", "", n.lower()) for n in reg["industry_name"] if n is not None}
-    codes: dict[str, set] = {}
-    for (key, code), _ in _pairs(odd).items():
-        if key not in keys:
-            codes.setdefault(key, set()).add(code)
-    got = {r["label_key"]: list(r["codes"]) for r in jobs.unmatched_crosswalk_labels(spark, odd).collect()}
-    assert got == {k: sorted(v) for k, v in codes.items()}
+
+QUARTERLY = "\r\n".join([
+    "﻿Line,,2024,,Line,,2024",  # shorter than the row of quarters
+    ",,Q1,Q2,,,Q1,Q2",
+    '1,Farms,"1,000.5",(D),1,Farms,99.5,100',
+    "3,    Federal  government,7,,3,    Federal  government,N/A,8",
+    ",,,",
+    "Source: made up for the test",
+])
+MONTHLY = "\n".join([
+    "Line,,2024,,Line,,2024,,Line,,2024",
+    ",,Jan,FEB (P),,,January,Feb,,,Jan,Feb",
+    "1,Farms,10,11,1,Farms,20,n/a,1,Farms,30,31",
+    "Line,Change in employment,2024",
+    "1,Farms,5,5",
+])
+
+
+def docx(*paragraphs: list[str]) -> bytes:
+    """A document whose paragraphs consist of the given runs."""
+    runs = lambda p: "".join(f"<w:r><w:t>{escape(r)}</w:t></w:r>" for r in p)
+    table = "<w:tbl><w:tr><w:tc><w:p><w:r><w:t>In a table - 77000000</w:t></w:r></w:p></w:tc></w:tr></w:tbl>"
+    body = table + "".join(f"<w:p>{runs(p)}</w:p>" for p in paragraphs)
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("word/document.xml", '<w:document xmlns:w="http://schemas.openxmlformats.org/wordprocessingml/2006/main">'
+                                        f"<w:body>{body}</w:body></w:document>")
+    return out.getvalue()
+
+
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory) -> str:
+    at = tmp_path_factory.mktemp("sources")
+    pd.DataFrame({"path": ["exports/quarterly/a.csv", "exports/monthly/b.csv"], "content": [QUARTERLY, MONTHLY]}).to_parquet(
+        at / "sheet_files.parquet")
+    pd.DataFrame({"line_id": [1, 2], "industry_name": ["Farms", "Mining, oil"], "indent_level": pd.array([4, 8], "int32"),
+                  "is_private": [True, True], "plot_level": ["sector", None]}).to_parquet(at / "industry_lines.parquet")
+    good = docx(["CES codes and sectors"], ["Farms - 111", "00000, 11200000*"], [" "], ["Mining & oil: 21000000"],
+                ["Question: is 99999999 a code?"], ["Farms can't split 88888888"], ["Caves – 98000000"],
+                ["Main industries"], ["Farms - 42000000"])
+    pd.DataFrame({"doc_id": [1, 2], "path": ["a.docx", "broken.docx"], "content": [good, b"no archive"],
+                  "modified_at": pd.Series([pd.Timestamp("2025-01-01")] * 2, dtype="datetime64[us]")}).to_parquet(
+        at / "mapping_docs.parquet")
+    return str(at)
+
+
+def rows(df, *columns: str) -> list[tuple]:
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=str)
+
+
+def test_quarterly_values_past_the_end_of_the_first_header_row(spark, folder):
+    got = rows(jobs.load_quarterly_sheets(spark, folder), "line_id", "period", "metric", "value")
+    assert got == [(1, "2024-Q1", "price_index", 99.5), (1, "2024-Q1", "quantity_index", 1000.5),
+                   (1, "2024-Q2", "price_index", 100.0), (3, "2024-Q1", "quantity_index", 7.0),
+                   (3, "2024-Q2", "price_index", 8.0)]
+
+
+def test_monthly_values_end_before_the_second_table(spark, folder):
+    got = rows(jobs.load_monthly_sheets(spark, folder), "line_id", "period_month", "metric", "value")
+    assert got == [(1, "2024-01", "avg_hourly_earnings", 20.0), (1, "2024-01", "avg_weekly_earnings", 30.0),
+                   (1, "2024-01", "employment_thousands", 10.0), (1, "2024-02", "avg_weekly_earnings", 31.0),
+                   (1, "2024-02", "employment_thousands", 11.0)]
+
+
+def test_industries_of_both_exports(spark, folder):
+    got = rows(jobs.industry_dimension(spark, folder), "source", "line_id", "industry_name", "indent_level", "is_private")
+    assert got == [("BEA", 1, "Farms", 0, True), ("BEA", 3, "Federal government", 4, False), ("BLS", 1, "Farms", 0, True)]
+
+
+def test_registry_values_replace_those_of_the_exports(spark, folder):
+    got = rows(jobs.industries_by_source(spark, folder), "source", "line_id", "indent_level", "plot_level")
+    assert got == [("BEA", 1, 4, "sector"), ("BEA", 3, 4, None), ("BLS", 1, 4, "sector")]
+
+
+def test_paragraphs_join_runs_and_skip_blank_ones(spark, folder):
+    got = rows(jobs.extract_mapping_paragraphs(spark, folder), "para_no", "text")
+    assert got[:3] == [(1, "CES codes and sectors"), (2, "Farms - 11100000, 11200000*"), (3, "Mining & oil: 21000000")]
+    assert len(got) == 8
+
+
+def test_code_mappings(spark, folder):
+    got = rows(jobs.extract_code_mappings(spark, folder), "label_key", "code", "flagged")
+    assert got == [("caves", "98000000", False), ("farms", "11100000", False), ("farms", "11200000", True),
+                   ("miningoil", "21000000", False)]
+
+
+def test_crosswalk_and_its_unmatched_labels(spark, folder):
+    got = rows(jobs.rebuild_crosswalk(spark, folder), "bea_line_id", "ces_industry_code", "plot_level", "aggregation", "notes")
+    assert got == [(1, "11100000", "sector", "multi", None), (1, "11200000", "sector", "multi", "docx_flagged_split"),
+                   (2, "21000000", None, "direct", None)]
+    assert rows(jobs.unmatched_crosswalk_labels(spark, folder), "label_key", "codes") == [("caves", ["98000000"])]
