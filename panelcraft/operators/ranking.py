@@ -10,11 +10,13 @@ order statistic, and only the values inside the bracket are counted and taken ex
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.operators.positions import positions
+from panelcraft.operators.store import write_and_read
 
 INF = float("inf")
 
@@ -129,63 +131,41 @@ def series_peaks(view: DataFrame, column: str = "price_growth", n: int = 2) -> D
     )
 
 
-# Up to this many values an exact percentile is one aggregate (its buffer holds the values);
-# beyond it order statistics are bracketed with a sketch and counted.
-DIRECT_LIMIT = 2_000_000
-
-
-def exact_quantiles(df: DataFrame, col: str, probs: list[float],
-                    direct_limit: int = DIRECT_LIMIT) -> list[float | None]:
+def exact_quantiles(df: DataFrame, col: str, probs: list[float], error: float = 0.001) -> list[float | None]:
     """Exact quantiles with linear interpolation at position p(n - 1) over non-NULL values.
 
-    Up to ``direct_limit`` values, Spark's exact ``percentile`` is used. Beyond it, order
-    statistics are found in three distributed passes: a count, an approximate sketch that
-    brackets each needed rank, and a count below the bracket plus the values inside it
-    (a bounded number), from which the exact neighbours are picked.
+    No task sorts or gathers the column: a sketch with rank error ``error`` brackets every
+    value needed, one pass counts the values below each bracket, and the distinct values inside
+    the brackets, a share of about 4 times ``error`` each, are counted and searched.
     """
-    vals = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
+    v = F.col("v")
+    vals = write_and_read(df.sparkSession, df.select(F.col(col).cast("double").alias("v")).where(v.isNotNull() & ~F.isnan(v)),
+                          "quantile_values")
     n = vals.count()
     if n == 0:
         return [None for _ in probs]
-    if n <= direct_limit:
-        row = vals.agg(F.percentile("v", probs)).first()[0]
-        return [float(x) for x in row]
-    ranks = sorted({r for p in probs for r in (math.floor(p * (n - 1)), min(n - 1, math.floor(p * (n - 1)) + 1))})
-    stats = {r: _order_statistic(vals, n, r) for r in ranks}
+    ranks = sorted({r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
+    margin = 2 * error + 2 / n
+    edges = vals.approxQuantile("v", [min(1.0, max(0.0, r / n + side)) for r in ranks for side in (-margin, margin)], error)
+    low = [-math.inf if r / n <= margin else x for r, x in zip(ranks, edges[::2])]
+    high = [math.inf if r / n + margin >= 1 else x for r, x in zip(ranks, edges[1::2])]
+    below = vals.agg(*[F.count_if(v < x) for x in low]).first()
+    inside = sorted(vals.where(reduce(Column.__or__, [v.between(a, b) for a, b in zip(low, high)])).groupBy("v").count().collect())
+    found = {}
+    for rank, seen, a, b in zip(ranks, below, low, high):
+        for value, count in inside:
+            if a <= value <= b:
+                seen += count
+                if rank < seen:
+                    found[rank] = value
+                    break
     out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo = math.floor(pos)
-        hi = min(n - 1, lo + 1)
-        out.append(stats[lo] + (pos - lo) * (stats[hi] - stats[lo]))
+    for at in (p * (n - 1) for p in probs):
+        lo, hi = math.floor(at), math.ceil(at)
+        out.append(found[lo] if lo == hi else (hi - at) * found[lo] + (at - lo) * found[hi])
     return out
 
 
-def _order_statistic(vals: DataFrame, n: int, rank: int, window: int = 200_000) -> float:
-    """The value at 0-based ``rank`` of the sorted column, without sorting or gathering it."""
-    eps = min(0.01, window / (4.0 * n))
-    p = rank / max(1, n - 1)
-    lo_p, hi_p = max(0.0, p - 2 * eps), min(1.0, p + 2 * eps)
-    lo, hi = vals.approxQuantile("v", [lo_p, hi_p], eps)
-    if lo_p == 0.0:
-        lo = float("-inf")
-    if hi_p == 1.0:
-        hi = float("inf")
-    below = vals.where(F.col("v") < lo).count()
-    # Distinct values with their counts: ties (many exact zeros, say) arrive as one row each,
-    # so what reaches the driver is bounded by the bracket's distinct values, not its rows.
-    inside = (
-        vals.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        .groupBy("v").count().orderBy("v").collect()
-    )
-    seen = below
-    for value, count in inside:
-        seen += count
-        if rank < seen:
-            return float(value)
-    raise RuntimeError("order statistic outside its bracket")
-
-
 def iqr_outliers(view: DataFrame, column: str = "price_growth", k: float = 1.5,
                  approx_error: float | None = None) -> DataFrame:
     """Flags outside the interquartile fences of the whole panel (strict).
@@ -226,19 +206,12 @@ def zscore_outliers(view: DataFrame, column: str = "price_growth", k: float = 1.
 def scatter_distance(points: DataFrame, x: str, y: str) -> DataFrame:
     """Adds ``distance`` from the median point, each axis scaled by its sample sd (0 or undefined -> 1).
 
-    Points with a NULL or non-finite coordinate are dropped first. The count and both
-    deviations come from one aggregate pass; up to ``DIRECT_LIMIT`` points both exact medians
-    come from a second one, and beyond it each median is found by bracketing the order
-    statistic (:func:`exact_quantiles`), so no task gathers all points.
+    Points with a NULL or non-finite coordinate are dropped first. No task
+    gathers all points: see :func:`exact_quantiles` for the medians.
     """
     kept = points.where(finite(x) & finite(y))
-    n, sx, sy = kept.agg(F.count(F.lit(1)), F.stddev_samp(x), F.stddev_samp(y)).first()
-    if n == 0:
-        mx = my = None
-    elif n <= DIRECT_LIMIT:
-        mx, my = kept.agg(F.median(x), F.median(y)).first()
-    else:
-        mx, my = exact_quantiles(kept, x, [0.5])[0], exact_quantiles(kept, y, [0.5])[0]
+    sx, sy = kept.agg(F.stddev_samp(x), F.stddev_samp(y)).first()
+    mx, my = exact_quantiles(kept, x, [0.5])[0], exact_quantiles(kept, y, [0.5])[0]
 
     def scale(s):
         return 1.0 if s is None or s == 0 or math.isnan(s) else float(s)

@@ -82,7 +82,8 @@ def cluster_industries(scaled: DataFrame, seed: int = 42, restarts: int = 10,
     submitted concurrently and Spark runs their jobs side by side. The points are spread over
     one partition per ``points_per_partition`` so a small panel is not split into many tiny
     tasks per iteration while a large one still uses the whole cluster. The lowest training
-    cost wins, ties to the earlier seed. Cluster ids are renumbered 0..k-1 in order of each
+    cost wins, ties to the earlier seed. A fit that still moves after ``max_iter`` steps is
+    repeated with more. Cluster ids are renumbered 0..k-1 in order of each
     cluster's smallest line_id.
     """
     n = scaled.count()
@@ -97,9 +98,13 @@ def cluster_industries(scaled: DataFrame, seed: int = 42, restarts: int = 10,
     vec.count()
 
     def fit(i: int):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features",
-                       predictionCol="raw_cluster").fit(vec)
-        return model.summary.trainingCost, i, model
+        steps = max_iter
+        while True:  # until the centres stand still
+            model = KMeans(k=k, seed=seed + i, maxIter=steps, tol=1e-9, featuresCol="features",
+                           predictionCol="raw_cluster").fit(vec)
+            if model.summary.numIter < steps:
+                return model.summary.trainingCost, i, model
+            steps *= 4
 
     with ThreadPoolExecutor(max_workers=min(restarts, 8)) as pool:
         fits = list(pool.map(fit, range(restarts)))
@@ -126,34 +131,59 @@ _SIL_SCHEMA = StructType([
 ])
 
 
+def _distance_sums(a: np.ndarray, b: np.ndarray, member: np.ndarray) -> np.ndarray:
+    """Per row of ``a`` and cluster (column of ``member``): its summed distances to the rows of ``b``."""
+    step = max(1, 1_000_000 // max(1, len(b)))
+    out = np.zeros((len(a), member.shape[1]))
+    for i in range(0, len(a), step):
+        out[i : i + step] = np.sqrt(((a[i : i + step, None] - b[None]) ** 2).sum(axis=2)) @ member
+    return out
+
+
+def _sum_rows(pid: np.ndarray, a: np.ndarray, b: np.ndarray, clusters: np.ndarray) -> pd.DataFrame:
+    """:func:`_distance_sums` as one row per point and cluster."""
+    names, code = np.unique(clusters, return_inverse=True)
+    member = np.eye(len(names))[code]
+    return pd.DataFrame({
+        "pid": np.repeat(pid, len(names)), "tcluster": np.tile(names, len(pid)),
+        "dsum": _distance_sums(a, b, member).ravel(), "cnt": np.tile(member.sum(axis=0).astype(np.int64), len(pid)),
+    })
+
+
 def _block_distances(src: pd.DataFrame, tgt: pd.DataFrame) -> pd.DataFrame:
-    """Per source point and target cluster: sum of Euclidean distances and count (one block pair)."""
+    """Distance sums of one block of source points to one block of target points."""
     if src.empty or tgt.empty:
-        return pd.DataFrame({"pid": pd.Series([], dtype="int64"), "tcluster": pd.Series([], dtype="str"),
-                             "dsum": pd.Series([], dtype="float64"), "cnt": pd.Series([], dtype="int64")})
-    a = np.stack(src["f"].to_numpy())
-    b = np.stack(tgt["tf"].to_numpy())
-    d = np.sqrt(np.maximum(((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2), 0.0))
-    out = []
-    tcl = tgt["tcl"].to_numpy()
-    for c in np.unique(tcl):
-        m = tcl == c
-        out.append(pd.DataFrame({
-            "pid": src["pid"].to_numpy(), "tcluster": str(c),
-            "dsum": d[:, m].sum(axis=1), "cnt": np.int64(m.sum()),
-        }))
-    return pd.concat(out, ignore_index=True)
+        return pd.DataFrame(columns=_SIL_SCHEMA.names)
+    return _sum_rows(src["pid"].to_numpy(), np.stack(src["f"]), np.stack(tgt["tf"]), tgt["tcl"].to_numpy(str))
+
+
+def _sampled_distances(src: DataFrame, pts: DataFrame, n: int, cap: int) -> DataFrame:
+    """Distance sums of a sample of about ``cap`` points, which every task holds, to all points.
+
+    A task returns one row per sampled point and cluster and reads about as many points, so
+    what is shuffled grows with the points and not with their square.
+    """
+    sample = src.select("pid", "f").toPandas()
+    shared = pts.sparkSession.sparkContext.broadcast((sample["pid"].to_numpy(), np.array(sample["f"].tolist())))
+
+    def add(frames):
+        rows = list(frames)
+        if rows and len(shared.value[0]):
+            part = pd.concat(rows, ignore_index=True)
+            if len(part):
+                yield _sum_rows(*shared.value, np.stack(part["f"]), part["cluster"].to_numpy(str))
+
+    parts = max(1, n // max(cap, 10_000))
+    return pts.repartition(parts, "pid").sortWithinPartitions("pid").select("cluster", "f").mapInPandas(add, _SIL_SCHEMA)
 
 
 def silhouette(points: DataFrame, cluster_col: str, feature_cols: list[str],
-               sample_cap: int | None = None, seed: int = 42, block_size: int = 512) -> DataFrame:
+               sample_cap: int | None = None, seed: int = 42, block_size: int = 4096) -> DataFrame:
     """Mean silhouette (Euclidean) as one row: n_points, n_clusters, silhouette.
 
-    Distances are summed per (point, cluster) block pair by block pair: each point is
-    replicated to every partner block and each cogroup holds two blocks, so pairwise work is
-    spread over tasks and never materialised as rows. With ``sample_cap`` and more points
-    than it, only a seeded hash sample of about ``sample_cap`` points is scored (against all
-    points), which bounds the work at n * sample_cap distances.
+    The exact form sums distances block pair by block pair, so a task holds two blocks and no
+    pair becomes a row. With ``sample_cap`` and more points than it, only a seeded hash sample
+    of about ``sample_cap`` points is scored, against all points.
     """
     spark = points.sparkSession
     pts = points.select(
@@ -171,19 +201,14 @@ def silhouette(points: DataFrame, cluster_col: str, feature_cols: list[str],
     if sample_cap is not None and n > sample_cap:
         frac = sample_cap / n
         src = pts.where((F.pmod(h, F.lit(1_000_000)) / 1_000_000.0) < frac)
-    n_blocks = max(1, math.ceil(n / block_size))
-    blk = F.pmod(h, F.lit(n_blocks))
-    src_rep = src.withColumn("sb", blk).withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    tgt_rep = pts.select(
-        F.col("pid").alias("tpid"), F.col("cluster").alias("tcl"), F.col("f").alias("tf"), blk.alias("tb")
-    ).withColumn("sb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    sums = (
-        src_rep.groupBy("sb", "tb")
-        .cogroup(tgt_rep.groupBy("sb", "tb"))
-        .applyInPandas(_block_distances, _SIL_SCHEMA)
-        .groupBy("pid", "tcluster")
-        .agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
-    )
+        sums = _sampled_distances(src, pts, n, sample_cap)
+    else:
+        n_blocks = max(1, math.ceil(n / block_size))
+        blk, every = F.pmod(h, F.lit(n_blocks)), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+        left = pts.withColumn("sb", blk).withColumn("tb", every)
+        right = pts.select(F.col("cluster").alias("tcl"), F.col("f").alias("tf"), blk.alias("tb")).withColumn("sb", every)
+        sums = left.groupBy("sb", "tb").cogroup(right.groupBy("sb", "tb")).applyInPandas(_block_distances, _SIL_SCHEMA)
+    sums = sums.groupBy("pid", "tcluster").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
     own = src.select("pid", F.col("cluster").alias("own"))
     j = sums.join(own, "pid")
     mean_d = F.col("dsum") / F.col("cnt")
@@ -260,11 +285,17 @@ def stratified_split(labelled: DataFrame, label: str = "growth_regime", test_sha
 
 
 def classify_regimes(scaled: DataFrame, split: DataFrame, trees: int = 200, seed: int = 42):
-    """Random forest of growth regime on the z features; returns (predictions, importances)."""
+    """Random forest of growth regime on the z features; returns (predictions, importances).
+
+    Without training rows there are no predictions and no importances.
+    """
     data = scaled.join(split, KEY)
     vec = VectorAssembler(inputCols=Z_FEATURES, outputCol="features").transform(data)
     train = vec.where(F.col("split") == "train")
     test = vec.where(F.col("split") == "test")
+    if train.isEmpty():
+        none = test.where("false").select(*KEY, F.col("growth_regime").alias("actual"), F.col("growth_regime").alias("predicted"))
+        return none, scaled.sparkSession.createDataFrame([], "feature string, importance double")
     indexer = StringIndexer(inputCol="growth_regime", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     labels = indexer.labels
     rf = RandomForestClassifier(numTrees=trees, seed=seed, maxDepth=8, featuresCol="features",

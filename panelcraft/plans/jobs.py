@@ -21,7 +21,15 @@ from panelcraft.operators.filters import DEFAULT_WINDOW
 from panelcraft.plans.panels import Panels
 from panelcraft.schemas import ENDPOINT_PANEL, INDUSTRIES, MANIFEST
 from panelcraft.sources import mapping_docs, responses, sheets, snapshots
-from panelcraft.sources.tables import fresh_location, read_table, work_root
+from panelcraft.sources.tables import (
+    fresh_location,
+    latest_location,
+    mark_complete,
+    path_exists,
+    read_table,
+    stored_name,
+    work_root,
+)
 from panelcraft.streaming import landing
 
 START, END = DEFAULT_WINDOW
@@ -97,9 +105,10 @@ def rebuild_crosswalk(spark: SparkSession, folder: str, aliases: dict[str, str]
     pairs = extract_code_mappings(spark, folder)
     registry = read_table(spark, folder, "industry_lines")
     xw = dimensions.rebuild_crosswalk(pairs, registry, aliases)
-    root = fresh_location(spark, "crosswalk")
+    root = fresh_location(spark, stored_name("crosswalk", folder))
     store.write_table(xw, f"{root}/line_codes")
     store.write_table(dimensions.unmatched_labels(pairs, registry, aliases), f"{root}/unmatched_labels")
+    mark_complete(spark, root)
     return spark.read.parquet(f"{root}/line_codes")
 
 
@@ -205,9 +214,12 @@ def labor_monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return Panels(spark, folder).rollup
 
 
-def build_labor_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarterly labor panel; writes monthly observations, the panel and the labor dimension."""
-    p = Panels(spark, folder)
+def build_labor_panel(spark: SparkSession, folder: str, rebuilt_crosswalk: bool = False) -> DataFrame:
+    """Quarterly labor panel; writes monthly observations, the panel and the labor dimension.
+
+    ``rebuilt_crosswalk`` takes the codes that :func:`rebuild_crosswalk` last stored.
+    """
+    p = Panels(spark, folder, rebuilt_crosswalk)
     root = fresh_location(spark, "labor")
     monthly = store.write_and_read(spark, p.rollup, "labor_monthly", sort_within=["line_id", "period_month"])
     panel = labor.quarterly_labor_panel(monthly)
@@ -473,8 +485,11 @@ def _profile_model(p: Panels, profile: str):
     return feats, rows, clusters, k
 
 
-def model_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals per profile; the full evaluation report is written per profile beside it."""
+def model_summary(spark: SparkSession, folder: str, silhouette_cap: int | None = None) -> DataFrame:
+    """Totals per profile; the full evaluation report is written per profile beside it.
+
+    The silhouette scores every line; ``silhouette_cap`` scores about that many of them.
+    """
     p = Panels(spark, folder)
 
     def one(profile: str) -> DataFrame:
@@ -491,7 +506,7 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(profile).alias("profile"), F.lit("cluster").alias("kind"),
             F.col("cluster_id").cast("string").alias("label"), F.col("count").alias("n"))
         summary = base.unionByName(regimes).unionByName(cl)
-        _write_model_report(root, feats, rows, summary)
+        _write_model_report(root, feats, rows, summary, silhouette_cap)
         rows.unpersist()
         return spark.read.schema(summary.schema).parquet(f"{root}/summary")
 
@@ -506,22 +521,22 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _write_model_report(root: str, feats: DataFrame, rows: DataFrame, summary: DataFrame) -> None:
+def _write_model_report(root: str, feats: DataFrame, rows: DataFrame, summary: DataFrame,
+                        silhouette_cap: int | None) -> None:
     """One report folder per profile and run: summary, silhouette, forest evaluation, importances."""
     z = segments.standardize_features(feats)
     pts = z.join(rows.select(*segments.KEY, "cluster_id"), segments.KEY)
-    sil = segments.silhouette(pts, "cluster_id", segments.Z_FEATURES, sample_cap=10_000)
+    sil = segments.silhouette(pts, "cluster_id", segments.Z_FEATURES, sample_cap=silhouette_cap)
     store.write_table(summary, f"{root}/summary")
     store.write_table(sil, f"{root}/silhouette")
-    if feats.count() >= 4:
-        split = segments.stratified_split(segments.growth_regime(feats))
-        pred, imp = segments.classify_regimes(z, split)
-        pred = pred.persist()
-        store.write_table(segments.classification_report(pred), f"{root}/classification_report")
-        labels = segments.growth_regime(feats).select("growth_regime")
-        store.write_table(segments.confusion_matrix(pred, labels), f"{root}/confusion_matrix")
-        store.write_table(imp, f"{root}/importances")
-        pred.unpersist()
+    split = segments.stratified_split(segments.growth_regime(feats))
+    pred, imp = segments.classify_regimes(z, split)
+    pred = pred.persist()
+    store.write_table(segments.classification_report(pred), f"{root}/classification_report")
+    labels = segments.growth_regime(feats).select("growth_regime")
+    store.write_table(segments.confusion_matrix(pred, labels), f"{root}/confusion_matrix")
+    store.write_table(imp, f"{root}/importances")
+    pred.unpersist()
 
 
 def industry_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -540,7 +555,7 @@ def industry_labels(spark: SparkSession, folder: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=len(PROFILES)) as pool:
         parts = list(pool.map(one, PROFILES))
     labels = parts[0].unionByName(parts[1])
-    path = fresh_location(spark, "dimensions/industry_labels")
+    path = fresh_location(spark, stored_name("industry_labels", folder))
     store.write_table(labels, path)
     return spark.read.parquet(path)
 
@@ -689,11 +704,6 @@ def _snapshot_datasets(p: Panels, profile: str, start: str, end: str) -> dict[st
     }
 
 
-def snapshot_root(spark: SparkSession) -> str:
-    """A new export version folder; the newest complete export is the current snapshot set."""
-    return fresh_location(spark, "snapshots")
-
-
 def export_panels(spark: SparkSession, p: Panels, root: str, start: str = START, end: str = END,
                   profiles: list[str] | None = None) -> DataFrame:
     """Write every snapshot dataset per profile under ``root`` and return the manifest rows."""
@@ -716,6 +726,7 @@ def export_panels(spark: SparkSession, p: Panels, root: str, start: str = START,
         rows = list(pool.map(write, tasks))
     manifest = spark.createDataFrame(rows, MANIFEST)
     manifest.coalesce(1).write.json(f"{root}/_manifest")
+    mark_complete(spark, root)
     return manifest
 
 
@@ -726,23 +737,31 @@ def _staged(spark: SparkSession, folder: str) -> Panels:
 
 
 def export_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshots per profile and dataset from panels staged once; returns the rows written."""
-    m = export_panels(spark, _staged(spark, folder), snapshot_root(spark))
-    return m.select("profile", "dataset", "rows")
+    """Snapshots per profile and dataset from panels staged once; returns the rows written.
+
+    A complete export replaces the folder's earlier one for :func:`read_snapshot`.
+    """
+    return snapshot_manifest(spark, folder).select("profile", "dataset", "rows")
 
 
 def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return export_panels(spark, _staged(spark, folder), snapshot_root(spark))
+    return export_panels(spark, _staged(spark, folder), fresh_location(spark, stored_name("snapshots", folder)))
 
 
 def read_snapshot(spark: SparkSession, folder: str, profile: str = "excl_trust_funds",
                   dataset: str = "bea_growth_endpoint") -> DataFrame:
-    """Typed read-back of one snapshot dataset after exporting it."""
-    p = Panels(spark, folder)
-    root = fresh_location(spark, "snapshots")
-    df = _snapshot_datasets(p, profile, START, END)[dataset]()
-    snapshots.write_snapshot(df, root, profile, dataset)
-    return snapshots.read_snapshot(spark, root, profile, dataset, ENDPOINT_PANEL if dataset == "bea_growth_endpoint" else df.schema)
+    """One dataset of the folder's newest complete export; the first read of a folder exports it.
+
+    A dataset or profile that the export lacks reads as an empty table.
+    """
+    name = stored_name("snapshots", folder)
+    if latest_location(spark, name) is None:
+        export_snapshots(spark, folder)
+    root = latest_location(spark, name)
+    path = f"{root}/{profile}/{dataset}"
+    known = dataset != "bea_growth_endpoint" and path_exists(spark, path)
+    schema = spark.read.parquet(path).schema if known else ENDPOINT_PANEL
+    return snapshots.read_snapshot(spark, root, profile, dataset, schema)
 
 
 def period_pivot_export(spark: SparkSession, folder: str, value_col: str = "price_growth",
@@ -794,9 +813,14 @@ def stream_series_landing(spark: SparkSession, folder: str, root: str | None = N
     return spark.read.parquet(version)
 
 
-def refresh_panels(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
-    """Whole refresh; see :mod:`panelcraft.plans.refresh`."""
+def refresh_panels(spark: SparkSession, folder: str, start: str = START, end: str = END,
+                   root: str | None = None) -> DataFrame:
+    """Whole refresh; see :mod:`panelcraft.plans.refresh`.
+
+    ``root`` keeps the stages: a call with the root of a stopped one goes on after its last
+    complete stages. Without it every stage runs.
+    """
     from panelcraft.plans.refresh import refresh
 
-    return refresh(spark, folder, fresh_location(spark, "refresh"), start, end)
+    return refresh(spark, folder, root or fresh_location(spark, "refresh"), start, end)
 

@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from panelcraft.operators import filters, growth, labor, segments, store
 from panelcraft.operators.filters import DEFAULT_WINDOW
 from panelcraft.sources import responses
-from panelcraft.sources.tables import read_table, spread_scan
+from panelcraft.sources.tables import latest_location, read_table, spread_scan, stored_name
 
 
 class Panels:
-    """Derived panels of the tables in ``folder``."""
+    """Derived panels of the tables in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``rebuilt_crosswalk`` the labor side uses the newest crosswalk that
+    ``rebuild_crosswalk`` stored for the folder, in place of the hand-kept ``line_codes``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rebuilt_crosswalk: bool = False):
+        self.rebuilt_crosswalk = rebuilt_crosswalk
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._tables: dict[str, DataFrame] = {}
@@ -39,7 +44,12 @@ class Panels:
 
     @property
     def crosswalk(self) -> DataFrame:
-        return self.table("line_codes")
+        if not self.rebuilt_crosswalk:
+            return self.table("line_codes")
+        root = latest_location(self.spark, stored_name("crosswalk", self.folder))
+        if root is None:
+            raise LookupError(f"no rebuilt crosswalk is stored for {self.folder}")
+        return self.spark.read.parquet(f"{root}/line_codes")
 
     # ---- output side -------------------------------------------------------------------
 

@@ -1,14 +1,16 @@
 """The whole refresh: land, merge, derive, label and export in one batch job.
 
 Each stage writes its result to a folder under ``root`` and the next stage reads that
-folder, so lineage is cut at every store (a lost executor recomputes from written files)
-and a rerun after a stop rewrites the same folders with the same rows. Growth is always
+folder, so lineage is cut at every store (a lost executor recomputes from written files).
+A rerun after a stop reads the stages that are complete and writes only the others. Growth is always
 derived from the merged level history, never from the newly landed years alone.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,19 @@ from pyspark.sql import functions as F
 from panelcraft.operators import growth, labor, segments, store
 from panelcraft.plans.panels import Panels
 from panelcraft.sources import responses
+from panelcraft.sources.tables import complete_version, stored_name
 
 
 def _stage(spark: SparkSession, df: DataFrame, path: str, sort_within: list[str] | None = None) -> DataFrame:
-    store.write_table(df, path, sort_within=sort_within)
-    return spark.read.schema(df.schema).parquet(path)
+    """The stage's table under ``path``, written unless an earlier run completed it.
+
+    Each attempt has a folder of its own, so one that was stopped midway is passed over.
+    """
+    done = complete_version(spark, path)
+    if done is None:
+        done = f"{path}/{uuid.uuid4().hex}"
+        store.write_table(df, done, sort_within=sort_within)
+    return spark.read.schema(df.schema).parquet(done)
 
 
 def stage_panels(spark: SparkSession, p: Panels, root: str) -> Panels:
@@ -34,9 +44,8 @@ def stage_panels(spark: SparkSession, p: Panels, root: str) -> Panels:
     """
 
     def quarantine():
-        store.write_table(responses.index_response_errors(p.table("index_responses")), f"{root}/quarantine/index")
-        store.write_table(responses.series_response_errors(p.table("series_responses")),
-                          f"{root}/quarantine/series")
+        _stage(spark, responses.index_response_errors(p.table("index_responses")), f"{root}/quarantine/index")
+        _stage(spark, responses.series_response_errors(p.table("series_responses")), f"{root}/quarantine/series")
 
     def output_side():
         levels = _stage(spark, p.levels, f"{root}/index_levels", ["line_id", "period", "metric"])
@@ -64,7 +73,7 @@ def stage_panels(spark: SparkSession, p: Panels, root: str) -> Panels:
 def refresh(spark: SparkSession, folder: str, root: str, start: str, end: str,
             profiles: tuple[str, ...] = ("full", "excl_trust_funds")) -> DataFrame:
     """Run the refresh into ``root`` and return the manifest of the snapshots it wrote."""
-    from panelcraft.plans.jobs import export_panels
+    from panelcraft.plans.jobs import MANIFEST, export_panels
 
     p = stage_panels(spark, Panels(spark, folder), root)
 
@@ -75,12 +84,15 @@ def refresh(spark: SparkSession, folder: str, root: str, start: str, end: str,
             "growth_regime", "cluster_id", "cluster_label",
         )
 
-    # Profiles are labelled independently; their model fits run side by side.
-    with ThreadPoolExecutor(max_workers=len(profiles)) as pool:
-        parts = list(pool.map(label, profiles))
-    labels = parts[0]
-    for x in parts[1:]:
-        labels = labels.unionByName(x)
-    store.write_table(labels, f"{root}/industry_labels")
-
-    return export_panels(spark, p, f"{root}/snapshots", start, end, list(profiles))
+    if complete_version(spark, f"{root}/industry_labels") is None:
+        # Profiles are labelled independently; their model fits run side by side.
+        with ThreadPoolExecutor(max_workers=len(profiles)) as pool:
+            labels = reduce(DataFrame.unionByName, pool.map(label, profiles))
+        # A new version replaces the folder's label table; only then is the stage complete.
+        labels = store.write_and_read(spark, labels, stored_name("industry_labels", folder))
+        _stage(spark, labels, f"{root}/industry_labels")
+
+    exported = complete_version(spark, f"{root}/snapshots")
+    if exported is not None:
+        return spark.read.schema(MANIFEST).json(f"{exported}/_manifest")
+    return export_panels(spark, p, f"{root}/snapshots/{uuid.uuid4().hex}", start, end, list(profiles))

@@ -72,12 +72,16 @@ def _parsed_index(responses: DataFrame) -> DataFrame:
 
 
 def index_response_errors(responses: DataFrame) -> DataFrame:
-    """Quarantine: responses that are error envelopes, with their error description."""
-    p = _parsed_index(responses)
-    return p.where(F.col("_res.Error").isNotNull()).select(
+    """Quarantine: error envelopes with their error description, and bodies without results.
+
+    The latter, malformed and empty bodies, have the code ``unreadable``.
+    """
+    failed = F.col("_res.Error").isNotNull()
+    p = _parsed_index(responses).where(failed | F.col("_res.Data").isNull())
+    return p.select(
         "response_id", "table_id", "fetched_at",
-        F.col("_res.Error.APIErrorCode").alias("error_code"),
-        F.col("_res.Error.APIErrorDescription").alias("error_description"),
+        F.when(failed, F.col("_res.Error.APIErrorCode")).otherwise("unreadable").alias("error_code"),
+        F.when(failed, F.col("_res.Error.APIErrorDescription")).otherwise("no results in the body").alias("error_description"),
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+import re
 import tempfile
 import uuid
 
@@ -72,28 +72,36 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 
 def latest_location(spark: SparkSession, name: str) -> str | None:
     """The newest complete version folder of a table under the work root, or None."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{work_root(spark)}/{name}")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
+    return complete_version(spark, f"{work_root(spark)}/{name}")
+
+
+def complete_version(spark: SparkSession, base: str) -> str | None:
+    """The last subfolder of ``base`` by name that carries a ``_SUCCESS`` marker, or None."""
+    if not path_exists(spark, base):
         return None
-    versions = sorted(
-        (s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()), reverse=True
-    )
-    for v in versions:
-        done = jvm.org.apache.hadoop.fs.Path(f"{work_root(spark)}/{name}/{v}/_SUCCESS")
-        if fs.exists(done):
-            return f"{work_root(spark)}/{name}/{v}"
-    return None
+    fs, path = _file_system(spark, base)
+    versions = sorted((s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()), reverse=True)
+    return next((f"{base}/{v}" for v in versions if path_exists(spark, f"{base}/{v}/_SUCCESS")), None)
+
+
+def mark_complete(spark: SparkSession, root: str) -> None:
+    """Mark a version folder that holds several tables as complete, after the last is written."""
+    fs, path = _file_system(spark, f"{root}/_SUCCESS")
+    fs.create(path, True).close()
+
+
+def stored_name(name: str, folder: str) -> str:
+    """The name of a stored table derived from the tables in ``folder``, so that versions made
+    from different inputs do not replace each other."""
+    return f"{name}/{re.sub(r'[^A-Za-z0-9.]+', '_', folder.rstrip('/')).strip('_')}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") and os.path.isdir(os.path.dirname(path) or "/")

@@ -212,16 +212,22 @@ def test_code_normalisation(spark):
     assert [r[0] for r in df.select(normalized_code(F.col("c"))).collect()] == ["00001234", "123456789", "00001234"]
 
 
-def test_exact_quantiles_beyond_the_direct_limit_with_heavy_ties(spark):
+def test_exact_quantiles_with_heavy_ties(spark):
     vals = [0.0] * 400 + [float(i) for i in range(1, 301)] + [-5.0, 1000.0]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
-    direct = ranking.exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.75, 0.99])
-    staged = ranking.exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.75, 0.99], direct_limit=10)
     import numpy as np
 
-    expected = list(np.quantile(np.array(vals), [0.1, 0.25, 0.5, 0.75, 0.99]))
-    assert direct == pytest.approx(expected)
-    assert staged == pytest.approx(expected)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    assert ranking.exact_quantiles(df, "x", probs) == pytest.approx(list(np.quantile(vals, probs)))
+    for n in (1, 2, 3, 5):
+        few = df.orderBy("x").limit(n)
+        assert ranking.exact_quantiles(few, "x", probs) == pytest.approx(list(np.quantile(sorted(vals)[:n], probs)))
+    assert ranking.exact_quantiles(df.where("false"), "x", [0.5]) == [None]
+
+
+def test_exact_quantiles_of_many_distinct_values(spark):
+    df = spark.range(30_001).select((F.pmod(F.col("id") * 7919, F.lit(30_001)) / 4).alias("x"))
+    assert ranking.exact_quantiles(df, "x", [0.25, 0.33335, 0.5]) == pytest.approx([1875.0, 2500.125, 3750.0])
 
 
 def test_positions_match_a_full_sort_with_ties_and_groups(spark):
@@ -280,16 +286,13 @@ def test_sampled_silhouette_is_repeatable_and_close_to_exact(spark):
     assert at_cap == pytest.approx(exact)
 
 
-def test_scatter_distance_beyond_the_direct_limit(spark, monkeypatch):
+def test_scatter_distance(spark):
     import numpy as np
 
     pts = spark.createDataFrame([(i, float(i % 7), float((i * 3) % 11)) for i in range(40)],
                                 "line_id bigint, x double, y double")
     direct = {r["line_id"]: r["distance"] for r in ranking.scatter_distance(pts, "x", "y").collect()}
-    monkeypatch.setattr(ranking, "DIRECT_LIMIT", 5)
-    staged = {r["line_id"]: r["distance"] for r in ranking.scatter_distance(pts, "x", "y").collect()}
     xs = np.array([i % 7 for i in range(40)], float)
     ys = np.array([(i * 3) % 11 for i in range(40)], float)
     want = np.sqrt(((xs - np.median(xs)) / xs.std(ddof=1)) ** 2 + ((ys - np.median(ys)) / ys.std(ddof=1)) ** 2)
     assert [direct[i] for i in range(40)] == pytest.approx(list(want))
-    assert [staged[i] for i in range(40)] == pytest.approx(list(want))

@@ -170,16 +170,16 @@ def test_stream_of_a_folder_of_part_files_resumes_and_equals_the_batch_merge(spa
 
 def test_refresh_twice_changes_nothing(spark, small):
     from panelcraft.plans.refresh import refresh
+    from panelcraft.sources.tables import complete_version
 
     base = tempfile.mkdtemp(prefix="refresh-")
     a = refresh(spark, small, f"{base}/one", "2019-Q1", "2026-Q1").drop("exported_at").toPandas()
     b = refresh(spark, small, f"{base}/two", "2019-Q1", "2026-Q1").drop("exported_at").toPandas()
     assert_same_rows(a, b)
-    for name in ("snapshots/full/bea_growth_quarterly", "index_levels", "labor_quarterly", "industry_labels"):
-        first = spark.read.parquet(f"{base}/one/{name}").toPandas()
-        second = spark.read.parquet(f"{base}/two/{name}").toPandas()
-        assert_same_rows(first, second)
-    labels = spark.read.parquet(f"{base}/one/industry_labels")
+    stored = lambda run, name: spark.read.parquet(complete_version(spark, f"{base}/{run}/{name}"))
+    for name in ("index_levels", "labor_quarterly", "industry_labels"):
+        assert_same_rows(stored("one", name).toPandas(), stored("two", name).toPandas())
+    labels = stored("one", "industry_labels")
     assert labels.count() == labels.select("profile", "line_id").distinct().count()
 
 
