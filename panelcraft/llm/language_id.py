@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.samples import held_out, sample_per_class
-from panelcraft.llm.words import WordTable, small_batches, split_words
+from panelcraft.llm.words import WordTable, sized_batches, split_words
 from panelcraft.sources.tables import read_table
 
 #: The answer for texts without a letter.
@@ -171,7 +171,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         table = WordTable(model.emissions, 400_000)
-        for batch in small_batches(batches):
+        for batch in sized_batches(batches, column=1):
             texts = [table(split_words(t)) for t in batch.column(1).to_pylist()]
             order = sorted((i for i, t in enumerate(texts) if len(t)), key=lambda i: -len(texts[i]))
             shares = np.zeros((len(texts), k))

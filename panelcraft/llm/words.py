@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: A word is a run of anything but the ASCII blanks; this is the pattern in a SQL string.
 WORD_SQL = r"[^\\x20\\x09-\\x0D]+"
@@ -72,6 +73,17 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterato
             yield batch.slice(start, rows)
 
 
+def sized_batches(batches: Iterator[pa.RecordBatch], column: int, rows: int = 1024, size: int = 4_000_000
+                  ) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows`` that hold at most ``size`` bytes of the text
+    ``column`` besides their longest text."""
+    for batch in small_batches(batches, rows):
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)) // size
+        cuts = (np.flatnonzero(part[1:] != part[:-1]) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of each run of ``width`` words, given the words' hashes, in text order.
 

@@ -7,10 +7,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from panelcraft.llm import chat_format, language_id, quality_ranking, quality_rules, text_statistics, toxicity
+from panelcraft.llm.words import sized_batches
 
 WORDS = {"one": "bala balo bamir tamir balin samir", "two": "keqo zuqe qeko zequ queko zeqa"}
 ODD = [None, "", " \n\t ", "12 34 !", "x" * 50_000, "a b c d e f g h " * 3, "same\nsame\n\n\nother\nsame", "# $ é ñ <b> #"]
@@ -126,3 +128,13 @@ def test_attachments_become_placeholders(spark):
     assert row["formatted"] == "<turn user>see <image><document></turn>\n"
     assert [tuple(a) for a in row["attachments"]] == [("image", "a.png", 256, 15), ("document", "b.pdf", 1024, 22)]
     assert row["attachment_tokens"] == 1280
+
+
+def test_sized_batches_keep_rows_in_order_and_bound_their_texts():
+    texts = ["a" * n for n in (3, 50, 0, 4, 4, 4, 9)] + [None, "b"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(9)), pa.array(texts, pa.string())], ["i", "text"])
+    parts = list(sized_batches(iter([batch, batch.slice(0, 0)]), column=1, rows=6, size=10))
+    assert [t for p in parts for t in p.column(1).to_pylist()] == texts
+    for part in parts:
+        sizes = [len(t or "") for t in part.column(1).to_pylist()]
+        assert 0 < len(sizes) <= 6 and sum(sizes) - max(sizes) <= 10
