@@ -8,6 +8,7 @@ language is the one with the largest mean probability over its words.
 
 from __future__ import annotations
 
+import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -23,11 +24,17 @@ from panelcraft.sources.tables import read_table
 
 #: The answer for texts without a letter.
 UNDETERMINED = "und"
+MARKS = string.punctuation + string.digits
+
+
+def bare(word: str) -> str:
+    """The word in lower case, without outer punctuation and digits."""
+    return word.lower().strip(MARKS)
 
 
 def features(word: str) -> list[str]:
     """Lexicon, affix and letter n-gram features of a word."""
-    word = word.lower()
+    word = bare(word)
     edged = f"^{word}$"
     found = ["=" + word, *(edged[:n] for n in (2, 3, 4)), *(edged[-n:] for n in (2, 3, 4))]
     return found + [edged[i : i + n] for n in (2, 3) for i in range(1, len(word) - n + 2)]
@@ -170,7 +177,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        table = WordTable(model.emissions, 400_000)
+        stems = WordTable(model.emissions, 400_000)
+        table = WordTable(lambda words: stems(list(map(bare, words))), 400_000)
         for batch in sized_batches(batches, column=1):
             texts = [table(split_words(t)) for t in batch.column(1).to_pylist()]
             order = sorted((i for i, t in enumerate(texts) if len(t)), key=lambda i: -len(texts[i]))
