@@ -18,7 +18,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcraft.llm.components import connected_components
@@ -80,29 +80,42 @@ def extend(path: Column, sketch: Column, branches: float) -> Column:
 def buckets(texts: DataFrame, threshold: float, runs: int, most: int, depth: int) -> DataFrame:
     """Texts that share a path, as bucket and text_key, at most about ``most`` to a bucket.
 
-    Buckets that hold the same texts are kept once. Texts that still share a bucket after
-    ``depth`` tokens are nearly equal; such a bucket is cut into parts that all get one text of it.
+    Buckets to compare that hold the same texts are kept once; large ones are all split, since
+    each split can fail. Texts of a large bucket that meet no other text further on, or that still
+    share a large one after ``depth`` tokens, are cut into parts that all get one text of the bucket.
     """
-    spark, found = texts.sparkSession, None
+    spark, found, large = texts.sparkSession, None, None
+    same = Window.partitionBy("texts", "n")
     starts = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(runs)), lambda r: extend(r, F.col("sketch"), 1 / threshold)))
-    entries = texts.select("text_key", F.explode(starts).alias("path"))
+    entries = texts.select("text_key", F.lit(0).cast("bigint").alias("parent"), F.explode(starts).alias("path"))
     for level in range(1, depth + 1):
-        own = F.xxhash64("path", "text_key")
-        sizes = entries.groupBy("path").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("text_key")).alias("texts"),
-                                            F.min(own).alias("first")).where("n > 1")
-        sizes = sizes.groupBy("texts", "n").agg(F.min(F.struct("path", "first")).alias("p")).select("n", "p.*")
-        shared = write_and_read(spark, entries.join(sizes, "path").withColumn("is_first", own == F.col("first")).drop("first"), "path_buckets")
-        small = shared.where(F.col("n") <= most).select(F.col("path").alias("bucket"), "text_key")
+        sizes = entries.groupBy("path").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("text_key")).alias("texts")).where("n > 1")
+        sizes = sizes.select("path", "n", ((F.col("n") > most) | (F.col("path") == F.min("path").over(same))).alias("kept"))
+        shared = write_and_read(spark, entries.join(sizes, "path"), "path_buckets")
+        small = shared.where(F.col("kept") & (F.col("n") <= most)).select(F.col("path").alias("bucket"), "text_key")
         found = small if found is None else found.unionByName(small)
-        large = shared.where(F.col("n") > most)
+        if large is not None:
+            met = shared.select(F.col("parent").alias("path"), "text_key").distinct()
+            found = found.unionByName(parts(large, large.join(met, ["path", "text_key"], "left_anti"), most))
+        large = shared.where(F.col("n") > most).select("path", "text_key")
         if large.isEmpty():
             return found
         if level < depth:
-            entries = large.join(texts, "text_key").select("text_key", F.explode(extend(F.col("path"), F.col("sketch"), 1 / threshold)).alias("path"))
-    cuts = F.ceil(F.col("n") / most).cast("int")
-    part = F.when(F.col("is_first"), F.sequence(F.lit(0), cuts - 1)).otherwise(F.array(F.pmod(F.xxhash64("text_key"), cuts).cast("int")))
-    cut = large.select("path", "text_key", F.explode(part).alias("part"))
-    return found.unionByName(cut.select(F.xxhash64("path", "part").alias("bucket"), "text_key"))
+            entries = large.join(texts, "text_key").select("text_key", F.col("path").alias("parent"), F.explode(
+                extend(F.col("path"), F.col("sketch"), 1 / threshold)).alias("path"))
+    return found.unionByName(parts(large, large, most))
+
+
+def parts(large: DataFrame, rest: DataFrame, most: int) -> DataFrame:
+    """The texts ``rest`` of the buckets ``large`` (both path and text_key), cut into buckets of
+    about ``most``. Each part also gets the same one text of the whole bucket, which joins parts
+    of nearly equal texts. Other paths of the same texts are cut differently."""
+    own = F.xxhash64("path", "text_key")
+    cuts = rest.groupBy("path").agg(F.ceil(F.count("*") / most).cast("int").alias("cuts"))
+    dealt = rest.join(cuts, "path").select("path", "text_key", F.pmod(own, "cuts").cast("int").alias("part"))
+    first = large.groupBy("path").agg(F.min(F.struct(own.alias("own"), "text_key")).alias("first")).join(cuts, "path").select(
+        "path", "first.text_key", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("part"))
+    return dealt.unionByName(first).select(F.xxhash64("path", "part").alias("bucket"), "text_key").distinct()
 
 
 def shared_tokens(sets: Sequence[np.ndarray], width: int = 4096) -> np.ndarray:

@@ -48,6 +48,14 @@ def test_classes_and_links_equal_a_comparison_of_all_pairs(docs):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_a_large_group_of_one_field_variants_is_one_class(spark):
+    rng = random.Random(1)
+    letter = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+    rows = [(i, " ".join([*letter[:70], f"name1x{i}", *letter[70:]])) for i in range(120)]
+    found = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), most=20)
+    assert {(r["class_id"], r["n_links"]) for r in found.collect()} == {(0, 119)}
+
+
 def test_one_document_of_each_class_stays(docs):
     kept = similarity_join.without_near_copies(docs)
     classes = similarity_join.similar_documents(docs.select("doc_id", "text")).select("class_id").distinct()
