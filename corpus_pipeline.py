@@ -27,9 +27,13 @@ def rank_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the base limits or the learned rules reject."""
+    """Drop documents that the base limits or the learned rules reject.
+
+    The rules are learned from all labelled documents of the folder: few of those to reject are
+    left in ``docs``.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    judged = judge_documents(rows, read_table(spark, sf_dir, "labels"))
+    judged = judge_documents(rows, read_table(spark, sf_dir, "labels"), examples=read_table(spark, sf_dir, "documents"))
     return where_judged(judged, F.col("kept")).select("document.*")
 
 

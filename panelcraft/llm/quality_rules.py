@@ -139,16 +139,17 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, most_labelled: int = 5_000) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, most_labelled: int = 5_000, examples: DataFrame | None = None) -> DataFrame:
     """Text statistics of ``docs`` (doc_id, text and others), base_failed, rule and kept.
 
     Rules are learned from at most about ``most_labelled`` documents per label of ``labels``
     (doc_id, quality: 0 is a document to reject) outside the held-out fold, then applied to every
-    document in one pass without a shuffle. ``rule`` is the first learned rule that rejects the
+    document in one pass without a shuffle. ``examples`` has the labelled documents' texts if
+    ``docs`` lacks some, as after a filter that left few to reject. ``rule`` is the first learned rule that rejects the
     document, or null; ``kept`` is true when neither it nor the base limits reject it. Null texts
     count as empty and fail. Without labels only the base limits apply.
     """
-    sample = labelled_sample(docs, labels, "quality", most_labelled)
+    sample = labelled_sample(docs if examples is None else examples, labels, "quality", most_labelled)
     sample = write_and_read(docs.sparkSession, sample.select(*SHARES, (F.col("quality") == 0).alias("reject")), "labelled_statistics")
     rules = learn_rules(sample, SHARES, "reject")
     judged = with_text_statistics(docs).withColumn("base_failed", base_failed()).withColumn("rule", first_match(rules))

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelcraft.llm import chat_format, language_id, quality_ranking, quality_rules, text_statistics, toxicity
 from panelcraft.llm.words import sized_batches
 
@@ -98,6 +99,16 @@ def test_labelled_junk_is_told_from_clean_texts(spark, judge, verdict):
     assert judge(docs.limit(0), labels).count() == 0
 
 
+def test_rules_are_learned_from_documents_that_an_earlier_stage_dropped(spark, tmp_path):
+    rows = quality_rows(5)
+    texts(spark, [r[:2] for r in rows]).write.parquet(str(tmp_path / "documents.parquet"))
+    texts(spark, [(i, q) for i, _, q in rows], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    missed = [(1000 + i, t) for i, t, q in quality_rows(6) if not q]
+    left = texts(spark, [(i, t) for i, t, q in rows if q] + missed)
+    kept = {r["doc_id"] for r in corpus_pipeline.apply_rules(spark, left, str(tmp_path)).collect()}
+    assert sum(i in kept for i, _ in missed) < 0.1 * len(missed) and sum(i < 1000 for i in kept) > 0.9 * 200
+
+
 def test_toxic_words_are_learned(spark):
     # "vilgro" and "snarbex" are made-up insults of the test
     rng = random.Random(6)
