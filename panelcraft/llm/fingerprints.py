@@ -2,13 +2,15 @@
 
 Every pair of neighbouring words is a term. The bits of its hash vote, with the term's weight,
 for or against each bit of the fingerprint, so texts with most of their terms in common differ in
-few bits. To find all fingerprints within a radius, their bits are cut into two more blocks than
-the radius: near fingerprints then agree on at least two whole blocks, and one table per pair of
-blocks, keyed by those bits, brings them together.
+few bits. To find all fingerprints within a small radius, their bits are cut into two more blocks
+than the radius: near fingerprints then agree on at least two whole blocks, and one table per pair
+of blocks, keyed by those bits, brings them together. Edited copies lie further apart than such
+blocks can tell, so they are counted by comparing each query with all fingerprints.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -21,6 +23,10 @@ from pyspark.sql import functions as F
 from panelcraft.llm.words import WordTable, scramble, shingle_hashes, small_batches, split_words
 
 BITS = 128
+#: Bits in which edited copies differ at most, but for one in a thousand: measured on texts with
+#: single words changed, a passage replaced or the end cut off, and a similarity of their sets of
+#: five-word runs of at least 0.8.
+EDITED_BITS = 32
 
 
 def votes(terms: np.ndarray, chunk: int = 1 << 15) -> np.ndarray:
@@ -92,9 +98,45 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3)
         "query", "found", distance("query", "found").alias("bits")).where(F.col("bits") <= radius)
 
 
-def near_counts(documents: DataFrame, queries: Column, radius: int = 3) -> DataFrame:
+def in_blocks(fingerprints: DataFrame, name: str, rows: int) -> tuple[DataFrame, int]:
+    """``fingerprints`` (fingerprint, n) in blocks of about ``rows``, one row each, and their number."""
+    blocks = max(1, math.ceil(fingerprints.count() / rows))
+    dealt = fingerprints.groupBy(F.pmod(F.xxhash64("fingerprint"), F.lit(blocks)).alias(f"{name}_block"))
+    return dealt.agg(F.collect_list(F.struct("fingerprint", "n")).alias(name)), blocks
+
+
+def near_counts(documents: DataFrame, queries: Column, radius: int = EDITED_BITS) -> DataFrame:
     """For each fingerprint of a document that ``queries`` picks, how many documents lie within
-    ``radius`` bits of it, itself included: fingerprint and near_documents."""
-    sizes = documents.groupBy(F.col("fingerprint").alias("found")).count()
-    found = within_radius(documents.where(queries), documents, radius)
-    return found.join(sizes, "found").groupBy(F.col("query").alias("fingerprint")).agg(F.sum("count").alias("near_documents"))
+    ``radius`` bits of it, itself included: fingerprint and near_documents.
+
+    Blocks of queries meet blocks of fingerprints, and a task returns one row per query that has
+    near ones. The time grows with the number of queries times that of fingerprints.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                (names, left, _), (_, right, n) = (unpacked(batch.column(c)[i].values) for c in ("query", "found"))
+                near = np.zeros(len(left), np.int64)
+                for k in range(0, len(left), 64):
+                    part = left[k : k + 64, None]
+                    bits = np.bitwise_count(part[..., 0] ^ right[:, 0]) + np.bitwise_count(part[..., 1] ^ right[:, 1])
+                    row, column = np.nonzero(bits <= radius)
+                    near[k : k + 64] = np.bincount(row, n[column], len(part))
+                some = np.flatnonzero(near)
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(some)), pa.array(near[some])], ["fingerprint", "near"])
+
+    marked = documents.where("fingerprint is not null")
+    found, n_found = in_blocks(marked.groupBy("fingerprint").agg(F.count("*").alias("n")), "found", 8192)
+    query, n_query = in_blocks(marked.where(queries).groupBy("fingerprint").agg(F.count("*").alias("n")), "query", 2048)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    tiles = found.withColumn("query_block", every(n_query)).join(query.withColumn("found_block", every(n_found)), ["found_block", "query_block"])
+    near = tiles.select("query", "found").mapInArrow(count, "fingerprint string, near bigint")
+    return near.groupBy("fingerprint").agg(F.sum("near").alias("near_documents"))
+
+
+def unpacked(block: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The fingerprints of a block, their bits as two numbers each, and how many documents have them."""
+    names = block.field("fingerprint")
+    bits = np.frombuffer(bytes.fromhex("".join(names.to_pylist())), np.uint64).reshape(-1, 2)
+    return names, bits, block.field("n").to_numpy()

@@ -72,6 +72,19 @@ def test_search_finds_all_fingerprints_in_the_radius(spark):
     assert got == {(f"{a:032x}", f"{b:032x}"): (a ^ b).bit_count() for a in marks for b in marks if (a ^ b).bit_count() <= 3}
 
 
+def test_edited_copies_are_counted(spark):
+    rng, rows = random.Random(3), []
+    for i in range(20):
+        words = [f"w{rng.randrange(5000)}" for _ in range(200)]
+        changed = list(words)
+        for k in rng.sample(range(200), 4):
+            changed[k] = "new"
+        rows += [(4 * i + k, " ".join(w)) for k, w in enumerate([words, words, changed, words[:165]])]
+    made = fingerprints.with_fingerprints(spark.createDataFrame(rows, "doc_id bigint, text string"), {"text": "fingerprint"})
+    near = fingerprints.near_counts(made, F.col("doc_id") % 4 == 0).collect()
+    assert [r["near_documents"] for r in near] == [4] * 20
+
+
 def test_small_edits_change_few_bits(spark):
     words = [f"w{i}" for i in range(300)]
     other = " ".join(f"v{i}" for i in range(300))
