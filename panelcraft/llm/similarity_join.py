@@ -29,8 +29,9 @@ from panelcraft.sources.tables import read_table
 #: Tokens of a text that paths choose from: those with the smallest hashes.
 SKETCH = 64
 #: Sketches of two texts above the threshold have at least this similarity, but for one pair in
-#: a million.
-SKETCH_LIKE = 0.5
+#: a million. Sketches differ most where one text contains the other: each token of the longer
+#: one's is shared with a chance of the similarity.
+SKETCH_LIKE = 0.35
 
 
 class Shingles:

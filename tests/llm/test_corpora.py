@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,15 @@ def test_a_large_group_of_one_field_variants_is_one_class(spark):
     assert {(r["class_id"], r["n_links"]) for r in found.collect()} == {(0, 119)}
 
 
+def test_sketches_of_contained_texts_are_alike():
+    rng = np.random.default_rng(1)
+    for _ in range(3000):
+        whole = np.unique(rng.integers(0, 2**32, 400, np.uint32))
+        part = np.sort(rng.permutation(whole)[: math.ceil(0.8 * len(whole))])
+        sketches = [s[: similarity_join.SKETCH] for s in (whole, part)]
+        assert similarity_join.alike(sketches, similarity_join.SKETCH_LIKE)[0, 1]
+
+
 def test_one_document_of_each_class_stays(docs):
     kept = similarity_join.without_near_copies(docs)
     classes = similarity_join.similar_documents(docs.select("doc_id", "text")).select("class_id").distinct()
