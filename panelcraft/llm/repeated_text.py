@@ -27,14 +27,15 @@ from panelcraft.operators.store import write_and_read
 from panelcraft.sources.tables import read_table
 
 #: Bytes of a passage that counts as repeated, and of the strings that anchors are chosen from.
-PASSAGE, ANCHOR = 100, 16
+PASSAGE, ANCHOR = 100, 48
 #: Windows hashed at a time; their places must fit the low bits of a hash.
 SECTION, PLACE_BITS = 1 << 18, 20
 #: Rows of an array of suffixes: hash of the string, hash of its anchor, document (two rows), first
 #: byte there, and how many windows start from that byte on. Sent with the types below.
 CONTEXT, GRAM, DOC, COPY, START, WINDOWS = range(6)
 SENT = [np.uint64, np.uint32, np.int64, np.int32, np.uint32, np.uint32]
-SUFFIXES = "part int, settled boolean, suffixes binary"
+SUFFIXES = "part int, settled boolean, count int, suffixes binary"
+PACKED = pa.struct([("size", pa.int64()), ("packed", pa.binary())])
 FOUND = "place bigint, copy int, start bigint, windows bigint, open boolean"
 
 BASE = 0x9E3779B97F4A7C15
@@ -168,21 +169,22 @@ def dealt(suffixes: np.ndarray, parts: int) -> pa.RecordBatch:
     """Rows for the shuffle: strings go by their anchor; later copies within the batch are settled
     already and go anywhere, so a very common string is no task's burden."""
     first, again = first_places(suffixes)
-    rows: list[tuple[int, bool, bytes]] = []
+    rows: list[tuple[int, bool, int, bytes]] = []
     for settled, some, key in ((False, first, GRAM), (True, again, START)):
         part = (scramble(some[key].astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
         some = some[:, np.lexsort((some[START], some[DOC], part))]
         cuts = np.cumsum(np.bincount(part, minlength=parts))
         for number, (start, end) in enumerate(zip([0, *cuts], cuts)):
             if end > start:
-                rows.append((number, settled, b"".join(some[row, start:end].astype(kind).tobytes() for row, kind in enumerate(SENT))))
-    kinds = (pa.int32(), pa.bool_(), pa.binary())
-    columns = list(zip(*rows)) or [[], [], []]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "settled", "suffixes"])
+                plain = b"".join(some[row, start:end].astype(kind).tobytes() for row, kind in enumerate(SENT))
+                rows.append((number, settled, end - start, pa.compress(plain, "zstd", asbytes=True)))
+    kinds = (pa.int32(), pa.bool_(), pa.int32(), pa.binary())
+    columns = list(zip(*rows)) or [[]] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "settled", "count", "suffixes"])
 
 
-def received(sent: bytes) -> np.ndarray:
-    count = len(sent) // sum(np.dtype(kind).itemsize for kind in SENT)
+def received(count: int, sent: bytes) -> np.ndarray:
+    sent = pa.decompress(sent, count * sum(np.dtype(kind).itemsize for kind in SENT), "zstd", asbytes=True)
     rows, at = [], 0
     for kind in SENT:
         rows.append(np.frombuffer(sent, kind, count, at).astype(np.uint64 if kind == np.uint64 else np.int64).view(np.int64))
@@ -190,6 +192,24 @@ def received(sent: bytes) -> np.ndarray:
     return np.stack(rows)
 
 
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with each value of its last column, ``text``, as (size, compressed bytes): whole
+    texts are moved twice, and this halves them."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            texts = batch.columns[-1].to_pylist()
+            packed = pa.array([{"size": len(t), "packed": pa.compress(t, "zstd", asbytes=True)} for t in texts], PACKED)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], packed], batch.schema.names)
+
+    schema = docs.withColumn("text", F.struct(F.lit(0).cast("bigint").alias("size"), F.col("text").alias("packed"))).schema
+    return docs.mapInArrow(pack, schema)
+
+
+def unpacked(text: dict) -> bytes:
+    return pa.decompress(text["packed"], text["size"], "zstd", asbytes=True) if text["size"] else b""
+
+
 def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary column, end to end, and where each value starts."""
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
@@ -213,11 +233,11 @@ def found_suffixes(suffixes: DataFrame, parts: int, batch_size: int = 1 << 18) -
 
         waiting: list[np.ndarray] = []
         for batch in small_batches(batches, 16):
-            for settled, sent in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for settled, count, sent in zip(*[c.to_pylist() for c in batch.columns[1:]]):
                 if settled:
-                    yield from report(received(sent), False)
+                    yield from report(received(count, sent), False)
                 else:
-                    waiting.append(received(sent))
+                    waiting.append(received(count, sent))
             if sum(x.shape[1] for x in waiting) >= batch_size:
                 for some in family.add(np.concatenate(waiting, axis=1)):
                     yield from report(some, False)
@@ -227,15 +247,16 @@ def found_suffixes(suffixes: DataFrame, parts: int, batch_size: int = 1 << 18) -
                 yield from report(some, False)
         yield from report(family.sharing_anchors(), True)
 
-    return suffixes.repartition(parts, "part").mapInArrow(scan, FOUND)
+    return suffixes.repartition(max(1, parts // 8), "part").mapInArrow(scan, FOUND)
 
 
-def repeated_spans(docs: DataFrame, bytes_per_task: int = 64_000_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, bytes_per_task: int = 32_000_000) -> DataFrame:
     """(place, copy, spans) of texts with bytes that a repeated passage covers; see
     :func:`remove_repeated`. ``docs`` has place, copy and text as bytes."""
+    per_task = bytes_per_task // 32  # suffixes; about one in 26 bytes is sampled
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, math.ceil(size / bytes_per_task))
+    parts = 8 * max(1, math.ceil(size / bytes_per_task))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 4096):
@@ -244,21 +265,20 @@ def repeated_spans(docs: DataFrame, bytes_per_task: int = 64_000_000) -> DataFra
             if found:
                 suffixes = np.concatenate(found, axis=1)
                 suffixes[COPY], suffixes[DOC] = copy[suffixes[DOC]], place[suffixes[DOC]]
-                yield dealt(suffixes, 8 * parts)
+                yield dealt(suffixes, parts)
 
     def index_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1024):
             found = []
-            data, offsets = texts_of(batch.column(2))
             starts, windows = (batch.column(i).flatten().to_numpy() for i in (3, 4))
             lists = np.cumsum([0, *batch.column(3).value_lengths().to_pylist()])
-            for i, (place, copy) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+            for i, (place, copy, text) in enumerate(zip(*[c.to_pylist() for c in batch.columns[:3]])):
                 own = slice(lists[i], lists[i + 1])
-                for suffixes in every_suffix(data[offsets[i] : offsets[i + 1]], starts[own], windows[own]):
+                for suffixes in every_suffix(np.frombuffer(unpacked(text), np.uint8), starts[own], windows[own]):
                     suffixes[DOC], suffixes[COPY] = place, copy
                     found.append(suffixes)
             if found:
-                yield dealt(np.concatenate(found, axis=1), 8 * parts)
+                yield dealt(np.concatenate(found, axis=1), dense_parts)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -276,8 +296,10 @@ def repeated_spans(docs: DataFrame, bytes_per_task: int = 64_000_000) -> DataFra
         return each.select("place", "copy", F.col("all.start").alias("starts"), F.col("all.windows").alias("windows"))
 
     found = write_and_read(spark, found_suffixes(docs.mapInArrow(sample, SUFFIXES), parts), "repeated_stretches")
-    unsure = docs.join(by_text(found.where("open")), ["place", "copy"])
-    windows = found_suffixes(unsure.select("place", "copy", "text", "starts", "windows").mapInArrow(index_all, SUFFIXES), parts)
+    unsure = found.where("open")
+    dense_parts = 8 * max(1, math.ceil((unsure.agg(F.sum("windows")).first()[0] or 0) / per_task))
+    texts = packed_texts(docs).join(by_text(unsure).hint("merge"), ["place", "copy"])
+    windows = found_suffixes(texts.select("place", "copy", "text", "starts", "windows").mapInArrow(index_all, SUFFIXES), dense_parts)
     everything = found.where("not open").unionByName(windows.where("not open"))
     return by_text(everything).mapInArrow(merge, "place bigint, copy int, spans array<bigint>")
 
@@ -298,21 +320,22 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     plain = docs.select(place, F.hash(text).alias("copy"), text.cast("binary").alias("text"))
     spans = write_and_read(spark, repeated_spans(plain), "repeated_spans")
     others = F.struct(*[c for c in docs.columns if c not in ("text", *made)]).alias("others")
-    joined = docs.select(others, place, F.hash(text).alias("copy"), text.cast("binary").alias("kept")).join(spans, ["place", "copy"], "left")
+    joined = docs.select(others, place, F.hash(text).alias("copy"), text.cast("binary").alias("text"))
+    joined = packed_texts(joined).join(spans.hint("merge"), ["place", "copy"], "left").select("others", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows = []
             for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                text = unpacked(text)
                 edges = [0, *(spans or []), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((kept, len(text), len(text) - len(kept), len(edges) // 2 - 1))
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, k) for c, k in zip(zip(*rows), kinds)]], ["others", *made])
 
-    joined = joined.select("others", "kept", "spans")
     counts = [F.lit(0).cast("bigint").alias(c) for c in made[1:]]
-    return joined.mapInArrow(cut, joined.select("others", "kept", *counts).schema).select("others.*", *made)
+    return joined.mapInArrow(cut, joined.select("others", F.col("text.packed").alias("kept"), *counts).schema).select("others.*", *made)
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
