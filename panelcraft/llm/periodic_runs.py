@@ -173,13 +173,12 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     """``docs`` with ``runs`` (see :func:`periodic_runs`; null if there are none) and ``collapsed``,
     the text without repetitions; columns that already have such a name are replaced.
 
-    The runs are written first: Spark then knows their size, and moves no text while they are small
-    enough to be sent to every executor.
+    Texts meet their runs by sorting both, however few runs there are.
     """
     spark = docs.sparkSession
     runs = write_and_read(spark, periodic_runs(docs), "periodic_runs")
     others = F.struct(*[c for c in docs.columns if c not in ("text", "runs", "collapsed")]).alias("others")
-    joined = docs.select(others, "text", text_digest().alias("digest")).join(runs, "digest", "left").select("others", "text", "runs")
+    joined = docs.select(others, "text", text_digest().alias("digest")).join(runs.hint("merge"), "digest", "left").select("others", "text", "runs")
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
