@@ -34,6 +34,16 @@ def compare_yearly(output_yr: DataFrame, labor_yr: DataFrame) -> DataFrame:
     )
 
 
+def joined_horizon_panel(output: DataFrame, labor: DataFrame) -> DataFrame:
+    """Output and labor growth of the spans that both horizon panels have."""
+    key = ["horizon", "line_id", "period_start", "period_end"]
+    growth = labor.select(*key, "employment_thousands_growth", "avg_hourly_earnings_growth")
+    return output.join(growth, key).select(
+        "horizon", "line_id", "industry_name", "year", "period_start", "period_end", "quantity_growth", "price_growth",
+        "qp_ratio", "qp_sign_case", "employment_thousands_growth", "avg_hourly_earnings_growth",
+    )
+
+
 def comparison_view(registry: DataFrame, view: DataFrame, labor_panel: DataFrame,
                     crosswalk: DataFrame) -> DataFrame:
     """Quarterly comparison of private registry lines that occur in the crosswalk."""

@@ -9,10 +9,11 @@ rows by series and each Python worker fits one short series at a time with NumPy
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -74,8 +75,6 @@ def ar1_forecast(train: DataFrame, futures: DataFrame, min_obs: int = 6) -> Data
     phi = sum y_t y_{t-1} / sum y_{t-1}^2; sigma2 = SSE / (n - 1); the SSE expands into the
     same three sums, so the fit is one aggregate per series.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy("industry_name").orderBy("period")
     t = train.withColumn("ylag", F.lag("value").over(w))
     pair = F.col("ylag").isNotNull()
@@ -271,6 +270,18 @@ def _model_chain(order, seasonal, frequency):
     return chain
 
 
+def first_fit(y: np.ndarray, steps: int, chain) -> tuple[str, np.ndarray, np.ndarray, np.ndarray] | None:
+    """Name, mean and band of the first model of ``chain`` that can be fitted, or None."""
+    for order, seasonal in chain:
+        try:
+            found = fit_sarima(y, steps, order, seasonal)
+        except (ValueError, FloatingPointError, np.linalg.LinAlgError, OverflowError):
+            found = None
+        if found is not None:
+            return f"{order}x{seasonal}", *found
+    return None
+
+
 def sarima_forecast(train: DataFrame, futures: DataFrame, order=(1, 0, 1), seasonal=(0, 0, 0, 0),
                     frequency: str = "annual", min_obs: int = 6, series_per_task: int = 64) -> DataFrame:
     """Seasonal ARIMA mean and 80% band per series and step, trying fallbacks in turn.
@@ -301,18 +312,14 @@ def sarima_forecast(train: DataFrame, futures: DataFrame, order=(1, 0, 1), seaso
         empty = pd.DataFrame({c.name: pd.Series([], dtype="object") for c in _FORECAST_SCHEMA.fields})
         if len(y) < min_obs or n_steps <= 0:
             return empty
-        for o, so in chain:
-            try:
-                res = fit_sarima(y, n_steps, o, so)
-            except (ValueError, FloatingPointError, np.linalg.LinAlgError, OverflowError):
-                res = None
-            if res is not None:
-                mean, lo, hi = res
-                return pd.DataFrame({
-                    "industry_name": name, "step": np.arange(1, n_steps + 1, dtype="int32"),
-                    "forecast": mean, "lower": lo, "upper": hi, "model": f"{o}x{so}",
-                })
-        return empty
+        found = first_fit(y, n_steps, chain)
+        if found is None:
+            return empty
+        model, mean, lo, hi = found
+        return pd.DataFrame({
+            "industry_name": name, "step": np.arange(1, n_steps + 1, dtype="int32"),
+            "forecast": mean, "lower": lo, "upper": hi, "model": model,
+        })
 
     fc = rows.groupBy("industry_name").applyInPandas(fit, _FORECAST_SCHEMA)
     return fc.join(futures, ["industry_name", "step"]).select(
@@ -353,3 +360,82 @@ def shock_scenarios(panel: DataFrame, target: str | None = None, custom_pp: floa
             cond = cond & (F.col("industry_name") == F.lit(target))
         cols["scenario_" + name] = F.when(cond, F.col("forecast") + F.lit(pp / 100.0))
     return panel.withColumns(cols)
+
+
+# ---- forecasts per registry line ---------------------------------------------------------
+
+#: Order and seasonal order of the quarterly models, in the order they are tried.
+QUARTERLY_MODELS = [((1, 0, 1), (0, 0, 0, 0)), ((1, 0, 0), (1, 0, 0, 4))]
+_LINE_FORECASTS = "line_id bigint, place int, forecast double, lower double, upper double"
+
+
+def fit_lines(history: DataFrame, fit: Callable[[pd.DataFrame], list[tuple]], lines_per_task: int = 32) -> DataFrame:
+    """Fits each line's series by itself: ``fit`` gets its rows (line_id, period, value) in order
+    and returns (place, forecast, lower, upper) rows.
+
+    A fit costs far more than moving its few rows, so lines are spread over a fixed number of tasks
+    that the adaptive planner does not join.
+    """
+    tasks = max(1, math.ceil(history.select("line_id").distinct().count() / lines_per_task))
+
+    def one(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("period")
+        found = [(rows["line_id"].iloc[0], *row) for row in fit(rows)]
+        return pd.DataFrame(found, columns=["line_id", "place", "forecast", "lower", "upper"]).astype(
+            {"line_id": "int64", "place": "int32", "forecast": "float64", "lower": "float64", "upper": "float64"})
+
+    return history.select("line_id", "period", "value").repartition(tasks, "line_id").groupBy("line_id").applyInPandas(one, _LINE_FORECASTS)
+
+
+def backtest(history: DataFrame, order=(1, 0, 1), min_obs: int = 6) -> DataFrame:
+    """What the yearly model would have said before each known value of a line.
+
+    ``history`` has line_id, industry_name, period and a non-NULL value. Every value with at least
+    ``min_obs`` earlier ones is forecast from those alone: the training window grows by one value
+    and the model is fitted again. ``naive`` repeats the value just before. Where no model can be
+    fitted the forecast and its band are NULL.
+    """
+    chain = _model_chain(order, (0, 0, 0, 0), "annual")
+
+    def fit(rows: pd.DataFrame) -> list[tuple]:
+        y, found = rows["value"].to_numpy(dtype=float), []
+        for n in range(min_obs, len(y)):
+            fitted = first_fit(y[:n], 1, chain)
+            if fitted is not None:
+                found.append((n, *[float(x[0]) for x in fitted[1:]]))
+        return found
+
+    line = Window.partitionBy("line_id").orderBy("period")
+    placed = history.withColumn("place", F.row_number().over(line) - 1).withColumn("naive", F.lag("value").over(line))
+    return placed.where(F.col("place") >= min_obs).join(fit_lines(history, fit), ["line_id", "place"], "left").select(
+        "line_id", "industry_name", "period", F.col("place").cast("int").alias("n_train"), F.col("value").alias("actual"), "naive",
+        "forecast", "lower", "upper")
+
+
+def quarterly_forecast(history: DataFrame, end: str, through: str, min_obs: int = 6) -> DataFrame:
+    """History and forecast rows of each line for the quarters after ``end`` up to ``through``.
+
+    ``history`` has line_id, industry_name, period and a non-NULL value, up to ``end``. A line whose
+    history stops earlier is forecast from there on. Lines with fewer than ``min_obs`` values, or
+    that no model fits, keep their history only; without a quarter to forecast there are no rows.
+    """
+    ordinal = lambda period: int(period[:4]) * 4 + int(period[6]) - 1
+    first, last = ordinal(end) + 1, ordinal(through)
+
+    def fit(rows: pd.DataFrame) -> list[tuple]:
+        steps = last - ordinal(rows["period"].iloc[-1])
+        fitted = first_fit(rows["value"].to_numpy(dtype=float), steps, QUARTERLY_MODELS) if len(rows) >= min_obs else None
+        if fitted is None:
+            return []
+        return [(last - steps + k + 1, *map(float, values)) for k, values in enumerate(zip(*fitted[1:])) if last - steps + k + 1 >= first]
+
+    none = F.lit(None).cast("double")
+    past = history.select("line_id", "industry_name", "period", F.col("value").alias("actual"), none.alias("forecast"), none.alias("lower"),
+                          none.alias("upper"), F.lit(False).alias("is_forecast"))
+    if last < first:
+        return past.limit(0)
+    names = history.groupBy("line_id").agg(F.max("industry_name").alias("industry_name"))
+    future = fit_lines(history, fit).join(names, "line_id").select(
+        "line_id", "industry_name", quarter_label("place").alias("period"), none.alias("actual"), "forecast", "lower", "upper",
+        F.lit(True).alias("is_forecast"))
+    return past.unionByName(future)

@@ -139,6 +139,31 @@ def quarterly_labor_panel(rollup: DataFrame) -> DataFrame:
     )
 
 
+def labor_horizon_panel(panel: DataFrame, registry: DataFrame, excluded: list[int], start: str, end: str,
+                        latest: str | None, horizon: str) -> DataFrame:
+    """The labor panel over one horizon: quarters, first quarters of consecutive years, or start to end.
+
+    Spans end at ``latest``, the last quarter of the output panel, where that is before ``end``, so
+    that they match the spans of the output side.
+    """
+    spans_end = end if latest is None else min(end, latest)
+    no_year = F.lit(None).cast("int").alias("year")
+    if horizon == "quarterly":
+        rows = panel.where(F.col("period").between(start, end)).select(
+            "line_id", no_year, F.col("period").alias("period_start"), F.col("period").alias("period_end"),
+            "employment_thousands_growth", "avg_hourly_earnings_growth",
+        ).join(registry.select("line_id", "industry_name"), "line_id", "left")
+    elif horizon == "yearly_q1":
+        rows = labor_yearly_growth(panel, registry).where((F.col("period_start") >= start) & (F.col("period_end") <= spans_end))
+    elif horizon == "endpoint":
+        rows = labor_endpoint_growth(panel, registry, start, spans_end).withColumn("year", no_year)
+    else:
+        raise ValueError(f"unknown horizon {horizon!r}")
+    rows = rows.where(~F.col("line_id").isin(*excluded)) if excluded else rows
+    return rows.select(F.lit(horizon).alias("horizon"), "line_id", "industry_name", "year", "period_start", "period_end",
+                       "employment_thousands_growth", "avg_hourly_earnings_growth")
+
+
 def labor_lines(rollup: DataFrame, registry: DataFrame) -> DataFrame:
     """Labor-side industry dimension: registry rows of lines that have labor data."""
     return registry.join(rollup.select("line_id").distinct(), "line_id", "left_semi")

@@ -11,14 +11,19 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
+from functools import reduce
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.operators import audit, compare, dimensions, filters, forecast, growth, labor, ranking, segments, store
+from panelcraft.operators import (
+    audit, compare, dimensions, filters, forecast, growth, hierarchy, labor, ranking, segments, store, timeline,
+)
 from panelcraft.operators.filters import DEFAULT_WINDOW
+from panelcraft.plans.incremental import incremental_refresh
 from panelcraft.plans.panels import Panels
+from panelcraft.plans.views import panel_sql
 from panelcraft.schemas import ENDPOINT_PANEL, INDUSTRIES, MANIFEST
 from panelcraft.sources import mapping_docs, responses, sheets, snapshots
 from panelcraft.sources.tables import (
@@ -36,6 +41,7 @@ START, END = DEFAULT_WINDOW
 TRAIN_END = END
 THROUGH = "2027-Q1"
 PROFILES = ["full", "excl_trust_funds"]
+HORIZONS = ("quarterly", "yearly_q1", "endpoint")
 
 # ---- sources and stores ----------------------------------------------------------------
 
@@ -172,11 +178,17 @@ def yearly_growth(spark: SparkSession, folder: str) -> DataFrame:
 def horizon_panel(spark: SparkSession, folder: str, profile: str = "excl_trust_funds",
                   start: str = START, end: str = END, horizon: str | None = None) -> DataFrame:
     """One horizon, or all three stacked (the key includes the horizon) when none is named."""
+    return _output_horizons(Panels(spark, folder), profile, start, end, horizon)
+
+
+def _output_horizons(p: Panels, profile: str, start: str, end: str, horizon: str | None) -> DataFrame:
+    return reduce(DataFrame.unionByName, [p.horizon(profile, start, end, h) for h in ([horizon] if horizon else HORIZONS)])
+
+
+def sector_breakdown(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
+    """Which industries drive a parent industry's inflation between two quarters."""
     p = Panels(spark, folder)
-    if horizon is not None:
-        return p.horizon(profile, start, end, horizon)
-    parts = [p.horizon(profile, start, end, h) for h in ("quarterly", "yearly_q1", "endpoint")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return hierarchy.sector_breakdown(p.endpoint(start, end), p.registry)
 
 
 def profile_panel(spark: SparkSession, folder: str, profile: str = "excl_trust_funds",
@@ -248,6 +260,37 @@ def labor_yearly_growth(spark: SparkSession, folder: str) -> DataFrame:
     return Panels(spark, folder).labor_yearly
 
 
+def labor_horizon_panel(spark: SparkSession, folder: str, profile: str = "excl_trust_funds",
+                        start: str = START, end: str = END, horizon: str | None = None) -> DataFrame:
+    """The labor side of :func:`horizon_panel`: one horizon, or all three stacked."""
+    return _labor_horizons(Panels(spark, folder), profile, start, end, horizon)
+
+
+def _labor_horizons(p: Panels, profile: str, start: str, end: str, horizon: str | None) -> DataFrame:
+    excluded = filters.profile_line_exclusions(profile)
+    return reduce(DataFrame.unionByName, [labor.labor_horizon_panel(p.labor, p.registry, excluded, start, end, p.latest_period, h)
+                                          for h in ([horizon] if horizon else HORIZONS)])
+
+
+def joined_horizon_panel(spark: SparkSession, folder: str, profile: str = "excl_trust_funds",
+                         start: str = START, end: str = END, horizon: str | None = None) -> DataFrame:
+    """Output growth beside labor growth over the same spans."""
+    p, chosen = Panels(spark, folder), (profile, start, end, horizon)
+    return compare.joined_horizon_panel(_output_horizons(p, *chosen), _labor_horizons(p, *chosen))
+
+
+def common_history_start(spark: SparkSession, folder: str, end: str = END) -> DataFrame:
+    """From which quarter on each industry has unbroken output, employment and wage data."""
+    p = Panels(spark, folder)
+    return timeline.common_history_start(p.levels, p.labor, p.registry, end)
+
+
+def growth_lead_lag(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
+    """Whether wages follow prices and jobs follow output, and after how many quarters."""
+    p = Panels(spark, folder)
+    return timeline.growth_lead_lag(p.view, p.labor, start, end)
+
+
 def wage_vs_employment(spark: SparkSession, folder: str, year: int = 2022) -> DataFrame:
     p = Panels(spark, folder)
     return compare.wage_vs_employment(p.labor, p.registry, year)
@@ -407,7 +450,7 @@ def growth_regime(spark: SparkSession, folder: str, p_min: float = 0.005, q_min:
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.standardize_features(Panels(spark, folder).features())
+    return segments.standardize_features(Panels(spark, folder).stored_features())
 
 
 def cluster_industries(spark: SparkSession, folder: str) -> DataFrame:
@@ -443,7 +486,7 @@ def cluster_legend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    return segments.stratified_split(segments.growth_regime(Panels(spark, folder).features()))
+    return segments.stratified_split(segments.growth_regime(Panels(spark, folder).stored_features()))
 
 
 def _forest(p: Panels, profile: str = "excl_trust_funds"):
@@ -609,6 +652,21 @@ def forecast_panel(spark: SparkSession, folder: str, value_col: str = "price_gro
     return forecast.forecast_panel(train, fc, futures)
 
 
+def forecast_backtest(spark: SparkSession, folder: str, value_col: str = "price_growth") -> DataFrame:
+    """The yearly forecasts tested against every known year with enough history."""
+    yearly = Panels(spark, folder).yearly.select("line_id", "industry_name", F.col("period_end").alias("period"), F.col(value_col).alias("value"))
+    return forecast.backtest(store.write_and_read(spark, yearly.where(F.col("value").isNotNull()), "forecast/yearly_history"))
+
+
+def quarterly_forecast(spark: SparkSession, folder: str, value_col: str = "price_growth",
+                       start: str = START, end: str = END, through: str = THROUGH) -> DataFrame:
+    """Quarterly growth history and forecast of every industry but the trust funds."""
+    view = filters.exclude_lines(Panels(spark, folder).view, filters.profile_line_exclusions("excl_trust_funds"))
+    rows = view.where(F.col("period").between(start, end) & F.col(value_col).isNotNull()).select(
+        "line_id", "industry_name", "period", F.col(value_col).alias("value"))
+    return forecast.quarterly_forecast(store.write_and_read(spark, rows, "forecast/quarterly_history"), end, through)
+
+
 def shock_scenarios(spark: SparkSession, folder: str, target: str | None = None, custom_pp: float = 0.0) -> DataFrame:
     train = training_window(spark, folder)
     fc = forecast.ar1_forecast(train, forecast.future_periods(train, THROUGH))

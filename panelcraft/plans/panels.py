@@ -23,14 +23,16 @@ class Panels:
     """Derived panels of the tables in ``folder``.
 
     With ``rebuilt_crosswalk`` the labor side uses the newest crosswalk that
-    ``rebuild_crosswalk`` stored for the folder, in place of the hand-kept ``line_codes``.
+    ``rebuild_crosswalk`` stored for the folder, in place of the hand-kept ``line_codes``. Tables in
+    ``tables`` are taken as they are and not read from the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rebuilt_crosswalk: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, rebuilt_crosswalk: bool = False,
+                 tables: dict[str, DataFrame] | None = None):
         self.rebuilt_crosswalk = rebuilt_crosswalk
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._tables: dict[str, DataFrame] = {}
+        self._tables = dict(tables or {})
         self._stored: dict[tuple[str, str, str], DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:

@@ -84,6 +84,12 @@ def complete_version(spark: SparkSession, base: str) -> str | None:
     return next((f"{base}/{v}" for v in versions if path_exists(spark, f"{base}/{v}/_SUCCESS")), None)
 
 
+def table_stamp(spark: SparkSession, folder: str, name: str) -> str:
+    """Names, sizes and times of a table's files, which tell whether it was replaced."""
+    fs, path = _file_system(spark, f"{folder.rstrip('/')}/{name}.parquet")
+    return " ".join(sorted(f"{s.getPath()}:{s.getLen()}:{s.getModificationTime()}" for s in fs.listStatus(path)))
+
+
 def mark_complete(spark: SparkSession, root: str) -> None:
     """Mark a version folder that holds several tables as complete, after the last is written."""
     fs, path = _file_system(spark, f"{root}/_SUCCESS")
