@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import random
 from collections import defaultdict
@@ -9,9 +10,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from panelcraft.llm import fingerprints, sequence_packing, similarity_join, source_mixing, token_files
-from panelcraft.llm.tokens import END_ID, default_tokenizer, word_tokenizer
+from panelcraft.llm.tokens import END_ID, WordTokenizer, default_tokenizer
 
 
 def corpus(seed: int = 1) -> list[tuple[int, str | None, str | None]]:
@@ -123,8 +125,22 @@ def test_shares_stop_at_three_times_a_source():
     assert source_mixing.share_out([], []) == []
 
 
+@functools.lru_cache
+def library_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(default_tokenizer())
+
+
 def expected_ids(text: str | None) -> list[int]:
-    return word_tokenizer(default_tokenizer()).ids(text, END_ID).tolist()
+    return [*library_tokenizer().encode(text or "", add_special_tokens=False).ids, END_ID]
+
+
+def test_ids_by_word_equal_those_of_whole_texts(spark, small):
+    """Also for made-up strings of marks, accents and odd letters, and while words are forgotten."""
+    rng, tokenizer = random.Random(1), WordTokenizer(default_tokenizer(), limit=500)
+    letters = "aAbİıßéÉ.,|-'0９ \n\t\u00a0\u0301\u0307#&😀ΣςǅᾈＡ中"
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 25))) for _ in range(5000)]
+    texts += [r["text"] for r in spark.read.parquet(f"{small}/documents.parquet").select("text").collect()]
+    assert all(tokenizer.ids(t).tolist() == expected_ids(t) for t in [*texts, "BİRİNCİ. BİRİNCİ, birinci."])
 
 
 def test_token_files_are_read_back_in_order(spark, docs, tmp_path):
@@ -155,3 +171,12 @@ def test_the_fullest_bin_closes_first():
     bins = sequence_packing.OpenBins(10, 2)
     assert [bins.place(n) for n in (6, 7, 8)] == [(0, 0), (1, 0), (2, 0)]
     assert bins.place(2) == (1, 7)  # bin 2 had the least room and was closed
+
+
+def test_few_open_bins_leave_little_room():
+    rng, bins = random.Random(4), sequence_packing.OpenBins(4096, 64)
+    lengths = [min(4096, int(rng.lognormvariate(6.5, 1)) + 1) for _ in range(20_000)]
+    for length in lengths:
+        bins.place(length)
+        assert bins.count <= 64
+    assert sum(lengths) >= 0.98 * 4096 * bins.made
