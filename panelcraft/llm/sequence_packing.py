@@ -89,11 +89,12 @@ class OpenBins:
         return number, self.capacity - space
 
 
-def pack_pieces(pieces: DataFrame, tasks: int, capacity: int = 4096, open_bins: int = 8192) -> DataFrame:
+def pack_pieces(pieces: DataFrame, tasks: int, capacity: int = 4096, open_bins: int = 256) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there.
 
-    Pieces are dealt to ``tasks`` tasks at random by a hash of their content, then arrive
-    longest first, which best fit packs tightest while all bins of a task stay open.
+    Pieces are dealt to ``tasks`` tasks at random by a hash of their content and arrive in the order
+    of their documents, so a task never holds more than ``open_bins`` unfinished sequences and
+    delivers the others in that order.
     Sequences fill from 0 without gaps; ids are unique over all tasks. Every length must lie
     between 1 and ``capacity``.
     """
@@ -106,12 +107,12 @@ def pack_pieces(pieces: DataFrame, tasks: int, capacity: int = 4096, open_bins:
             yield frame.assign(sequence_id=first + placed[:, 0], offset=placed[:, 1])
 
     dealt = pieces.repartition(tasks, F.xxhash64("doc_id", "piece", "ids_crc32"))
-    ordered = dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids_crc32")
+    ordered = dealt.sortWithinPartitions("doc_id", "piece", "ids_crc32")
     return ordered.mapInPandas(fill, pieces.schema.simpleString()[7:-1] + ", sequence_id bigint, offset bigint")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 4096,
-                   open_bins: int = 8192, docs_per_task: int = 20_000) -> DataFrame:
+                   open_bins: int = 256, docs_per_task: int = 20_000) -> DataFrame:
     """Tokenize and pack ``docs`` (doc_id, text; other columns are ignored).
 
     One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset. An empty
