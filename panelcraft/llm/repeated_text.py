@@ -87,7 +87,7 @@ def sampled_suffixes(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarr
         whole = first + start + PASSAGE <= offsets[text + 1]
         start, end, text = start[whole], end[whole], text[whole]
         context = hashes.between(start, end + (PASSAGE - 1))
-        yield np.stack([context.view(np.int64), (least[start] >> np.uint64(32)).view(np.int64), text, np.zeros_like(text),
+        yield np.stack([context.view(np.int64), scramble(least[start] >> np.uint64(PLACE_BITS)).view(np.int64), text, np.zeros_like(text),
                         first + start - offsets[text], end - start])
 
 
@@ -100,7 +100,7 @@ def every_suffix(data: np.ndarray, start: np.ndarray, windows: np.ndarray) -> It
         if len(inside):
             hashes = StringHashes(data[first : first + SECTION + PASSAGE - 1])
             context = hashes.between(inside, inside + PASSAGE)
-            gram = scramble(hashes.between(inside, inside + PASSAGE // 2)) >> np.uint64(32)
+            gram = hashes.between(inside, inside + PASSAGE // 2)
             zero = np.zeros_like(inside)
             yield np.stack([context.view(np.int64), gram.view(np.int64), zero, zero, first + inside, zero + 1])
 
@@ -167,12 +167,14 @@ class IndexFamily:
 
 def dealt(suffixes: np.ndarray, parts: int) -> pa.RecordBatch:
     """Rows for the shuffle: strings go by their anchor; later copies within the batch are settled
-    already and go anywhere, so a very common string is no task's burden."""
+    already and go anywhere, so a very common string is no task's burden. The task stands for half of
+    the anchor's hash and only the other half is sent."""
     first, again = first_places(suffixes)
     rows: list[tuple[int, bool, int, bytes]] = []
     for settled, some, key in ((False, first, GRAM), (True, again, START)):
-        part = (scramble(some[key].astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        part = (some[key] & 0xFFFFFFFF) % parts
         some = some[:, np.lexsort((some[START], some[DOC], part))]
+        some[GRAM] = some[GRAM] >> 32 & 0xFFFFFFFF
         cuts = np.cumsum(np.bincount(part, minlength=parts))
         for number, (start, end) in enumerate(zip([0, *cuts], cuts)):
             if end > start:
