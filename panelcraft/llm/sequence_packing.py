@@ -19,14 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm.tokens import END_ID, default_tokenizer, word_tokenizer
+from panelcraft.llm.tokens import END_ID, KNOWN_WORDS, default_tokenizer, word_tokenizer
 from panelcraft.llm.words import small_batches
 from panelcraft.sources.tables import read_table
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = END_ID) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = END_ID,
+                 known_words: int = KNOWN_WORDS) -> DataFrame:
     """Cut each document's ids (with the end id) into pieces of at most ``capacity``.
 
     Only documents longer than ``capacity`` are cut; just the last piece may be shorter.
@@ -34,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_file)
+        tokenizer = word_tokenizer(tokenizer_file, known_words)
         for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -112,14 +113,15 @@ def pack_pieces(pieces: DataFrame, tasks: int, capacity: int = 4096, open_bins:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 4096,
-                   open_bins: int = 256, docs_per_task: int = 20_000) -> DataFrame:
+                   open_bins: int = 256, docs_per_task: int = 20_000, known_words: int = KNOWN_WORDS) -> DataFrame:
     """Tokenize and pack ``docs`` (doc_id, text; other columns are ignored).
 
+    ``known_words`` bounds the memory of a task's tokenizer; fewer words take more time.
     One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset. An empty
     table gives no rows.
     """
     tasks = max(1, math.ceil(docs.count() / docs_per_task))
-    pieces = token_pieces(docs, tokenizer_file or default_tokenizer(), capacity)
+    pieces = token_pieces(docs, tokenizer_file or default_tokenizer(), capacity, known_words=known_words)
     return pack_pieces(pieces, tasks, capacity, open_bins)
 
 

@@ -12,6 +12,8 @@ from panelcraft.llm.words import WordCodes
 
 #: Closes every document in token streams.
 END_ID = 1
+#: Distinct words whose ids a task remembers; a million take about 0.3 GB.
+KNOWN_WORDS = 1_000_000
 #: Keeps words apart that are encoded as one text.
 SEPARATOR = "|"
 
@@ -31,7 +33,7 @@ class WordTokenizer:
     known, only those that several texts used since the last time are kept.
     """
 
-    def __init__(self, path: str, limit: int = 600_000) -> None:
+    def __init__(self, path: str, limit: int = KNOWN_WORDS) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
@@ -135,7 +137,7 @@ def spread(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, known_words: int = KNOWN_WORDS) -> WordTokenizer:
     """The tokenizer of a file, kept between the tasks of one Python worker with its seen words."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTokenizer(path)
+    return WordTokenizer(path, known_words)
