@@ -48,8 +48,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the tokens of all texts into sequences."""
-    return pack_documents(docs)
+    """Pack the tokens of all texts into sequences.
+
+    Executors that ran the earlier stages have little memory left, so tokenizers remember fewer words.
+    """
+    return pack_documents(docs, known_words=400_000)
 
 
 STAGES = [
