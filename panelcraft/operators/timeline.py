@@ -82,3 +82,22 @@ def growth_lead_lag(view: DataFrame, labor_panel: DataFrame, start: str, end: st
     return output.join(labor, ["line_id", "pair", "quarter"]).groupBy("line_id", "pair", "lag").agg(
         F.max("industry_name").alias("industry_name"), F.count("*").cast("int").alias("n_quarters"),
         correlation("growth", "followed").alias("correlation"))
+
+
+def inflation_episodes(view: DataFrame, labor_panel: DataFrame, threshold: float, start: str, end: str) -> DataFrame:
+    """Each line's longest runs of consecutive quarters with price growth above ``threshold``.
+
+    Within a run, a quarter's number less its place among the rising quarters is the same, which
+    groups the quarters. A change compounds the growth of all quarters of the run, and is NULL if any
+    of them is unknown.
+    """
+    rising = view.where(F.col("period").between(start, end) & (F.col("price_growth") > threshold))
+    place = F.row_number().over(Window.partitionBy("line_id").orderBy("period"))
+    rising = rising.withColumn("run", quarter_ordinal("period") - place)
+    labor = labor_panel.select("line_id", "period", "employment_thousands_growth", "avg_hourly_earnings_growth")
+    change = lambda c: F.when(F.count(c) == F.count("*"), F.product(1 + F.col(c)) - 1)
+    return rising.join(labor, ["line_id", "period"], "left").groupBy("line_id", "run").agg(
+        F.max("industry_name").alias("industry_name"), F.min("period").alias("first_period"), F.max("period").alias("last_period"),
+        F.count("*").cast("int").alias("n_quarters"), change("price_growth").alias("price_change"),
+        change("quantity_growth").alias("quantity_change"), change("employment_thousands_growth").alias("employment_change"),
+        change("avg_hourly_earnings_growth").alias("wage_change")).drop("run")

@@ -285,6 +285,12 @@ def common_history_start(spark: SparkSession, folder: str, end: str = END) -> Da
     return timeline.common_history_start(p.levels, p.labor, p.registry, end)
 
 
+def inflation_episodes(spark: SparkSession, folder: str, threshold: float = 0.005, start: str = START, end: str = END) -> DataFrame:
+    """Each industry's stretches of rising prices, and whether output, jobs and wages rose with them."""
+    p = Panels(spark, folder)
+    return timeline.inflation_episodes(p.view, p.labor, threshold, start, end)
+
+
 def growth_lead_lag(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
     """Whether wages follow prices and jobs follow output, and after how many quarters."""
     p = Panels(spark, folder)
