@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcraft.functions import quarter_label, quarter_ordinal
+from panelcraft.functions import quarter_label, quarter_ordinal, safe_ratio
 
 #: Pairs of an output growth and the labor growth that may follow it.
 FOLLOWING = {
@@ -101,3 +101,24 @@ def inflation_episodes(view: DataFrame, labor_panel: DataFrame, threshold: float
         F.count("*").cast("int").alias("n_quarters"), change("price_growth").alias("price_change"),
         change("quantity_growth").alias("quantity_change"), change("employment_thousands_growth").alias("employment_change"),
         change("avg_hourly_earnings_growth").alias("wage_change")).drop("run")
+
+
+def productivity_panel(levels: DataFrame, labor_panel: DataFrame, registry: DataFrame, base: str) -> DataFrame:
+    """Output per worker, real pay and labor cost of each line and quarter, 100 in the ``base`` quarter.
+
+    Every level is taken relative to the line's own level in ``base``; a figure is NULL where a level
+    it needs is unknown in either quarter, or would be a divisor of 0.
+    """
+    of = lambda metric: F.max(F.when(F.col("metric") == metric, F.col("value")))
+    output = levels.where(F.col("metric").isin("quantity_index", "price_index")).groupBy("line_id", "period").agg(
+        of("quantity_index").alias("q"), of("price_index").alias("p"))
+    both = output.join(labor_panel.select("line_id", "period", F.col("employment_thousands").alias("e"), F.col("avg_hourly_earnings").alias("h"),
+                                          F.col("avg_weekly_earnings").alias("w")), ["line_id", "period"])
+    first = both.where(F.col("period") == base).select("line_id", *[F.col(c).alias(f"{c}0") for c in "qpehw"])
+    r = both.join(first, "line_id", "left").join(registry.select("line_id", "industry_name"), "line_id", "left").select(
+        "line_id", "period", "industry_name", *[safe_ratio(c, f"{c}0").alias(c) for c in "qpehw"])
+    cost = F.col("e") * F.col("w")
+    return r.select(
+        "line_id", "period", "industry_name",
+        (100 * safe_ratio("q", "e")).alias("output_per_worker"), (100 * safe_ratio("h", "p")).alias("real_hourly_pay"),
+        (100 * safe_ratio(cost, "q")).alias("unit_labor_cost"), (100 * safe_ratio(F.col("p") * F.col("q"), cost)).alias("price_to_labor_cost"))

@@ -291,6 +291,12 @@ def inflation_episodes(spark: SparkSession, folder: str, threshold: float = 0.00
     return timeline.inflation_episodes(p.view, p.labor, threshold, start, end)
 
 
+def productivity_panel(spark: SparkSession, folder: str, base: str = START) -> DataFrame:
+    """Output per worker, real pay and labor cost, to see whether wages or margins drive prices."""
+    p = Panels(spark, folder)
+    return timeline.productivity_panel(p.levels, p.labor, p.registry, base)
+
+
 def growth_lead_lag(spark: SparkSession, folder: str, start: str = START, end: str = END) -> DataFrame:
     """Whether wages follow prices and jobs follow output, and after how many quarters."""
     p = Panels(spark, folder)
