@@ -117,7 +117,55 @@ def test_mix_meets_its_targets_and_repeats_itself(spark, docs):
     for r in first:
         taken[r["source"]] += r["taken"]
         target[r["source"]] = r["target"]
-    assert all(abs(taken[s] - target[s]) <= 0.05 * target[s] + 32 for s in target)
+    assert all(abs(taken[s] - target[s]) <= 0.5 for s in target)
+
+
+def test_small_sources_meet_their_targets_and_a_seed_only_moves_shards(spark):
+    sized = spark.createDataFrame([(1, "a", 100), (2, "b", 50), (3, "c", 30), (4, "c", 10), (5, "d", 1300), (6, None, 0)],
+                                  "doc_id bigint, source string, size bigint")
+    def mix(seed):
+        return source_mixing.mix_sources(sized, slots_per_shard=2, seed=seed).orderBy("doc_id").collect()
+    by_source = lambda rows, column: [sum(r[column] for r in rows if r["source"] == s) for s in "abcd"]
+    first, second = mix(1), mix(2)
+    targets = source_mixing.share_out([100, 50, 40, 1300, 0], [1, 2, 3, 1, 2])
+    assert by_source(first, "taken") == by_source(second, "taken") == [round(t) for t in targets[:4]]
+    shards = lambda rows: [[t["shard"] for t in r["takes"]] for r in rows]
+    assert shards(first) != shards(second) and first[5]["taken"] == 0
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 64, 1000])
+def test_permutations_can_be_taken_back(n):
+    mixed = source_mixing.permuted(np.arange(n), n, 9)
+    assert sorted(mixed) == list(range(n))
+    assert source_mixing.permuted(mixed, n, 9, back=True).tolist() == list(range(n))
+
+
+def test_shards_use_every_slot_once():
+    slots, shards = [700, 0, 5, 2500], 1300
+    place = np.zeros(4, np.int64)
+    for shard in range(shards):
+        here, before = source_mixing.shard_draw(slots, shards, shard, 3)
+        assert (before == place).all() and (here >= 0).all()
+        place += here
+    assert place.tolist() == slots
+
+
+def test_mixed_texts_hold_the_words_of_the_mix(spark, docs):
+    """Column names that the mixing itself might use come back as they were."""
+    named = docs.withColumn("key", F.col("doc_id") + 1).withColumn("takes", F.lit("t")).withColumn("n_chars", F.length("text"))
+    out = source_mixing.mixed_texts(named, block_words=16, slots_per_shard=8)
+    assert out.columns == named.columns
+    rows, texts = out.collect(), {i: t for i, t, _ in corpus()}
+    taken = source_mixing.mix_sources(
+        docs.select("doc_id", "source", source_mixing.word_count().alias("size")), block_words=16, slots_per_shard=8)
+    want = {r["source"]: r["n"] for r in taken.groupBy("source").agg(F.sum("taken").alias("n")).collect()}
+    got = defaultdict(int)
+    for r in rows:
+        assert r["key"] == r["doc_id"] + 1 and r["takes"] == "t" and r["n_chars"] == len(r["text"])
+        assert r["text"] == texts[r["doc_id"]] or set(r["text"].split()) <= set(texts[r["doc_id"]].split())
+        got[r["source"]] += len(r["text"].split())
+    assert got == {s: n for s, n in want.items() if n}
+    assert source_mixing.mixed_texts(named.limit(0)).count() == 0
 
 
 def test_shares_stop_at_three_times_a_source():
