@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.tokens import END_ID, KNOWN_WORDS, default_tokenizer, word_tokenizer
-from panelcraft.llm.words import small_batches
+from panelcraft.llm.words import sized_batches
 from panelcraft.sources.tables import read_table
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -36,10 +36,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_file, known_words)
-        for batch in small_batches(batches):
+        for batch in sized_batches(batches, 1, 256):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = tokenizer.ids(text, end_id)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.ids(batch.column(1).to_pylist(), end_id)):
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     rows.append((doc_id, piece, start, len(part), zlib.crc32(part.astype("<u4"))))

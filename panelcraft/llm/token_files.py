@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcraft.llm.tokens import END_ID, default_tokenizer, word_tokenizer
-from panelcraft.llm.words import small_batches
+from panelcraft.llm.words import sized_batches
 from panelcraft.operators.store import write_and_read
 from panelcraft.sources.tables import fresh_location, read_table
 
@@ -112,9 +112,9 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, length: i
         writer = None
         with system.open_output_stream(own) as sink:
             writer = SequenceWriter(sink, length, bits)
-            for batch in small_batches(batches):
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    writer.add(doc_id, tokenizer.ids(text, end_id))
+            for batch in sized_batches(batches, 1, 256):
+                for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.ids(batch.column(1).to_pylist(), end_id)):
+                    writer.add(doc_id, ids)
             writer.close()
         if not writer.n_docs:
             system.delete_file(own)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 from array import array
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -94,12 +95,15 @@ class WordTokenizer:
         fresh, codes = self.codes.fresh, self.codes
         first, letters, plain, derived = len(codes) - len(fresh), [], [], []
         for at, word in enumerate(fresh):  # stems that are new join the end of the list
+            if word.islower() and word.isalpha() and word.isascii():
+                letters.append(at)
+                continue
             marked = len(word) > 1 and word[-1] in ".," and word[-2].lower()[-1].isalpha()
             stem = word[:-1] if marked else word
             ascii = stem.isascii()
             stem = stem.lower() if ascii else stem
             if stem == word:
-                (letters if ascii and stem.isalpha() else plain).append(at)
+                plain.append(at)
             else:
                 derived.append((at, codes[stem] - first, codes[word[-1]] - first if marked else None))
         for tokenizer, some in ((self.letters, letters), (self.tokenizer, plain)):
@@ -114,20 +118,25 @@ class WordTokenizer:
             self.start[first + at], self.length[first + at] = start, size
         codes.fresh = []
 
-    def ids(self, text: str | None, end_id: int | None = END_ID) -> np.ndarray:
-        """The ids of ``text`` (null: empty) as 32-bit integers, then ``end_id`` unless None."""
+    def ids(self, texts: Sequence[str | None], end_id: int | None = END_ID) -> Iterator[np.ndarray]:
+        """The ids of each text (null: empty) as 32-bit integers, then ``end_id`` unless None.
+
+        The new words of all ``texts`` are learnt together, which is faster than text by text.
+        """
         if len(self.codes) > self.limit:
             self._forget()
-        codes = self.codes.encode((text or "").replace("\n", " ").split(" "))
+        coded = [self.codes.encode((text or "").replace("\n", " ").split(" ")) for text in texts]
         if self.codes.fresh:
             self._learn()
-        self.used[codes] += 1
-        places = spread(self.start[codes], self.length[codes])
-        out = np.empty(len(places) + (end_id is not None), np.uint32)
-        out[: len(places)] = np.frombuffer(self.pieces, np.uint32)[places]
-        if end_id is not None:
-            out[-1] = end_id
-        return out
+        pieces = np.frombuffer(self.pieces, np.uint32)
+        for codes in coded:
+            self.used[codes] += 1
+            places = spread(self.start[codes], self.length[codes])
+            out = np.empty(len(places) + (end_id is not None), np.uint32)
+            out[: len(places)] = pieces[places]
+            if end_id is not None:
+                out[-1] = end_id
+            yield out
 
 
 def spread(start: np.ndarray, length: np.ndarray) -> np.ndarray:

@@ -188,7 +188,10 @@ def test_ids_by_word_equal_those_of_whole_texts(spark, small):
     letters = "aAbİıßéÉ.,|-'0９ \n\t\u00a0\u0301\u0307#&😀ΣςǅᾈＡ中"
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 25))) for _ in range(5000)]
     texts += [r["text"] for r in spark.read.parquet(f"{small}/documents.parquet").select("text").collect()]
-    assert all(tokenizer.ids(t).tolist() == expected_ids(t) for t in [*texts, "BİRİNCİ. BİRİNCİ, birinci."])
+    texts.append("BİRİNCİ. BİRİNCİ, birinci.")
+    for i in range(0, len(texts), 40):
+        part = texts[i : i + 40]
+        assert [ids.tolist() for ids in tokenizer.ids(part)] == [expected_ids(t) for t in part]
 
 
 def test_token_files_are_read_back_in_order(spark, docs, tmp_path):
