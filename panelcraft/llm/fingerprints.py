@@ -105,12 +105,13 @@ def in_blocks(fingerprints: DataFrame, name: str, rows: int) -> tuple[DataFrame,
     return dealt.agg(F.collect_list(F.struct("fingerprint", "n")).alias(name)), blocks
 
 
-def near_counts(documents: DataFrame, queries: Column, radius: int = EDITED_BITS) -> DataFrame:
+def near_counts(documents: DataFrame, queries: Column, radius: int = EDITED_BITS, rows: int = 32_768) -> DataFrame:
     """For each fingerprint of a document that ``queries`` picks, how many documents lie within
     ``radius`` bits of it, itself included: fingerprint and near_documents.
 
-    Blocks of queries meet blocks of fingerprints, and a task returns one row per query that has
-    near ones. The time grows with the number of queries times that of fingerprints.
+    Blocks of queries are copied to every block of about ``rows`` fingerprints, and a task returns one
+    row per query that has near ones. The time grows with the number of queries times that of
+    fingerprints. The copies are shuffled, never broadcast: Spark judges their size before they are made.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,10 +128,12 @@ def near_counts(documents: DataFrame, queries: Column, radius: int = EDITED_BITS
                 yield pa.RecordBatch.from_arrays([names.take(pa.array(some)), pa.array(near[some])], ["fingerprint", "near"])
 
     marked = documents.where("fingerprint is not null")
-    found, n_found = in_blocks(marked.groupBy("fingerprint").agg(F.count("*").alias("n")), "found", 8192)
-    query, n_query = in_blocks(marked.where(queries).groupBy("fingerprint").agg(F.count("*").alias("n")), "query", 2048)
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    tiles = found.withColumn("query_block", every(n_query)).join(query.withColumn("found_block", every(n_found)), ["found_block", "query_block"])
+    found, n_found = in_blocks(marked.groupBy("fingerprint").agg(F.count("*").alias("n")), "found", rows)
+    query, _ = in_blocks(marked.where(queries).groupBy("fingerprint").agg(F.count("*").alias("n")), "query", 2048)
+    copies = query.withColumn("found_block", F.explode(F.expr(f"sequence(0L, {n_found - 1}L)")))
+    # a given number of partitions keeps blocks, small but slow to compare, from being joined into few tasks
+    dealt = lambda blocks: blocks.repartition(n_found, "found_block")
+    tiles = dealt(found).hint("merge").join(dealt(copies), "found_block")
     near = tiles.select("query", "found").mapInArrow(count, "fingerprint string, near bigint")
     return near.groupBy("fingerprint").agg(F.sum("near").alias("near_documents"))
 

@@ -98,6 +98,13 @@ def test_edited_copies_are_counted(spark):
     assert [r["near_documents"] for r in near] == [4] * 20
 
 
+def test_copied_blocks_of_fingerprints_are_never_broadcast(spark):
+    marks = spark.range(400).select(F.col("id").alias("doc_id"), F.md5(F.col("id").cast("string")).alias("fingerprint"))
+    near = fingerprints.near_counts(marks, F.col("doc_id") % 4 == 0, rows=20)
+    assert [r["near_documents"] for r in near.collect()] == [1] * 100
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_small_edits_change_few_bits(spark):
     words = [f"w{i}" for i in range(300)]
     other = " ".join(f"v{i}" for i in range(300))
