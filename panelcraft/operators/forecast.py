@@ -2,20 +2,19 @@
 
 Series are industries and each is short (a handful of yearly points or a few dozen
 quarters). The closed-form AR(1) is pure aggregation. The seasonal ARIMA fit is a per-series
-numerical minimisation, so it runs in ``groupBy(series).applyInPandas``: Spark shuffles the
-rows by series and each Python worker fits one short series at a time with NumPy.
+numerical minimisation: Spark gathers each series into one row, and each Python worker fits many
+short series side by side with NumPy.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from panelcraft.functions import quarter_label, quarter_ordinal, year_of
 
@@ -108,89 +107,106 @@ def ar1_forecast(train: DataFrame, futures: DataFrame, min_obs: int = 6) -> Data
 
 
 def _poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.convolve(a, b)
+    """Products of polynomials: coefficients of B^0.. in the first axis, one series per column."""
+    out = np.zeros((len(a) + len(b) - 1, a.shape[1]))
+    for i, c in enumerate(a):
+        out[i : i + len(b)] += c * b
+    return out
 
 
-def _lag_poly(coefs, s: int, sign: float) -> np.ndarray:
-    """1 + sign * (c1 B^s + c2 B^2s + ...) as coefficients of B^0.."""
-    p = np.zeros(len(coefs) * s + 1)
+def _lag_poly(coefs: np.ndarray, s: int, sign: float) -> np.ndarray:
+    """1 + sign * (c1 B^s + c2 B^2s + ...) as coefficients of B^0.., one series per column."""
+    p = np.zeros((len(coefs) * s + 1, coefs.shape[1]))
     p[0] = 1.0
-    for i, c in enumerate(coefs, start=1):
-        p[i * s] = sign * c
+    p[s::s] = sign * coefs
     return p
 
 
-def _arma_polys(params, order, seasonal):
+def _arma_polys(params: np.ndarray, order, seasonal) -> tuple[np.ndarray, np.ndarray]:
+    """Both polynomials of each row of ``params``."""
     p, _, q = order
     sp, _, sq, s = seasonal
-    ar = params[:p]
-    ma = params[p:p + q]
-    sar = params[p + q:p + q + sp]
-    sma = params[p + q + sp:p + q + sp + sq]
-    if sp == 0 and sq == 0:
-        # No seasonal part: the polynomials are the plain coefficient lists.
-        return np.array([1.0, *(-np.asarray(ar, dtype=float))]), np.array([1.0, *np.asarray(ma, dtype=float)])
+    ar, ma, sar, sma = np.split(params.T, np.cumsum([p, q, sp]))
     phi = _poly_mul(_lag_poly(ar, 1, -1.0), _lag_poly(sar, s, -1.0))  # 1 - phi1 B - ...
     theta = _poly_mul(_lag_poly(ma, 1, 1.0), _lag_poly(sma, s, 1.0))  # 1 + theta1 B + ...
     return phi, theta
 
 
 def _residuals(w: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """Conditional residuals of the ARMA recursion (plain floats: the series are short and the
-    recursion is sequential, so scalar Python beats per-element NumPy indexing)."""
-    wl, ph, th = w.tolist(), phi.tolist(), theta.tolist()
-    n = len(wl)
-    e = [0.0] * n
-    pa, qa = len(ph) - 1, len(th) - 1
-    start = pa
-    for t in range(start, n):
-        v = wl[t]
-        for i in range(1, pa + 1):
-            v += ph[i] * wl[t - i]
-        for j in range(1, qa + 1):
-            if t - j >= start:
-                v -= th[j] * e[t - j]
+    """Conditional residuals of the ARMA recursion, one series per column of ``w``."""
+    start = len(phi) - 1
+    e = np.zeros_like(w)
+    for t in range(start, len(w)):
+        v = w[t].copy()
+        for i in range(1, len(phi)):
+            v += phi[i] * w[t - i]
+        for j in range(1, min(len(theta), t - start + 1)):
+            v -= theta[j] * e[t - j]
         e[t] = v
-    return np.array(e[start:])
+    return e[start:]
 
 
-def _nelder_mead(f, x0: np.ndarray, iters: int = 400, tol: float = 1e-10) -> np.ndarray:
-    n = len(x0)
-    pts = [x0] + [x0 + np.eye(n)[i] * 0.1 for i in range(n)]
-    vals = [f(x) for x in pts]
-    for _ in range(iters):
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (1 + abs(vals[0])):
-            break
-        cen = np.mean(pts[:-1], axis=0)
-        xr = cen + (cen - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = cen + 2 * (cen - pts[-1])
-            fe = f(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = cen + 0.5 * (pts[-1] - cen)
-            fc = f(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                for i in range(1, n + 1):
-                    pts[i] = pts[0] + 0.5 * (pts[i] - pts[0])
-                    vals[i] = f(pts[i])
-    return pts[int(np.argmin(vals))]
+def _squares(e: np.ndarray) -> np.ndarray:
+    rows = np.ascontiguousarray(e.T)
+    return np.vecdot(rows, rows)
+
 
+def _nelder_mead(f: Callable[[np.ndarray, np.ndarray], np.ndarray], m: int, k: int, iters: int = 400, tol: float = 1e-10) -> np.ndarray:
+    """The least point of each of ``m`` functions of ``k`` numbers, searched side by side from 0.
 
+    ``f(points, which)`` gives the value of function ``which[i]`` at ``points[i]``. A search takes the
+    same steps whatever the others do, and leaves when its simplex is flat.
+    """
+    live = np.arange(m)
+    pts = np.zeros((m, k + 1, k))
+    pts[:, 1:] += np.eye(k) * 0.1
+    vals = np.stack([f(pts[:, i], live) for i in range(k + 1)], axis=1)
+    for _ in range(iters):
+        order = np.argsort(vals[live], axis=1)
+        p, v = np.take_along_axis(pts[live], order[..., None], 1), np.take_along_axis(vals[live], order, 1)
+        pts[live], vals[live] = p, v
+        going = np.abs(v[:, -1] - v[:, 0]) > tol * (1 + np.abs(v[:, 0]))
+        live, p, v = live[going], p[going], v[going]
+        if not len(live):
+            break
+        cen, worst = p[:, :-1].mean(axis=1), p[:, -1].copy()
+        x = cen + (cen - worst)
+        fx = f(x, live)
+        far, near = np.flatnonzero(fx < v[:, 0]), np.flatnonzero(~(fx < v[:, 0]) & ~(fx < v[:, -2]))
+        if len(far):
+            xe = cen[far] + 2 * (cen[far] - worst[far])
+            fe = f(xe, live[far])
+            better = fe < fx[far]
+            x[far[better]], fx[far[better]] = xe[better], fe[better]
+        if len(near):
+            xc = cen[near] + 0.5 * (worst[near] - cen[near])
+            fc = f(xc, live[near])
+            better = fc < v[near, -1]
+            x[near[better]], fx[near[better]] = xc[better], fc[better]
+            rest = near[~better]
+            if len(rest):
+                for i in range(1, k + 1):
+                    p[rest, i] = p[rest, 0] + 0.5 * (p[rest, i] - p[rest, 0])
+                    v[rest, i] = f(p[rest, i], live[rest])
+                x[rest], fx[rest] = p[rest, -1], v[rest, -1]
+        p[:, -1], v[:, -1] = x, fx
+        pts[live], vals[live] = p, v
+    return pts[np.arange(m), np.argmin(vals, axis=1)]
+
+
+@np.errstate(all="ignore")
 def fit_sarima(y: np.ndarray, steps: int, order, seasonal=(0, 0, 0, 0), level_z: float = Z80):
-    """Mean, lower and upper per step of a seasonal ARIMA without trend, or None if it fails."""
+    """Mean, lower and upper per step of a seasonal ARIMA without trend, or None if it fails.
+
+    ``y`` is one series or, as rows, several of one length, which are fitted side by side, each by
+    itself. Of several, those that fail have NaN.
+    """
     p, d, q = order
     sp, sd, sq, s = seasonal
     s = s or 1
     y = np.asarray(y, dtype=float)
+    rows = np.atleast_2d(y).T
+    n, m = rows.shape
     diff = np.array([1.0])
     for _ in range(d):
         diff = np.convolve(diff, [1.0, -1.0])
@@ -198,67 +214,45 @@ def fit_sarima(y: np.ndarray, steps: int, order, seasonal=(0, 0, 0, 0), level_z:
         seas = np.zeros(s + 1)
         seas[0], seas[s] = 1.0, -1.0
         diff = np.convolve(diff, seas)
-    nd = len(diff) - 1
-    if len(y) - nd < max(2, p + q + sp + sq + 1):
+    nd, k = len(diff) - 1, p + q + sp + sq
+    if n - nd < max(2, k + 1) or n - nd <= p + sp * s:
         return None
-    w = np.array([np.dot(diff, y[t - np.arange(nd + 1)]) for t in range(nd, len(y))])
-    k = p + q + sp + sq
+    w = sum(c * rows[nd - i : n - i] for i, c in enumerate(diff))
 
-    def sse(params):
-        phi, theta = _arma_polys(params, order, (sp, sd, sq, s))
-        e = _residuals(w, phi, theta)
-        v = float(np.dot(e, e))
-        return v if math.isfinite(v) else 1e300
+    def sse(params, which):
+        v = _squares(_residuals(w[:, which], *_arma_polys(params, order, (sp, sd, sq, s))))
+        return np.where(np.isfinite(v), v, 1e300)
 
-    params = _nelder_mead(sse, np.zeros(k)) if k else np.zeros(0)
-    phi, theta = _arma_polys(params, order, (sp, sd, sq, s))
+    phi, theta = _arma_polys(_nelder_mead(sse, m, k) if k else np.zeros((m, 0)), order, (sp, sd, sq, s))
     e = _residuals(w, phi, theta)
-    if len(e) == 0:
-        return None
-    sigma2 = float(np.dot(e, e)) / len(e)
+    sigma2 = _squares(e) / len(e)
     # Forecast the differenced series, then undo the differencing.
-    wf = list(w)
-    ef = list(np.concatenate([np.zeros(len(w) - len(e)), e]))
+    wf, ef, yf = list(w), [*np.zeros((len(w) - len(e), m)), *e], list(rows)
     for _ in range(steps):
-        v = 0.0
+        v = np.zeros(m)
         for i in range(1, len(phi)):
-            v -= phi[i] * (wf[-i] if i <= len(wf) else 0.0)
-        for j in range(1, len(theta)):
-            v += theta[j] * (ef[-j] if j <= len(ef) else 0.0)
+            v -= phi[i] * wf[-i]
+        for j in range(1, min(len(theta), len(ef) + 1)):
+            v += theta[j] * ef[-j]
         wf.append(v)
-        ef.append(0.0)
-    yf = list(y)
-    for h in range(steps):
-        v = wf[len(w) + h]
-        for i in range(1, nd + 1):
-            v -= diff[i] * yf[-i]
-        yf.append(v)
-    mean = np.array(yf[len(y):])
+        ef.append(np.zeros(m))
+        yf.append(v - sum(diff[i] * yf[-i] for i in range(1, nd + 1)))
+    mean = np.array(yf[n:])
     # psi weights of the full model (differencing folded into the AR side).
-    full_ar = np.convolve(phi, diff)
-    psi = np.zeros(steps)
+    full_ar = _poly_mul(phi, np.repeat(diff[:, None], m, axis=1))
+    psi = np.zeros((steps, m))
     psi[0] = 1.0
     for j in range(1, steps):
-        v = theta[j] if j < len(theta) else 0.0
+        v = theta[j].copy() if j < len(theta) else np.zeros(m)
         for i in range(1, min(j, len(full_ar) - 1) + 1):
             v -= full_ar[i] * psi[j - i]
         psi[j] = v
-    var = sigma2 * np.cumsum(psi ** 2)
-    half = level_z * np.sqrt(var)
-    out = (mean, mean - half, mean + half)
-    if not all(np.all(np.isfinite(a)) for a in out):
-        return None
-    return out
-
-
-_FORECAST_SCHEMA = StructType([
-    StructField("industry_name", StringType()),
-    StructField("step", IntegerType()),
-    StructField("forecast", DoubleType()),
-    StructField("lower", DoubleType()),
-    StructField("upper", DoubleType()),
-    StructField("model", StringType()),
-])
+    half = level_z * np.sqrt(sigma2 * np.cumsum(psi ** 2, axis=0))
+    out = np.stack([mean, mean - half, mean + half]).transpose(0, 2, 1)
+    good = np.isfinite(out).all(axis=(0, 2))
+    if y.ndim == 1:
+        return tuple(out[:, 0]) if good[0] else None
+    return tuple(np.where(good[:, None], out, np.nan))
 
 
 def _model_chain(order, seasonal, frequency):
@@ -270,59 +264,77 @@ def _model_chain(order, seasonal, frequency):
     return chain
 
 
-def first_fit(y: np.ndarray, steps: int, chain) -> tuple[str, np.ndarray, np.ndarray, np.ndarray] | None:
-    """Name, mean and band of the first model of ``chain`` that can be fitted, or None."""
+def first_fit(y: np.ndarray, steps: int, chain):
+    """Name, mean and band of the first model of ``chain`` that can be fitted, or None.
+
+    For several series, the rows of ``y``, each has its own first model; those without one have the
+    name None.
+    """
+    rows = np.atleast_2d(y)
+    names, found = np.full(len(rows), None, object), np.full((3, len(rows), steps), np.nan)
     for order, seasonal in chain:
-        try:
-            found = fit_sarima(y, steps, order, seasonal)
-        except (ValueError, FloatingPointError, np.linalg.LinAlgError, OverflowError):
-            found = None
-        if found is not None:
-            return f"{order}x{seasonal}", *found
-    return None
+        left = np.flatnonzero(np.equal(names, None))
+        fitted = fit_sarima(rows[left], steps, order, seasonal) if len(left) else None
+        if fitted is not None:
+            good = ~np.isnan(fitted[0]).any(axis=1)
+            names[left[good]] = f"{order}x{seasonal}"
+            found[:, left[good]] = np.stack(fitted)[:, good]
+    if np.ndim(y) == 2:
+        return names, *found
+    return None if names[0] is None else (names[0], *found[:, 0])
+
+
+def gathered(history: DataFrame, key: str, series_per_task: int, *more: Column) -> DataFrame:
+    """One row per series: ``key``, its ``values`` in the order of their periods, and ``more`` aggregates.
+
+    A fit costs far more than moving its few rows, so series are spread over a fixed number of tasks
+    that the adaptive planner does not join.
+    """
+    tasks = max(1, math.ceil(history.select(key).distinct().count() / series_per_task))
+    points = F.array_sort(F.collect_list(F.struct("period", "value")))
+    return history.repartition(tasks, key).groupBy(key).agg(points.getField("value").alias("values"), *more)
+
+
+def fit_series(series: DataFrame, chain) -> DataFrame:
+    """Forecasts of each row's ``values`` for ``steps`` steps by the first model of ``chain`` that fits.
+
+    Returns the other columns with step, forecast, lower, upper and model; rows that no model fits
+    give none. Series of one length are fitted side by side.
+    """
+    series = series.where("steps > 0")
+    keys = [f for f in series.schema.fields if f.name not in ("values", "steps")]
+    names = [*(f.name for f in keys), "step", "forecast", "lower", "upper", "model"]
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in keys),
+                        "step int, forecast double, lower double, upper double, model string"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, steps = batch.column("values"), batch.column("steps").to_numpy()
+            ends, flat = values.offsets.to_numpy(), values.values.to_numpy(zero_copy_only=False)
+            sizes = np.diff(ends)
+            for n, h in sorted(set(zip(sizes.tolist(), steps.tolist()))):
+                rows = np.flatnonzero((sizes == n) & (steps == h))
+                model, *found = first_fit(flat[ends[rows][:, None] + np.arange(n)], h, chain)
+                good = np.flatnonzero(np.not_equal(model, None))
+                at = pa.array(np.repeat(rows[good], h))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(f.name).take(at) for f in keys), pa.array(np.tile(np.arange(1, h + 1, dtype=np.int32), len(good))),
+                     *(pa.array(x[good].ravel()) for x in found), pa.array(np.repeat(model[good], h), pa.string())], names)
+
+    return series.mapInArrow(fit, schema)
 
 
 def sarima_forecast(train: DataFrame, futures: DataFrame, order=(1, 0, 1), seasonal=(0, 0, 0, 0),
-                    frequency: str = "annual", min_obs: int = 6, series_per_task: int = 64) -> DataFrame:
+                    frequency: str = "annual", min_obs: int = 6, series_per_task: int = 2048) -> DataFrame:
     """Seasonal ARIMA mean and 80% band per series and step, trying fallbacks in turn.
 
     Series shorter than ``min_obs``, with no future step, or where every model fails give no
     rows. ``model`` names the order that was used.
-
-    Each series is a few rows but its fit costs tens of milliseconds of Python, so the rows
-    are hash-partitioned by series into one partition per ``series_per_task`` series (a fixed
-    count the adaptive planner leaves alone) and the grouped fit reuses that partitioning:
-    the fits spread over all cores instead of landing in one coalesced task.
     """
-    chain = _model_chain(order, seasonal, frequency)
     steps = futures.groupBy("industry_name").agg(F.max("step").alias("n_steps"))
-    n_series = steps.count()
-    parts = max(1, math.ceil(n_series / series_per_task))
-    rows = (
-        train.join(steps, "industry_name")
-        .select("industry_name", "period", "value", "n_steps")
-        .repartition(parts, "industry_name")
-    )
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("period")
-        y = pdf["value"].to_numpy(dtype=float)
-        n_steps = int(pdf["n_steps"].iloc[0])
-        name = pdf["industry_name"].iloc[0]
-        empty = pd.DataFrame({c.name: pd.Series([], dtype="object") for c in _FORECAST_SCHEMA.fields})
-        if len(y) < min_obs or n_steps <= 0:
-            return empty
-        found = first_fit(y, n_steps, chain)
-        if found is None:
-            return empty
-        model, mean, lo, hi = found
-        return pd.DataFrame({
-            "industry_name": name, "step": np.arange(1, n_steps + 1, dtype="int32"),
-            "forecast": mean, "lower": lo, "upper": hi, "model": model,
-        })
-
-    fc = rows.groupBy("industry_name").applyInPandas(fit, _FORECAST_SCHEMA)
-    return fc.join(futures, ["industry_name", "step"]).select(
+    rows = train.join(steps, "industry_name").select("industry_name", "period", "value", "n_steps")
+    series = gathered(rows, "industry_name", series_per_task, F.max("n_steps").alias("steps")).where(F.size("values") >= min_obs)
+    return fit_series(series, _model_chain(order, seasonal, frequency)).join(futures, ["industry_name", "step"]).select(
         "industry_name", "step", "period", "forecast", "lower", "upper", "model"
     )
 
@@ -366,25 +378,6 @@ def shock_scenarios(panel: DataFrame, target: str | None = None, custom_pp: floa
 
 #: Order and seasonal order of the quarterly models, in the order they are tried.
 QUARTERLY_MODELS = [((1, 0, 1), (0, 0, 0, 0)), ((1, 0, 0), (1, 0, 0, 4))]
-_LINE_FORECASTS = "line_id bigint, place int, forecast double, lower double, upper double"
-
-
-def fit_lines(history: DataFrame, fit: Callable[[pd.DataFrame], list[tuple]], lines_per_task: int = 32) -> DataFrame:
-    """Fits each line's series by itself: ``fit`` gets its rows (line_id, period, value) in order
-    and returns (place, forecast, lower, upper) rows.
-
-    A fit costs far more than moving its few rows, so lines are spread over a fixed number of tasks
-    that the adaptive planner does not join.
-    """
-    tasks = max(1, math.ceil(history.select("line_id").distinct().count() / lines_per_task))
-
-    def one(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("period")
-        found = [(rows["line_id"].iloc[0], *row) for row in fit(rows)]
-        return pd.DataFrame(found, columns=["line_id", "place", "forecast", "lower", "upper"]).astype(
-            {"line_id": "int64", "place": "int32", "forecast": "float64", "lower": "float64", "upper": "float64"})
-
-    return history.select("line_id", "period", "value").repartition(tasks, "line_id").groupBy("line_id").applyInPandas(one, _LINE_FORECASTS)
 
 
 def backtest(history: DataFrame, order=(1, 0, 1), min_obs: int = 6) -> DataFrame:
@@ -395,19 +388,13 @@ def backtest(history: DataFrame, order=(1, 0, 1), min_obs: int = 6) -> DataFrame
     and the model is fitted again. ``naive`` repeats the value just before. Where no model can be
     fitted the forecast and its band are NULL.
     """
-    chain = _model_chain(order, (0, 0, 0, 0), "annual")
-
-    def fit(rows: pd.DataFrame) -> list[tuple]:
-        y, found = rows["value"].to_numpy(dtype=float), []
-        for n in range(min_obs, len(y)):
-            fitted = first_fit(y[:n], 1, chain)
-            if fitted is not None:
-                found.append((n, *[float(x[0]) for x in fitted[1:]]))
-        return found
-
     line = Window.partitionBy("line_id").orderBy("period")
     placed = history.withColumn("place", F.row_number().over(line) - 1).withColumn("naive", F.lag("value").over(line))
-    return placed.where(F.col("place") >= min_obs).join(fit_lines(history, fit), ["line_id", "place"], "left").select(
+    lines = gathered(history, "line_id", 1024).where(F.size("values") > min_obs)
+    tests = lines.select("line_id", "values", F.explode(F.sequence(F.lit(min_obs), F.size("values") - 1)).alias("place")).select(
+        "line_id", "place", F.slice("values", F.lit(1), F.col("place")).alias("values"), F.lit(1).alias("steps"))
+    fitted = fit_series(tests, _model_chain(order, (0, 0, 0, 0), "annual"))
+    return placed.where(F.col("place") >= min_obs).join(fitted, ["line_id", "place"], "left").select(
         "line_id", "industry_name", "period", F.col("place").cast("int").alias("n_train"), F.col("value").alias("actual"), "naive",
         "forecast", "lower", "upper")
 
@@ -421,21 +408,15 @@ def quarterly_forecast(history: DataFrame, end: str, through: str, min_obs: int
     """
     ordinal = lambda period: int(period[:4]) * 4 + int(period[6]) - 1
     first, last = ordinal(end) + 1, ordinal(through)
-
-    def fit(rows: pd.DataFrame) -> list[tuple]:
-        steps = last - ordinal(rows["period"].iloc[-1])
-        fitted = first_fit(rows["value"].to_numpy(dtype=float), steps, QUARTERLY_MODELS) if len(rows) >= min_obs else None
-        if fitted is None:
-            return []
-        return [(last - steps + k + 1, *map(float, values)) for k, values in enumerate(zip(*fitted[1:])) if last - steps + k + 1 >= first]
-
     none = F.lit(None).cast("double")
     past = history.select("line_id", "industry_name", "period", F.col("value").alias("actual"), none.alias("forecast"), none.alias("lower"),
                           none.alias("upper"), F.lit(False).alias("is_forecast"))
     if last < first:
         return past.limit(0)
-    names = history.groupBy("line_id").agg(F.max("industry_name").alias("industry_name"))
-    future = fit_lines(history, fit).join(names, "line_id").select(
+    lines = gathered(history, "line_id", 1024, F.max("industry_name").alias("industry_name"),
+                     (F.lit(last) - quarter_ordinal(F.max("period"))).cast("int").alias("steps")).where(F.size("values") >= min_obs)
+    found = fit_series(lines.withColumn("n_steps", F.col("steps")), QUARTERLY_MODELS)
+    future = found.withColumn("place", F.lit(last) - F.col("n_steps") + F.col("step")).where(F.col("place") >= first).select(
         "line_id", "industry_name", quarter_label("place").alias("period"), none.alias("actual"), "forecast", "lower", "upper",
         F.lit(True).alias("is_forecast"))
     return past.unionByName(future)

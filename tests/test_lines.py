@@ -102,6 +102,18 @@ def test_the_seasonal_model_is_tried_when_the_first_fails(monkeypatch):
     assert np.argmax(mean) == 1 and (lower <= upper).all()
 
 
+def test_series_are_fitted_side_by_side_as_if_alone(monkeypatch):
+    calls, sse = [], forecast._squares
+    monkeypatch.setattr(forecast, "_squares", lambda e: calls.append(1) or sse(e))
+    many = np.random.default_rng(4).normal(0.02, 0.02, (300, 9))
+    many[7] = np.inf
+    names, *found = forecast.first_fit(many, 2, forecast.QUARTERLY_MODELS)
+    assert len(calls) < 10_000 and names[7] is None and np.isnan(found[0][7]).all()
+    for i in (0, 8, 299):
+        name, *alone = forecast.first_fit(many[i], 2, forecast.QUARTERLY_MODELS)
+        assert name == names[i] and all((a == b[i]).all() for a, b in zip(alone, found))
+
+
 def test_an_alias_for_no_line_leaves_its_label_in_the_report(spark):
     pairs = spark.createDataFrame([("farms", "11111111", False), ("shops", "22222222", False)], "label_key string, code string, flagged boolean")
     registry = spark.createDataFrame([(1, "Stores", "sector")], "line_id bigint, industry_name string, plot_level string")
