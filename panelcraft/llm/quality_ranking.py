@@ -2,19 +2,25 @@
 
 A Bradley-Terry model: the chance that one document is preferred to another is the logistic
 function of the difference of their scores, and a score is linear in the text's statistics. The
-model is fitted on pairs of labelled documents; a quantile of the scores sets the threshold.
+model is fitted on pairs in which every labelled document takes part; a quantile of all their scores
+sets the threshold.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.samples import held_out
-from panelcraft.llm.text_statistics import COUNTS, SHARES, labelled_sample, with_text_statistics
+from panelcraft.llm.text_statistics import COUNTS, SHARES, with_text_statistics
+from panelcraft.operators.ranking import exact_quantiles
+from panelcraft.operators.store import write_and_read
 from panelcraft.sources.tables import read_table
 
 #: Scores from here on are of documents worth keeping.
@@ -30,60 +36,97 @@ class Ranking:
     weights: np.ndarray
     threshold: float
 
-    def raw(self, x: np.ndarray) -> np.ndarray:
-        return np.minimum(np.abs(x - self.centre) / self.scale, 10.0) @ self.weights
+    def distances(self) -> list[Column]:
+        """Each feature's distance from the typical good text, in typical spreads and at most 10."""
+        return [F.least(F.abs(F.col(f) - float(c)) / float(s), F.lit(10.0)) for f, c, s in zip(SHARES, self.centre, self.scale)]
+
+    def raw(self) -> Column:
+        return sum((x * float(w) for x, w in zip(self.distances(), self.weights)), F.lit(0.0))
 
     def column(self) -> Column:
         """The score between 0 and 1 as an expression over the feature columns."""
-        raw = F.lit(0.0)
-        for f, c, s, w in zip(SHARES, self.centre, self.scale, self.weights):
-            raw = raw + F.least(F.abs(F.col(f) - float(c)) / float(s), F.lit(10.0)) * float(w)
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(self.threshold - np.log(PASS / (1 - PASS))) - raw))
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(self.threshold - np.log(PASS / (1 - PASS))) - self.raw()))
 
 
-def fit_ranking(good: np.ndarray, bad: np.ndarray, pairs: int = 50_000, penalty: float = 1e-3, seed: int = 7) -> Ranking:
-    """Fit on ``pairs`` random pairs of a good and a bad row by the logistic loss on their
-    difference.
+def slope_and_bend(blocks: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean first and second derivatives of the logistic loss over the pairs within ``blocks``.
 
-    A feature enters as its distance from the typical good text, in typical spreads and at most
-    10, since text can be odd in either direction. The threshold is the score quantile at the
-    labelled share of bad rows. With one class missing every score passes.
+    In a block (good, bad: arrays of feature rows) every row takes part in at least four pairs. A task
+    returns one row of sums.
+    """
+    k = len(weights)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(k + k * k + 1)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                good, bad = (batch.column(c)[i].values.flatten().to_numpy().reshape(-1, k) for c in ("good", "bad"))
+                n = 4 * max(len(good), len(bad))
+                differences = good[np.arange(n) % len(good)] - bad[np.random.default_rng(7).permutation(n) % len(bad)]
+                chance = 1 / (1 + np.exp(-np.clip(differences @ weights, -30, 30)))
+                bend = (differences * (chance * (1 - chance))[:, None]).T @ differences
+                total += np.concatenate([differences.T @ (1 - chance), bend.ravel(), [n]])
+        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], ["sums"])
+
+    total = np.sum([r["sums"] for r in blocks.mapInArrow(add, "sums array<double>").collect()], axis=0)
+    return total[:k] / total[-1], total[k:-1].reshape(k, k) / total[-1]
+
+
+def fit_ranking(rows: DataFrame, penalty: float = 1e-3, rows_per_block: int = 8192, error: float = 1e-4) -> Ranking:
+    """Fit on all ``rows`` (doc_id, is_good and the features) by the logistic loss on the differences
+    of pairs of a good and a bad one.
+
+    A feature enters as its distance from the typical good text, since text can be odd in either
+    direction; what is typical has the rank error ``error``. Rows are dealt into blocks, and pairs are
+    made within each. The threshold is the score quantile at the labelled share of bad rows. With one
+    class missing every score passes.
     """
-    if not len(good) or not len(bad):
-        width = len(SHARES)
-        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    centre = np.median(good, axis=0)
-    spread = np.quantile(np.abs(good - centre), 0.9, axis=0)
-    model = Ranking(centre, np.maximum(spread, 1e-3 * np.maximum(1.0, np.abs(centre))), np.zeros(good.shape[1]), 0.0)
-    away = lambda x: np.minimum(np.abs(x - model.centre) / model.scale, 10.0)
-    rng, g, b = np.random.default_rng(seed), away(good), away(bad)
-    differences = g[rng.integers(0, len(g), pairs)] - b[rng.integers(0, len(b), pairs)]
+    model = Ranking(np.zeros(len(SHARES)), np.ones(len(SHARES)), np.zeros(len(SHARES)), 0.0)
+    n_good, n_bad = rows.agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).first()
+    if not n_good or not n_bad:
+        return model
+    good = rows.where("is_good")
+    model.centre = np.array(good.approxQuantile(SHARES, [0.5], error))[:, 0]
+    away = good.select(*[F.abs(F.col(f) - float(c)).alias(f) for f, c in zip(SHARES, model.centre)])
+    spread = np.array(away.approxQuantile(SHARES, [0.9], error))[:, 0]
+    model.scale = np.maximum(spread, 1e-3 * np.maximum(1.0, np.abs(model.centre)))
+
+    n_blocks = math.ceil((n_good + n_bad) / rows_per_block)
+    x, of = F.array(*model.distances()), lambda is_good: F.col("is_good") == is_good
+    blocks = rows.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")).agg(
+        *[F.sort_array(F.collect_list(F.when(of(value), x))).alias(name) for name, value in (("good", True), ("bad", False))])
+    blocks = write_and_read(rows.sparkSession, blocks.where("size(good) > 0 and size(bad) > 0").select("good", "bad"), "quality_pairs")
+    if blocks.isEmpty():
+        return model
     for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(differences @ model.weights, -30, 30)))
-        slope = differences.T @ (1 - chance) / pairs - penalty * model.weights
-        bend = (differences * (chance * (1 - chance))[:, None]).T @ differences / pairs + penalty * np.eye(len(slope))
-        step = np.linalg.solve(bend, slope)
+        slope, bend = slope_and_bend(blocks, model.weights)
+        step = np.linalg.solve(bend + penalty * np.eye(len(slope)), slope - penalty * model.weights)
         model.weights = model.weights + step
         if np.abs(step).max() < 1e-6:
             break
-    scores = np.sort(np.concatenate([model.raw(good), model.raw(bad)]))
-    cut = len(bad)
-    model.threshold = float(scores[cut - 1] + scores[min(cut, len(scores) - 1)]) / 2
+    # halfway between the scores on both sides of the cut
+    model.threshold = exact_quantiles(rows.select(model.raw().alias("raw")), "raw", [(n_bad - 0.5) / (n_good + n_bad - 1)])[0]
     return model
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, most_labelled: int = 5_000) -> DataFrame:
+def labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, is_good and the features of every labelled document outside the held-out fold.
+
+    Texts are described where they are read; only their statistics meet the labels.
+    """
+    known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good"))
+    described = with_text_statistics(docs.select("doc_id", "text").where(~held_out())).select("doc_id", *SHARES)
+    return write_and_read(docs.sparkSession, described.join(known, "doc_id"), "quality_statistics")
+
+
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without their text, with score (0 to 1) and predicted (1 from :data:`PASS` on).
 
-    ``labels`` has doc_id and quality (1 good, 0 bad). The fit uses at most about
-    ``most_labelled`` documents per label outside the held-out fold; every document is scored, in
-    one pass without a shuffle. Null and empty texts have a score too. A document of both labels
-    counts as bad.
+    ``labels`` has doc_id and quality (1 good, 0 bad). The fit uses every labelled document outside
+    the held-out fold; then every document is scored, in one pass without a shuffle. Null and empty
+    texts have a score too. A document of both labels counts as bad.
     """
-    rows = labelled_sample(docs, labels, "quality", most_labelled).select("quality", *SHARES).collect()
-    values = np.array([[r[f] for f in SHARES] for r in rows], float).reshape(-1, len(SHARES))
-    is_good = np.array([r["quality"] == 1 for r in rows], bool)
-    model = fit_ranking(values[is_good], values[~is_good])
+    model = fit_ranking(labelled_statistics(docs, labels))
     scored = with_text_statistics(docs).withColumn("score", model.column())
     return scored.withColumn("predicted", (F.col("score") >= PASS).cast("int")).drop(*COUNTS, *SHARES)
 
