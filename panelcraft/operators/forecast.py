@@ -39,13 +39,12 @@ def training_window(history: DataFrame, value_col: str, train_end: str) -> DataF
     cut-off falls back to the series' earliest Q1 period, then to ``train_end``. Rows up to
     the cut-off with a non-NULL value are kept.
     """
-    h = history.select("industry_name", "period", F.col(value_col).alias("value"))
-    q1 = F.col("period").endswith("-Q1")
-    cut = h.groupBy("industry_name").agg(
-        F.max(F.when(q1 & (F.col("period") <= train_end), F.col("period"))).alias("latest_q1"),
-        F.min(F.when(q1, F.col("period"))).alias("first_q1"),
-    ).select("industry_name", F.coalesce("latest_q1", "first_q1", F.lit(train_end)).alias("cutoff"))
-    return h.join(cut, "industry_name").where(
+    h = history.select("industry_name", "period", F.col(value_col).alias("value")).where(F.col("industry_name").isNotNull())
+    # a window, not a join with the cuts: the history is derived once
+    series, q1 = Window.partitionBy("industry_name"), F.col("period").endswith("-Q1")
+    latest_q1 = F.max(F.when(q1 & (F.col("period") <= train_end), F.col("period"))).over(series)
+    first_q1 = F.min(F.when(q1, F.col("period"))).over(series)
+    return h.withColumn("cutoff", F.coalesce(latest_q1, first_q1, F.lit(train_end))).where(
         (F.col("period") <= F.col("cutoff")) & F.col("value").isNotNull()
     ).select("industry_name", "period", "value", "cutoff")
 
