@@ -23,6 +23,7 @@ def test_bodies_are_parsed_once(spark, small):
 
 def test_growth_reads_the_level_history_once(spark, small):
     p = Panels(spark, small)
+    assert scans(p.view, "loaded_at") == 1
     assert scans(p.yearly, "loaded_at") == 1
 
 
