@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from panelcraft.operators import segments
 from panelcraft.plans.panels import Panels
 
 
@@ -29,3 +30,10 @@ def test_growth_reads_the_level_history_once(spark, small):
 
 def test_yearly_labor_growth_reads_the_series_once(spark, small):
     assert scans(Panels(spark, small).labor_yearly, "series_id") == 1
+
+
+def test_lines_are_not_joined_through_the_driver(spark):
+    features = spark.createDataFrame([(1, "a", 0.1, 0.1, 0.1, 0.1, 1.0)], ["line_id", "industry_name", *segments.FEATURES])
+    clusters = features.selectExpr("line_id", "industry_name", "0 as cluster_id")
+    legend = segments.cluster_legend(features, clusters)
+    assert "SortMergeJoin" in legend._jdf.queryExecution().sparkPlan().toString()
