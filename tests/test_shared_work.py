@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from panelcraft.operators import segments
+from panelcraft.plans import jobs
 from panelcraft.plans.panels import Panels
 
 
@@ -32,6 +33,12 @@ def test_yearly_labor_growth_reads_the_series_once(spark, small):
     assert scans(Panels(spark, small).labor_yearly, "series_id") == 1
 
 
+def test_horizons_share_written_panels(spark, small):
+    for query in (jobs.labor_horizon_panel, jobs.joined_horizon_panel):
+        df = query(spark, small)
+        assert scans(df, "loaded_at") == scans(df, "series_id") == 0
+
+
 def test_lines_are_not_joined_through_the_driver(spark):
     features = spark.createDataFrame([(1, "a", 0.1, 0.1, 0.1, 0.1, 1.0)], ["line_id", "industry_name", *segments.FEATURES])
     clusters = features.selectExpr("line_id", "industry_name", "0 as cluster_id")
