@@ -36,8 +36,8 @@ def _stage(spark: SparkSession, df: DataFrame, path: str, sort_within: list[str]
 def stage_panels(spark: SparkSession, p: Panels, root: str) -> Panels:
     """Write the merged stores and the panels every export reads, and point ``p`` at them.
 
-    Merged levels, merged series, output observations, monthly labor observations and the
-    quarterly labor panel are each written once under ``root``; every later dataset of the
+    Merged levels, merged series, output observations and their quarterly view, monthly labor
+    observations and the quarterly labor panel are each written once under ``root``; every later dataset of the
     run reads those files instead of re-deriving them from the raw inputs. The output side
     and the labor side are independent, so their stages are submitted together and Spark
     runs both chains side by side.
@@ -51,7 +51,8 @@ def stage_panels(spark: SparkSession, p: Panels, root: str) -> Panels:
         levels = _stage(spark, p.levels, f"{root}/index_levels", ["line_id", "period", "metric"])
         obs = _stage(spark, growth.index_growth_observations(levels), f"{root}/output_observations",
                      ["line_id", "period", "metric"])
-        return {"levels": levels, "observations": obs}
+        view = _stage(spark, growth.growth_view(obs, p.registry), f"{root}/growth_view", ["line_id", "period"])
+        return {"levels": levels, "observations": obs, "growth_rows": obs, "view": view}
 
     def labor_side():
         series = _stage(spark, p.series, f"{root}/series_cache", ["series_id", "period_month"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from panelcraft.operators import segments
 from panelcraft.plans import jobs
 from panelcraft.plans.panels import Panels
+from panelcraft.plans.refresh import stage_panels
 
 
 def plan(df) -> str:
@@ -39,6 +40,12 @@ def test_horizons_share_written_panels(spark, small):
         assert scans(df, "loaded_at") == scans(df, "series_id") == 0
 
 
+def test_exports_share_the_written_view(spark, small, tmp_path):
+    view = stage_panels(spark, Panels(spark, small), str(tmp_path)).view
+    assert any("/growth_view/" in f for f in view.inputFiles())
+    assert "Join" not in plan(view)
+
+
 def test_lines_are_not_joined_through_the_driver(spark):
     features = spark.createDataFrame([(1, "a", 0.1, 0.1, 0.1, 0.1, 1.0)], ["line_id", "industry_name", *segments.FEATURES])
     clusters = features.selectExpr("line_id", "industry_name", "0 as cluster_id")
