@@ -2,9 +2,10 @@
 
 from panelcraft.functions.periods import (
     month_label,
-    quarter_from_month,
+    month_of,
     quarter_label,
     quarter_of,
+    quarter_of_month,
     quarter_ordinal,
     year_of,
 )
@@ -21,11 +22,12 @@ __all__ = [
     "clean_name",
     "label_key",
     "month_label",
+    "month_of",
     "normalized_code",
     "plain_number",
-    "quarter_from_month",
     "quarter_label",
     "quarter_of",
+    "quarter_of_month",
     "quarter_ordinal",
     "safe_ratio",
     "sign_case",

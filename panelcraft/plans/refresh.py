@@ -21,7 +21,7 @@ from panelcraft.sources import responses
 from panelcraft.sources.tables import complete_version, stored_name
 
 
-def _stage(spark: SparkSession, df: DataFrame, path: str, sort_within: list[str] | None = None) -> DataFrame:
+def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """The stage's table under ``path``, written unless an earlier run completed it.
 
     Each attempt has a folder of its own, so one that was stopped midway is passed over.
@@ -29,18 +29,18 @@ def _stage(spark: SparkSession, df: DataFrame, path: str, sort_within: list[str]
     done = complete_version(spark, path)
     if done is None:
         done = f"{path}/{uuid.uuid4().hex}"
-        store.write_table(df, done, sort_within=sort_within)
+        store.write_table(df, done)
     return spark.read.schema(df.schema).parquet(done)
 
 
-def stage_panels(spark: SparkSession, p: Panels, root: str) -> Panels:
-    """Write the merged stores and the panels every export reads, and point ``p`` at them.
+def stage_panels(spark: SparkSession, p: Panels, root: str, stores: bool = False) -> Panels:
+    """Write the panels every export reads, and point ``p`` at them.
 
-    Merged levels, merged series, output observations and their quarterly view, monthly labor
-    observations and the quarterly labor panel are each written once under ``root``; every later dataset of the
-    run reads those files instead of re-deriving them from the raw inputs. The output side
-    and the labor side are independent, so their stages are submitted together and Spark
-    runs both chains side by side.
+    Merged levels, quarterly output growth and its view and the quarterly labor panel are each written
+    once under ``root``; every later dataset of the run reads those files instead of re-deriving them
+    from the raw inputs. With ``stores`` the merged series, the output observations and the monthly labor
+    observations, which no export reads by themselves, are written too. The output side and the labor
+    side are independent, so their stages are submitted together and Spark runs both chains side by side.
     """
 
     def quarantine():
@@ -48,18 +48,20 @@ def stage_panels(spark: SparkSession, p: Panels, root: str) -> Panels:
         _stage(spark, responses.series_response_errors(p.table("series_responses")), f"{root}/quarantine/series")
 
     def output_side():
-        levels = _stage(spark, p.levels, f"{root}/index_levels", ["line_id", "period", "metric"])
-        obs = _stage(spark, growth.index_growth_observations(levels), f"{root}/output_observations",
-                     ["line_id", "period", "metric"])
-        view = _stage(spark, growth.growth_view(obs, p.registry), f"{root}/growth_view", ["line_id", "period"])
-        return {"levels": levels, "observations": obs, "growth_rows": obs, "view": view}
+        levels = _stage(spark, p.levels, f"{root}/index_levels")
+        quarterly = _stage(spark, growth.quarterly_growth_wide(levels), f"{root}/output_growth")
+        observations = growth.index_growth_observations(levels, quarterly)
+        if stores:
+            observations = _stage(spark, observations, f"{root}/output_observations")
+        view = _stage(spark, growth.growth_view(quarterly, p.registry), f"{root}/growth_view")
+        return {"levels": levels, "quarterly_growth": quarterly, "observations": observations, "view": view}
 
     def labor_side():
-        series = _stage(spark, p.series, f"{root}/series_cache", ["series_id", "period_month"])
-        monthly = _stage(spark, labor.labor_monthly_rollup(series, p.crosswalk), f"{root}/labor_monthly",
-                         ["line_id", "period_month"])
-        quarterly = _stage(spark, labor.quarterly_labor_panel(monthly), f"{root}/labor_quarterly",
-                           ["line_id", "period"])
+        series = _stage(spark, p.series, f"{root}/series_cache") if stores else p.series
+        monthly = labor.labor_monthly_rollup(series, p.crosswalk)
+        if stores:
+            monthly = _stage(spark, monthly, f"{root}/labor_monthly")
+        quarterly = _stage(spark, labor.quarterly_labor_panel(monthly), f"{root}/labor_quarterly")
         return {"series": series, "rollup": monthly, "labor": quarterly}
 
     with ThreadPoolExecutor(max_workers=3) as pool:
@@ -76,7 +78,7 @@ def refresh(spark: SparkSession, folder: str, root: str, start: str, end: str,
     """Run the refresh into ``root`` and return the manifest of the snapshots it wrote."""
     from panelcraft.plans.jobs import MANIFEST, export_panels
 
-    p = stage_panels(spark, Panels(spark, folder), root)
+    p = stage_panels(spark, Panels(spark, folder), root, stores=True)
 
     def label(profile: str) -> DataFrame:
         rows, _, _ = segments.labelled_lines(p.stored_features(profile, start, end))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelcraft.operators import segments
+from panelcraft.operators import labor, segments
 from panelcraft.plans import jobs
 from panelcraft.plans.panels import Panels
 from panelcraft.plans.refresh import stage_panels
@@ -46,6 +46,35 @@ def test_exports_share_the_written_view(spark, small, tmp_path):
     assert "Join" not in plan(view)
 
 
+def test_merges_shuffle_and_sort_their_candidates_once(spark, small):
+    p = Panels(spark, small)
+    for merged, key in ((p.levels, "line_id"), (p.series, "series_id")):
+        physical = merged._jdf.queryExecution().executedPlan().toString()
+        assert sum("hashpartitioning" in line and key in line for line in physical.splitlines()) == 1
+        assert sum("Sort [" in line and key in line for line in physical.splitlines()) == 1
+
+
+def test_quarters_are_averaged_in_a_hash_table(spark):
+    rollup = spark.createDataFrame([(1, m, "employment_thousands", v) for m, v in (("2024-01", 1.0), ("2024-02", 3.0), ("2024-04", 4.0))],
+                                   "line_id bigint, period_month string, metric string, value double")
+    panel = labor.quarterly_labor_panel(rollup)
+    assert plan(panel).count("Aggregate [") == 1  # counting distinct months would add more
+    assert [(r["period"], r["n_months"], r["employment_thousands"]) for r in panel.orderBy("period").collect()] == [
+        ("2024-Q1", 2, 2.0), ("2024-Q2", 1, 4.0)]
+
+
+def test_exports_write_only_the_panels_they_read(spark, small, tmp_path):
+    stage_panels(spark, Panels(spark, small), str(tmp_path))
+    assert {f.name for f in tmp_path.iterdir()} == {"quarantine", "index_levels", "output_growth", "growth_view", "labor_quarterly"}
+
+
+def test_points_are_joined_to_lines_as_one_row_per_code(spark):
+    points = spark.createDataFrame([(f"CES00000001{s}", "2024-01", 1.0) for s in ("01", "03", "11")] + [("CES0000000102", "2024-01", 9.0)],
+                                   "series_id string, period_month string, value double")
+    crosswalk = spark.createDataFrame([(7, "1*")], "bea_line_id bigint, ces_industry_code string")
+    assert [tuple(r) for r in labor.map_series_to_lines(points, crosswalk).collect()] == [(7, "2024-01", 1.0, 1.0, 1.0)]
+
+
 def test_lines_are_not_joined_through_the_driver(spark):
     features = spark.createDataFrame([(1, "a", 0.1, 0.1, 0.1, 0.1, 1.0)], ["line_id", "industry_name", *segments.FEATURES])
     clusters = features.selectExpr("line_id", "industry_name", "0 as cluster_id")
