@@ -11,6 +11,8 @@ a later one would read.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,39 +74,58 @@ def first_state(p: Panels, micros: int, digest: str) -> str:
     """A state built from the whole histories and the responses up to a time."""
     root = fresh_location(p.spark, state_name(p.folder))
     old = Panels(p.spark, p.folder, tables={name: p.table(name).where(f"not ({NEWER.format(micros)})") for name in RESPONSES})
-    write_state(old.spark, root, old.levels, None, None, old.series, None, None, old.crosswalk)
+    side_by_side(
+        lambda: write_output(root, write(old.levels, f"{root}/levels")),
+        lambda: write_labor(root, write(old.series, f"{root}/series"), old.crosswalk),
+    )
     publish(p.spark, root, micros, digest)
     return root
 
 
-def write_state(spark: SparkSession, root: str, levels: DataFrame, lines: DataFrame | None, observations: DataFrame | None,
-                series: DataFrame, labor_lines: DataFrame | None, monthly: DataFrame | None, crosswalk: DataFrame) -> None:
-    """Write a state's tables; growth is derived for ``lines`` and ``labor_lines`` (None: for all)
-    and the given tables supply the other lines."""
+def side_by_side(*sides: Callable[[], None]) -> None:
+    """Run the output side and the labor side, which do not need each other, at the same time."""
+    with ThreadPoolExecutor(max_workers=len(sides)) as pool:
+        for side in [pool.submit(s) for s in sides]:
+            side.result()
 
-    def write(df: DataFrame, name: str, order: list[str]) -> DataFrame:
-        store.write_table(df, f"{root}/{name}", sort_within=order)
-        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
-    def of(df: DataFrame, some: DataFrame | None, col: str = "line_id") -> DataFrame:
-        return df if some is None else df.join(some.withColumnRenamed("line_id", col), col, "left_semi")
+def write(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and return it read back, so that what follows does not derive it again."""
+    store.write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    def carried(fresh: DataFrame, old: DataFrame | None, some: DataFrame | None) -> DataFrame:
-        return fresh if old is None else fresh.unionByName(old.join(some, "line_id", "left_anti"))
 
-    levels = write(levels, "levels", ["line_id", "period", "metric"])
-    write(carried(growth.index_growth_observations(of(levels, lines)), observations, lines), "observations", ["line_id", "period", "metric"])
-    series = write(series, "series", ["series_id", "period_month"])
-    monthly = write(carried(labor.labor_monthly_rollup(series, of(crosswalk, labor_lines, "bea_line_id")), monthly, labor_lines),
-                    "labor_monthly", ["line_id", "period_month"])
+def of_lines(df: DataFrame, lines: DataFrame | None, col: str = "line_id") -> DataFrame:
+    return df if lines is None else df.join(lines.withColumnRenamed("line_id", col), col, "left_semi")
+
+
+def carried(fresh: DataFrame, old: DataFrame | None, lines: DataFrame | None) -> DataFrame:
+    """Rows derived for ``lines``, with the old rows of all other lines."""
+    return fresh if old is None else fresh.unionByName(old.join(lines, "line_id", "left_anti"))
+
+
+def write_output(root: str, levels: DataFrame, lines: DataFrame | None = None, observations: DataFrame | None = None) -> None:
+    """Write output growth, derived for ``lines`` (None: for all); ``observations`` supply the others."""
+    write(carried(growth.index_growth_observations(of_lines(levels, lines)), observations, lines), f"{root}/observations")
+
+
+def write_labor(root: str, series: DataFrame, crosswalk: DataFrame, lines: DataFrame | None = None,
+                monthly: DataFrame | None = None) -> None:
+    """Write the labor panels, derived for ``lines`` (None: for all); ``monthly`` supplies the others."""
+    fresh = labor.labor_monthly_rollup(series, of_lines(crosswalk, lines, "bea_line_id"))
+    monthly = write(carried(fresh, monthly, lines), f"{root}/labor_monthly")
     # a line's quarters need only its own months, few enough to be derived again
-    write(labor.quarterly_labor_panel(monthly), "labor_quarterly", ["line_id", "period"])
+    write(labor.quarterly_labor_panel(monthly), f"{root}/labor_quarterly")
 
 
-def changed_rows(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``new`` whose value is not what ``old`` has for the key."""
+def changed_rows(old: DataFrame, new: DataFrame, key: list[str], time: str, micros: int) -> DataFrame:
+    """Rows of ``new`` whose value is not what ``old`` has for the key.
+
+    Only a row that landed after ``micros`` can have replaced another, so the others are not compared.
+    """
     before = old.select(*key, F.col("value").alias("before"), F.lit(True).alias("known"))
-    return new.join(before, key, "left").where(F.col("known").isNull() | ~F.col("value").eqNullSafe(F.col("before")))
+    landed = new.where(F.unix_micros(time) > micros)
+    return landed.join(before, key, "left").where(F.col("known").isNull() | ~F.col("value").eqNullSafe(F.col("before")))
 
 
 def growth_rows(root: str, spark: SparkSession) -> DataFrame:
@@ -152,14 +173,21 @@ def incremental_refresh(spark: SparkSession, folder: str, since: str | None = No
     store.write_table(responses.index_response_errors(later["index_responses"]), f"{root}/quarantine/index")
     store.write_table(responses.series_response_errors(later["series_responses"]), f"{root}/quarantine/series")
 
-    levels = store.merge_index_levels(before["levels"], responses.load_index_responses(later["index_responses"], p.registry))
-    series = store.merge_series_points(before["series"], responses.load_series_responses(later["series_responses"]))
-    lines = changed_rows(before["levels"], levels, store.INDEX_KEY).select("line_id").distinct()
-    moved = changed_rows(before["series"], series, store.SERIES_KEY).select("series_id").distinct()
-    labor_lines = p.series_ids.join(moved, "series_id", "left_semi").select(F.col("bea_line_id").alias("line_id")).distinct()
-    lines = store.write_and_read(spark, lines, "changed_lines/output")
-    labor_lines = store.write_and_read(spark, labor_lines, "changed_lines/labor")
-    write_state(spark, root, levels, lines, before["observations"], series, labor_lines, before["labor_monthly"], p.crosswalk)
+    # The merged stores are written first: the search for changed lines and the panels read them.
+    def output_side():
+        landed = responses.load_index_responses(later["index_responses"], p.registry)
+        levels = write(store.merge_index_levels(before["levels"], landed), f"{root}/levels")
+        lines = changed_rows(before["levels"], levels, store.INDEX_KEY, "updated_at", micros).select("line_id").distinct()
+        write_output(root, levels, store.write_and_read(spark, lines, "changed_lines/output"), before["observations"])
+
+    def labor_side():
+        landed = responses.load_series_responses(later["series_responses"])
+        series = write(store.merge_series_points(before["series"], landed), f"{root}/series")
+        moved = changed_rows(before["series"], series, store.SERIES_KEY, "fetched_at", micros).select("series_id").distinct()
+        lines = p.series_ids.join(moved, "series_id", "left_semi").select(F.col("bea_line_id").alias("line_id")).distinct()
+        write_labor(root, series, p.crosswalk, store.write_and_read(spark, lines, "changed_lines/labor"), before["labor_monthly"])
+
+    side_by_side(output_side, labor_side)
     store.write_table(compare_states(spark, old, root), f"{root}/changes")
     publish(spark, root, latest, inputs_digest(p, latest))
     return spark.read.parquet(f"{root}/changes")

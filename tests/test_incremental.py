@@ -70,6 +70,13 @@ def test_a_stopped_update_is_passed_over(spark, folder, monkeypatch):
     assert incremental.stored_panel(spark, folder, "levels").inputFiles() == before
 
 
+def test_only_rows_that_landed_later_are_compared(spark):
+    rows = spark.createDataFrame([(1, 5.0, 10), (2, 6.0, 20), (3, 7.0, 20)], "k int, value double, s long")
+    old = spark.createDataFrame([(1, 4.0), (2, 6.0), (3, 1.0)], "k int, value double")
+    new = rows.withColumn("t", F.timestamp_seconds("s"))
+    assert [r["k"] for r in incremental.changed_rows(old, new, ["k"], "t", 15_000_000).collect()] == [3]
+
+
 def test_without_a_state_there_is_nothing_to_read(spark):
     with pytest.raises(LookupError):
         incremental.stored_panel(spark, fresh_location(spark, "nothing_here"), "levels")
