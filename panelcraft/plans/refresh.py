@@ -87,7 +87,9 @@ def refresh(spark: SparkSession, folder: str, root: str, start: str, end: str,
             "growth_regime", "cluster_id", "cluster_label",
         )
 
-    if complete_version(spark, f"{root}/industry_labels") is None:
+    def write_labels() -> None:
+        if complete_version(spark, f"{root}/industry_labels") is not None:
+            return
         # Profiles are labelled independently; their model fits run side by side.
         with ThreadPoolExecutor(max_workers=len(profiles)) as pool:
             labels = reduce(DataFrame.unionByName, pool.map(label, profiles))
@@ -95,7 +97,15 @@ def refresh(spark: SparkSession, folder: str, root: str, start: str, end: str,
         labels = store.write_and_read(spark, labels, stored_name("industry_labels", folder))
         _stage(spark, labels, f"{root}/industry_labels")
 
-    exported = complete_version(spark, f"{root}/snapshots")
-    if exported is not None:
-        return spark.read.schema(MANIFEST).json(f"{exported}/_manifest")
-    return export_panels(spark, p, f"{root}/snapshots/{uuid.uuid4().hex}", start, end, list(profiles))
+    def write_snapshots() -> DataFrame:
+        exported = complete_version(spark, f"{root}/snapshots")
+        if exported is not None:
+            return spark.read.schema(MANIFEST).json(f"{exported}/_manifest")
+        return export_panels(spark, p, f"{root}/snapshots/{uuid.uuid4().hex}", start, end, list(profiles))
+
+    # Model fits are many short jobs that leave cores idle; the exports, which need no labels, use them.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        labelled = pool.submit(write_labels)
+        manifest = write_snapshots()
+        labelled.result()
+    return manifest

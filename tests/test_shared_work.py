@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
+from pyspark.sql import functions as F
+
 from panelcraft.operators import labor, segments
 from panelcraft.plans import jobs
 from panelcraft.plans.panels import Panels
 from panelcraft.plans.refresh import stage_panels
+from panelcraft.sources import snapshots
 
 
 def plan(df) -> str:
@@ -80,3 +85,25 @@ def test_lines_are_not_joined_through_the_driver(spark):
     clusters = features.selectExpr("line_id", "industry_name", "0 as cluster_id")
     legend = segments.cluster_legend(features, clusters)
     assert "SortMergeJoin" in legend._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_merged_series_keep_the_metrics_of_an_industry_side_by_side(spark, small):
+    rows = Panels(spark, small).series.withColumn("part", F.spark_partition_id()).collect()
+    runs = [industry for industry, _ in groupby((r["part"], r["series_id"][:-2]) for r in rows)]
+    assert len(runs) == len(set(runs))
+
+
+def test_a_pivot_shuffles_its_rows_once(spark):
+    rows = spark.createDataFrame([(1, "a", "2024-Q1", 0.1), (1, "a", "2024-Q2", 0.2)], "line_id bigint, industry_name string, period string, v double")
+    pivot = snapshots.period_pivot(rows, "v")
+    assert pivot._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    assert [tuple(r) for r in pivot.collect()] == [(1, "a", 0.1, 0.2)]
+
+
+def test_each_clustering_is_fitted_once_on_vectors_that_mllib_keeps(spark, monkeypatch):
+    cached, fit = [], segments.KMeans.fit
+    monkeypatch.setattr(segments.KMeans, "fit", lambda self, df: cached.append(df.storageLevel.useMemory) or fit(self, df))
+    points = spark.createDataFrame([(i, f"industry {i}", *[float(i % 2 * 9 + i / 99)] * 5) for i in range(12)], ["line_id", "industry_name", *segments.Z_FEATURES])
+    clusters = {r["line_id"]: r["cluster_id"] for r in segments.cluster_industries(points, restarts=2).collect()}
+    assert clusters == {i: i % 2 for i in range(12)}
+    assert cached == [False, False]
