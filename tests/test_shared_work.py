@@ -107,3 +107,23 @@ def test_each_clustering_is_fitted_once_on_vectors_that_mllib_keeps(spark, monke
     clusters = {r["line_id"]: r["cluster_id"] for r in segments.cluster_industries(points, restarts=2).collect()}
     assert clusters == {i: i % 2 for i in range(12)}
     assert cached == [False, False]
+
+
+def test_a_narrower_profile_loses_periods_that_only_its_left_out_lines_had(spark):
+    pivot = spark.createDataFrame([(1, "a", 0.1, None), (59, "b", 0.2, 0.3)], "line_id bigint, industry_name string, `2024-Q1` double, `2024-Q2` double")
+    kept = snapshots.without_lines(pivot, [59], pivot=True)
+    assert kept.columns == ["line_id", "industry_name", "2024-Q1"]
+    assert [tuple(r) for r in kept.collect()] == [(1, "a", 0.1)]
+
+
+def test_exports_derive_growth_once_for_all_profiles(spark, small, tmp_path, monkeypatch):
+    built, pivot = [], snapshots.period_pivot
+    monkeypatch.setattr(snapshots, "period_pivot", lambda df, value: built.append(value) or pivot(df, value))
+    p = stage_panels(spark, Panels(spark, small), str(tmp_path / "staged"))
+    manifest = jobs.export_panels(spark, p, str(tmp_path / "snapshots"))
+    assert len(built) == len(set(built)) == 5
+    for r in manifest.where("profile = 'excl_trust_funds'").collect():
+        wanted = jobs._snapshot_datasets(p, r["profile"], r["period_start"], r["period_end"])[r["dataset"]]()
+        written = spark.read.parquet(f"{tmp_path}/snapshots/{r['profile']}/{r['dataset']}")
+        assert written.columns == wanted.columns and r["rows"] == written.count()
+        assert written.exceptAll(wanted).isEmpty() and wanted.exceptAll(written).isEmpty()
